@@ -55,3 +55,30 @@ def uniform(seed: int, purpose: str, *keys: Column | str) -> Column:
     h = F.xxhash64(F.lit(int(seed)), F.lit(purpose), *cols)
     # Keep the low 53 bits: an exact double, uniform on [0, 2^53).
     return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Jobs whose Python code runs on executors (grouped pandas functions, Arrow UDFs)
+    call this first. The package is zipped into the shared work folder and added
+    with ``addPyFile``; an installation that already provides the package on every
+    executor is unaffected.
+    """
+    import shutil
+
+    import kindred
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(kindred.__file__))
+    target = os.path.join(work_root(spark), f"pyfiles-{uuid.uuid4().hex}")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "kindred"), "zip", os.path.dirname(pkg_dir), "kindred")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
