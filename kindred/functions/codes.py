@@ -45,7 +45,7 @@ def prefixed_key(c: Column | str, prefix: str = "A", dtype: T.DataType | None =
 def key_digits(c: Column | str, prefix: str = "A") -> Column:
     """The numeric key inside a text key of the form ``prefix`` + digits; null when malformed."""
     col = _col(c)
-    pattern = "^" + prefix + "([0-9]{1,18})$"
+    pattern = "^" + prefix + "([0-9]{1,18})\\z"
     return F.when(col.rlike(pattern), F.regexp_extract(col, pattern, 1).cast("long"))
 
 

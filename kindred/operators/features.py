@@ -11,6 +11,7 @@ counts and vocabularies); transforming is a single projection into one
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,6 +66,25 @@ AGE_SOURCE = "BE_Year_First_Appeared_in_Yellow_Pages"
 AGE_FEATURE = "BE_yellow_pages_number_of_years"
 
 
+def share_fraction(share: float) -> tuple[int, int]:
+    """A share as an exact fraction (numerator, denominator), read from its decimal text."""
+    f = Fraction(str(share))
+    return f.numerator, f.denominator
+
+
+def below_share(n: int, share: float, rows: int) -> bool:
+    """Exactly whether ``n < share * rows`` (no binary rounding at the boundary)."""
+    num, den = share_fraction(share)
+    return n * den < num * rows
+
+
+def below_share_col(n: Column, share: float, rows: Column | int) -> Column:
+    """Column form of :func:`below_share`, in integer arithmetic."""
+    num, den = share_fraction(share)
+    rows_col = rows if isinstance(rows, Column) else F.lit(int(rows))
+    return n.cast("long") * F.lit(den) < F.lit(num) * rows_col.cast("long")
+
+
 @dataclass(frozen=True)
 class Feature:
     position: int
@@ -120,7 +140,7 @@ class FeatureSpec:
         profiled = profiled_columns if profiled_columns is not None else FIRMOGRAPHIC_COLUMNS
         prof = {r["column"]: (r["rows"], r["non_null"]) for r in null_profile(df, profiled).collect()}
         rows = next(iter(prof.values()))[0] if prof else df.count()
-        kept = [c for c in profiled if prof[c][1] >= density * prof[c][0]]
+        kept = [c for c in profiled if not below_share(prof[c][1], density, prof[c][0])]
         kept_rules = [r for r in rules if r.column in kept]
         vocab = cls._vocabulary(df, kept_rules, rows, max_categories)
         fitted: list[FittedRule] = []
@@ -130,8 +150,8 @@ class FeatureSpec:
                 frequent = sorted(counts)
                 has_rare = False
             else:
-                frequent = sorted(v for v, n in counts.items() if n >= r.min_share * rows)
-                has_rare = any(n < r.min_share * rows for n in counts.values())
+                frequent = sorted(v for v, n in counts.items() if not below_share(n, r.min_share, rows))
+                has_rare = any(below_share(n, r.min_share, rows) for n in counts.values())
             cats = set(frequent)
             if has_rare and r.label is not None:
                 cats.add(r.label)
@@ -166,9 +186,11 @@ class FeatureSpec:
                     "give them a share threshold before encoding"
                 )
         # A rare value's count matters only through ``has_rare``; keep one per rule.
-        shares = {r.column: r.min_share for r in rules}
-        share_col = F.create_map(*[x for c, s in shares.items() for x in (F.lit(c), F.lit(s if s is not None else 0.0))])
-        frequent = F.col("n") >= F.element_at(share_col, F.col("column")) * F.lit(rows)
+        rare = F.lit(False)
+        for r in rules:
+            if r.min_share is not None:
+                rare = rare | ((F.col("column") == r.column) & below_share_col(F.col("n"), r.min_share, rows))
+        frequent = ~rare
         keep = counts.where(frequent).union(
             counts.where(~frequent).groupBy("column").agg(F.first("value").alias("value"), F.min("n").alias("n"))
         )

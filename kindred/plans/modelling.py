@@ -82,11 +82,11 @@ def top_scored(scores: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), KEY, "score")
 
 
-def balanced_training_set(model: SeedModel, k: int = 5, seed: int = 12) -> DataFrame:
-    """Seed feature rows labelled by the forest plus synthetic minority rows, in long form.
+def balanced_rows(model: SeedModel, k: int = 5, seed: int = 12) -> DataFrame:
+    """Seed feature rows labelled by the forest plus synthetic minority rows.
 
-    Columns: row_id, feature, value, result, synthetic. Original rows are numbered
-    by enterprise key from 0; synthetic rows follow.
+    Columns: row_id, features, result, synthetic. Original rows are numbered by
+    enterprise key from 0; synthetic rows follow.
     """
     scored = model.training_scores().select(
         KEY, "features", pseudo_label().alias("result"), key_digits(KEY).alias("_ord")
@@ -98,21 +98,25 @@ def balanced_training_set(model: SeedModel, k: int = 5, seed: int = 12) -> DataF
     )
     n = scored.count()
     synthetic = balanced.where(F.col("synthetic")).withColumn("row_id", F.col("_sid") + F.lit(n))
-    rows = originals.select("row_id", "features", "result", "synthetic").unionByName(
+    return originals.select("row_id", "features", "result", "synthetic").unionByName(
         synthetic.select("row_id", "features", "result", "synthetic")
     )
+
+
+def balanced_training_set(model: SeedModel, k: int = 5, seed: int = 12, rows: DataFrame | None = None) -> DataFrame:
+    """Long form of :func:`balanced_rows`: row_id, feature, value, result, synthetic."""
+    rows = rows if rows is not None else balanced_rows(model, k, seed)
     return to_long(rows, ["row_id", "result", "synthetic"], model.spec.feature_names).select(
         "row_id", "feature", "value", "result", "synthetic"
     )
 
 
-def balanced_wide(model: SeedModel, long: DataFrame) -> DataFrame:
-    """Wide form of the balanced table (one column per feature, then result) for CSV export."""
+def balanced_wide(model: SeedModel, rows: DataFrame) -> DataFrame:
+    """Wide form of :func:`balanced_rows` for export: index, one column per feature, result."""
     names = model.spec.feature_names
-    grouped = long.groupBy("row_id", "result").agg(
-        F.map_from_entries(F.collect_list(F.struct("feature", "value"))).alias("_m")
+    return rows.select(
+        F.col("row_id").alias("index"), *[F.col("features")[i].alias(n) for i, n in enumerate(names)], "result"
     )
-    return grouped.select("row_id", *[F.col("_m")[n].alias(n) for n in names], "result")
 
 
 def contact_list(scores: DataFrame, links: DataFrame, dim: DataFrame) -> DataFrame:

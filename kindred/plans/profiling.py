@@ -18,6 +18,7 @@ from kindred.operators.features import (
     LAYOUT_SCHEMA,
     ONE_HOT_SCHEMA,
     FeatureSpec,
+    below_share_col,
     to_long,
 )
 from kindred.plans.linking import af_candidates, enrich_seed_customers
@@ -50,7 +51,7 @@ def prospect_value_counts(candidates: DataFrame) -> DataFrame:
 def seed_null_profile(enriched: DataFrame, density: float = 0.5) -> DataFrame:
     """Non-null counts of every firmographic column and whether it is dense enough to keep."""
     return null_profile(enriched, FIRMOGRAPHIC_COLUMNS).select(
-        "column", "rows", "non_null", (F.col("non_null") >= F.lit(density) * F.col("rows")).alias("kept")
+        "column", "rows", "non_null", (~below_share_col(F.col("non_null"), density, F.col("rows"))).alias("kept")
     )
 
 
@@ -63,7 +64,7 @@ def rare_value_collapse(enriched: DataFrame, spec: FeatureSpec) -> DataFrame:
     for fr in spec.rules:
         r = fr.rule
         if r.min_share is not None and r.label is not None:
-            rare = (F.col("column") == r.column) & (F.col("n") < F.lit(r.min_share * spec.rows))
+            rare = (F.col("column") == r.column) & below_share_col(F.col("n"), r.min_share, spec.rows)
             collapsed = F.when(rare, F.lit(r.label)).otherwise(collapsed)
     return counts.select("column", "value", "n", collapsed.alias("collapsed"))
 

@@ -322,3 +322,8 @@ SELECT l.SalesLineKey, l.WarehouseKey, l.WarehouseType AS line_type, w.Warehouse
 FROM invoice_lines l JOIN warehouses w ON l.WarehouseKey = w.WarehouseKey
 WHERE l.WarehouseType IS DISTINCT FROM w.WarehouseType
 """
+
+CUSTOMER_ACTIVITY_SQL = f"""
+SELECT CustomerKey, count(*) AS n_lines, sum(InvoiceAmount) AS amount, max(InvoiceDateKey) AS last_invoice_date
+FROM invoice_lines WHERE {_EXTRACT_WHERE} GROUP BY CustomerKey
+"""

@@ -118,7 +118,8 @@ def csv_sink(
     :func:`kindred.operators.windows.row_index`) and is written first.
     """
     if index_col is not None:
-        df = df.select(index_col, *[c for c in df.columns if c != index_col])
+        order = [index_col] + [c for c in df.columns if c != index_col]
+        df = df.select(*[F.col("`" + c.replace("`", "``") + "`") for c in order])
     (
         df.write.mode(mode)
         .option("header", True)
