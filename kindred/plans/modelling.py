@@ -251,3 +251,36 @@ def minority_neighbors_approx_from_tables(spark: SparkSession, root: str) -> Dat
 
 def smote_balance_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return smote_balance(read_table(spark, root, "prospects"))
+
+
+# Reference SQL (DuckDB dialect) --------------------------------------------------------------
+
+
+def _nan_sql(c: str) -> str:
+    # NaN is tested on its text: Parquet statistics leave NaN out, and a test folded from them can miss it.
+    return f"lower(CAST({c} AS VARCHAR)) LIKE '%nan%'"
+
+
+_LABELLED_PROSPECTS_SQL = f"""
+once AS (SELECT CustomerEnterpriseKey FROM prospects GROUP BY CustomerEnterpriseKey HAVING count(*) = 1),
+r AS (
+  SELECT CustomerEnterpriseKey AS k, BE_Location_Employee_Count AS a, BE_Location_Sales_Volume_Actual AS b,
+         BE_Square_Footage AS c,
+         CASE WHEN Total_Rev IS NOT NULL AND NOT {_nan_sql('Total_Rev')} AND Total_Rev > 0 THEN 1 ELSE 0 END AS label
+  FROM prospects
+  WHERE CustomerEnterpriseKey IN (SELECT CustomerEnterpriseKey FROM once)
+    AND {" AND ".join(f"{c} IS NOT NULL AND NOT {_nan_sql(c)}" for c in SMOTE_FEATURES)}
+),
+cnt AS (SELECT count(*) FILTER (WHERE label = 0) AS n0, count(*) FILTER (WHERE label = 1) AS n1 FROM r),
+mr AS (SELECT r.* FROM r, cnt WHERE r.label = CASE WHEN n1 < n0 THEN 1 ELSE 0 END)"""
+
+MINORITY_NEIGHBORS_SQL = f"""
+WITH {_LABELLED_PROSPECTS_SQL},
+pairs AS (
+  SELECT x.k, y.k AS nk, sqrt(pow(x.a - y.a, 2) + pow(x.b - y.b, 2) + pow(x.c - y.c, 2)) AS d
+  FROM mr x JOIN mr y ON x.k <> y.k
+),
+ranked AS (SELECT k, nk, d, row_number() OVER (PARTITION BY k ORDER BY d, nk) AS rn FROM pairs)
+SELECT k AS CustomerEnterpriseKey, CAST(rn AS INTEGER) AS rank, nk AS neighbor_key, d AS distance
+FROM ranked WHERE rn <= 5
+"""

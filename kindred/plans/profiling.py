@@ -248,3 +248,216 @@ def approx_revenue_quantiles_from_tables(spark: SparkSession, root: str) -> Data
 
 def prospect_revenue_histogram_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return prospect_revenue_histogram(load_candidates(spark, root))
+
+
+# Reference SQL (DuckDB dialect) --------------------------------------------------------------
+#
+# The layout SQL is generated from the same rule table as the Spark code, for a
+# base relation ``b`` of modelled rows (seeds or candidates).
+
+from kindred.operators.features import AGE_FEATURE, AGE_SOURCE, ENCODING_RULES, NUMERIC_FEATURES
+from kindred.operators.features import share_fraction
+from kindred.plans.linking import ENRICH_SEED_CUSTOMERS_SQL
+from kindred.sources.schemas import FIRMOGRAPHIC_DOUBLES
+
+_ENC = ", ".join(ENCODED_COLUMNS)
+_CANDIDATES_SQL = (
+    "SELECT * REPLACE (substr(BE_Primary_SIC_Code, 1, 4) AS BE_Primary_SIC_Code, "
+    "substr(BE_NAICS_Code8, 1, 6) AS BE_NAICS_Code8) FROM prospects WHERE CustomerGroup = 'AF'"
+)
+
+
+# NaN is tested on its text: Parquet statistics leave NaN out, and a test folded from them can miss it.
+def _present_sql(c: str) -> str:
+    return f"({c} IS NOT NULL AND NOT lower(CAST({c} AS VARCHAR)) LIKE '%nan%')" if c in FIRMOGRAPHIC_DOUBLES else f"({c} IS NOT NULL)"
+
+
+def _rules_values() -> str:
+    rows = []
+    for i, r in enumerate(ENCODING_RULES):
+        if r.min_share is None:
+            rows.append(f"('{r.column}', '{r.prefix}', {i + 1}, NULL, NULL, NULL)")
+        else:
+            num, den = share_fraction(r.min_share)
+            rows.append(f"('{r.column}', '{r.prefix}', {i + 1}, {num}, {den}, '{r.label}')")
+    return "rules(col, prefix, ord, num, den, label) AS (VALUES " + ", ".join(rows) + ")"
+
+
+def _layout_ctes(base: str) -> str:
+    """CTEs over base rows ``b``: tot, prof, kept, rules, vc, rc (collapse), oh (one-hot), layout."""
+    prof = " UNION ALL ".join(
+        f"SELECT '{c}' AS col, count(*) FILTER (WHERE {_present_sql(c)}) AS nn FROM b" for c in FIRMOGRAPHIC_COLUMNS
+    )
+    numeric = " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, 'numeric' AS kind, '{c}' AS source_column, CAST(NULL AS VARCHAR) AS category, "
+        f"0 AS grp, {i} AS ord FROM kept WHERE col = '{c}'"
+        for i, c in enumerate(NUMERIC_FEATURES)
+    )
+    age = (
+        f"SELECT '{AGE_FEATURE}', 'age', '{AGE_SOURCE}', CAST(NULL AS VARCHAR), 1, 0 FROM kept WHERE col = '{AGE_SOURCE}'"
+    )
+    return f"""
+b AS ({base}),
+tot AS (SELECT count(*) AS rows FROM b),
+prof AS ({prof}),
+kept AS (SELECT col FROM prof, tot WHERE 2 * nn >= rows),
+{_rules_values()},
+vc AS (
+  SELECT "column" AS col, value, count(*) AS n
+  FROM (UNPIVOT (SELECT {_ENC} FROM b) ON {_ENC} INTO NAME "column" VALUE value) GROUP BY ALL
+),
+rc AS (
+  SELECT vc.col, vc.value, vc.n, r.prefix, r.ord,
+         CASE WHEN r.num IS NOT NULL AND vc.n * r.den < r.num * tot.rows THEN r.label ELSE vc.value END AS collapsed,
+         r.num IS NOT NULL AND vc.n * r.den < r.num * tot.rows AS rare, r.label, r.num
+  FROM vc JOIN rules r USING (col) JOIN kept USING (col) CROSS JOIN tot
+),
+cats AS (
+  SELECT col, collapsed AS category, min(prefix) AS prefix, min(ord) AS rule_ord,
+         row_number() OVER (PARTITION BY col ORDER BY collapsed) AS rn
+  FROM rc GROUP BY col, collapsed
+),
+oh AS (SELECT col, category, prefix || category AS name, CAST(rn - 1 AS INTEGER) AS ordinal, rule_ord FROM cats WHERE rn > 1),
+feats AS (
+  {numeric}
+  UNION ALL {age}
+  UNION ALL SELECT name, 'dummy', col, category, 2, rule_ord * 100000 + ordinal FROM oh
+),
+layout AS (
+  SELECT CAST(row_number() OVER (ORDER BY grp, ord) AS INTEGER) AS position, feature, kind, source_column, category
+  FROM feats
+)"""
+
+
+SEED_LAYOUT_CTES = _layout_ctes(ENRICH_SEED_CUSTOMERS_SQL)
+
+SEED_VALUE_COUNTS_SQL = f"""
+WITH b AS ({ENRICH_SEED_CUSTOMERS_SQL})
+SELECT "column", value, count(*) AS n, count(*) / (SELECT count(*) FROM b) AS share
+FROM (UNPIVOT (SELECT {_ENC} FROM b) ON {_ENC} INTO NAME "column" VALUE value) GROUP BY ALL
+"""
+
+PROSPECT_VALUE_COUNTS_SQL = SEED_VALUE_COUNTS_SQL.replace(ENRICH_SEED_CUSTOMERS_SQL, _CANDIDATES_SQL)
+
+SEED_NULL_PROFILE_SQL = f"""
+WITH b AS ({ENRICH_SEED_CUSTOMERS_SQL})
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) AS rows, count(*) FILTER (WHERE {_present_sql(c)}) AS non_null, "
+    f"2 * count(*) FILTER (WHERE {_present_sql(c)}) >= count(*) AS kept FROM b"
+    for c in FIRMOGRAPHIC_COLUMNS
+)
+
+RARE_VALUE_COLLAPSE_SQL = f"WITH {SEED_LAYOUT_CTES} SELECT col AS \"column\", value, n, collapsed FROM rc"
+
+ONE_HOT_LAYOUT_SQL = f"WITH {SEED_LAYOUT_CTES} SELECT col AS \"column\", category, name, ordinal FROM oh"
+
+FEATURE_SPEC_FIT_SQL = f"WITH {SEED_LAYOUT_CTES} SELECT * FROM layout"
+
+
+def _numeric_value_sql(alias: str) -> str:
+    cases = " ".join(f"WHEN '{c}' THEN {alias}.{c}" for c in NUMERIC_FEATURES)
+    return f"CASE l.source_column {cases} END"
+
+
+def _matrix_sql(complete_extra: list[str], candidate_side: bool) -> str:
+    required = " AND ".join(
+        [_present_sql(c) if c in FIRMOGRAPHIC_COLUMNS else f"({c} IS NOT NULL AND NOT lower(CAST({c} AS VARCHAR)) LIKE '%nan%')"
+         if c not in ("BE_Company_Name", "CustomerKey_y") else f"({c} IS NOT NULL)" for c in complete_extra]
+        + [f"('{c}' NOT IN (SELECT col FROM kept) OR {_present_sql(c)})" for c in NUMERIC_FEATURES + [AGE_SOURCE]]
+    )
+    source = f"({_CANDIDATES_SQL})" if candidate_side else "b"
+    if candidate_side:
+        # Values frequent among seeds stay; others take the rule's label when it has one.
+        collapse = """
+        CASE WHEN EXISTS (SELECT 1 FROM rc WHERE rc.col = u."column" AND rc.value = u.value AND NOT rc.rare)
+             THEN u.value
+             WHEN (SELECT num FROM rules WHERE rules.col = u."column") IS NOT NULL
+             THEN (SELECT label FROM rules WHERE rules.col = u."column")
+             ELSE u.value END"""
+    else:
+        collapse = '(SELECT collapsed FROM rc WHERE rc.col = u."column" AND rc.value = u.value)'
+    return f"""
+WITH {SEED_LAYOUT_CTES},
+c AS (SELECT row_number() OVER () AS _rid, * FROM {source} WHERE {required}),
+u AS (UNPIVOT (SELECT _rid, {_ENC} FROM c) ON {_ENC} INTO NAME "column" VALUE value),
+cc AS (SELECT u._rid, u."column" AS col, {collapse} AS collapsed FROM u)
+SELECT c.CustomerEnterpriseKey, l.feature,
+       CASE l.kind
+         WHEN 'numeric' THEN {_numeric_value_sql('c')}
+         WHEN 'age' THEN CAST(2019 - c.{AGE_SOURCE} AS DOUBLE)
+         ELSE CASE WHEN cc.collapsed IS NOT NULL THEN 1.0 ELSE 0.0 END
+       END AS value
+FROM c CROSS JOIN layout l
+LEFT JOIN cc ON cc._rid = c._rid AND cc.col = l.source_column AND cc.collapsed = l.category
+"""
+
+
+TRAINING_FEATURE_MATRIX_SQL = _matrix_sql(["BE_Company_Name"], candidate_side=False)
+
+CANDIDATE_FEATURE_MATRIX_SQL = _matrix_sql(["BE_Company_Name", "CustomerKey_y"] + REVENUE_COLUMNS, candidate_side=True)
+
+SEED_VS_PROSPECT_PROFILE_SQL = f"""
+WITH s AS ({SEED_VALUE_COUNTS_SQL}), p AS ({PROSPECT_VALUE_COUNTS_SQL})
+SELECT coalesce(s."column", p."column") AS "column", coalesce(s.value, p.value) AS value,
+       coalesce(s.share, 0.0) AS seed_share, coalesce(p.share, 0.0) AS prospect_share,
+       CASE WHEN coalesce(p.share, 0.0) > 0 THEN coalesce(s.share, 0.0) / p.share END AS lift
+FROM s FULL OUTER JOIN p ON s."column" = p."column" AND s.value = p.value
+"""
+
+_COMPLETE_REQUIRED = ["BE_Company_Name", "CustomerKey_y"] + REVENUE_COLUMNS
+
+
+def _missing_sql(c: str) -> str:
+    if c in ("BE_Company_Name", "CustomerKey_y"):
+        return f"({c} IS NULL)"
+    return f"({c} IS NULL OR lower(CAST({c} AS VARCHAR)) LIKE '%nan%')"
+
+
+CANDIDATE_COMPLETENESS_REPORT_SQL = f"""
+WITH {SEED_LAYOUT_CTES}, p AS ({_CANDIDATES_SQL}),
+req AS (
+  SELECT col, ord FROM (VALUES {", ".join(f"('{c}', {i})" for i, c in enumerate(_COMPLETE_REQUIRED))}) t(col, ord)
+  UNION ALL
+  SELECT col, 100 + ord FROM (VALUES {", ".join(f"('{c}', {i})" for i, c in enumerate(NUMERIC_FEATURES + [AGE_SOURCE]))})
+    t(col, ord) WHERE col IN (SELECT col FROM kept)
+),
+m AS (
+  {" UNION ALL ".join(f"SELECT '{c}' AS col, count(*) FILTER (WHERE {_missing_sql(c)}) AS n FROM p"
+                      for c in _COMPLETE_REQUIRED + NUMERIC_FEATURES + [AGE_SOURCE])}
+),
+flags AS (
+  SELECT {", ".join(f"{_missing_sql(c)} AS m_{i}" for i, c in enumerate(_COMPLETE_REQUIRED + NUMERIC_FEATURES + [AGE_SOURCE]))}
+  FROM p
+)
+SELECT m.col AS "column", m.n AS n_missing FROM m JOIN req USING (col)
+UNION ALL
+SELECT 'complete', count(*) FILTER (WHERE NOT ({" OR ".join(
+    f"m_{i}" for i in range(len(_COMPLETE_REQUIRED)))}
+    {"".join(f" OR (m_{len(_COMPLETE_REQUIRED) + j} AND '{c}' IN (SELECT col FROM kept))"
+             for j, c in enumerate(NUMERIC_FEATURES + [AGE_SOURCE]))})) FROM flags
+UNION ALL
+SELECT 'all_rows', count(*) FROM p
+"""
+
+PROSPECT_REVENUE_HISTOGRAM_SQL = f"""
+WITH vals AS (SELECT Total_Rev AS x FROM ({_CANDIDATES_SQL}) WHERE Total_Rev IS NOT NULL AND NOT lower(CAST(Total_Rev AS VARCHAR)) LIKE '%nan%'),
+s AS (
+  SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+         CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM vals
+),
+e AS (SELECT i, CASE WHEN i = 10 THEN hi ELSE i * ((hi - lo) / 10) + lo END AS edge FROM s, range(0, 11) t(i)),
+b AS (SELECT l.i + 1 AS bin, l.edge AS lower, u.edge AS upper FROM e l JOIN e u ON u.i = l.i + 1),
+a AS (SELECT vals.x, 1 + (SELECT count(*) FROM b WHERE b.bin > 1 AND vals.x >= b.lower) AS bin FROM vals)
+SELECT CAST(b.bin AS INTEGER) AS bin, b.lower, b.upper, count(a.x) AS n
+FROM b LEFT JOIN a ON a.bin = b.bin GROUP BY b.bin, b.lower, b.upper
+"""
+
+CANDIDATE_LAYOUT_CTES = _layout_ctes(_CANDIDATES_SQL)
+
+FEATURE_LAYOUT_DIFF_SQL = f"""
+WITH seed AS (WITH {SEED_LAYOUT_CTES} SELECT feature FROM layout),
+cand AS (WITH {CANDIDATE_LAYOUT_CTES} SELECT feature FROM layout)
+SELECT coalesce(s.feature, c.feature) AS feature, s.feature IS NOT NULL AS in_seed, c.feature IS NOT NULL AS in_candidate
+FROM seed s FULL OUTER JOIN cand c ON s.feature = c.feature
+WHERE s.feature IS NULL OR c.feature IS NULL
+"""

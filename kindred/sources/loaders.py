@@ -174,7 +174,7 @@ GROUP BY ALL
 
 _NAN_FREE = {
     name: ", ".join(
-        f"CASE WHEN isnan({f.name}) THEN NULL ELSE {f.name} END AS {f.name}"
+        f"CASE WHEN lower(CAST({f.name} AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE {f.name} END AS {f.name}"
         if f.dataType.typeName() == "double" else f.name
         for f in schema.fields
     )

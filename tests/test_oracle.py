@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from kindred.plans import contacts, linking, sales
+from kindred.plans import contacts, linking, modelling, profiling, sales
 from kindred.sources import loaders
 from tests.oracle import assert_same
 
@@ -42,6 +42,19 @@ CASES = [
     (sales, "duplicate_line_loads"),
     (sales, "late_arrivals"),
     (sales, "warehouse_type_consistency"),
+    (profiling, "seed_value_counts"),
+    (profiling, "prospect_value_counts"),
+    (profiling, "seed_null_profile"),
+    (profiling, "rare_value_collapse"),
+    (profiling, "one_hot_layout"),
+    (profiling, "feature_spec_fit"),
+    (profiling, "training_feature_matrix"),
+    (profiling, "candidate_feature_matrix"),
+    (profiling, "seed_vs_prospect_profile"),
+    (profiling, "candidate_completeness_report"),
+    (profiling, "prospect_revenue_histogram"),
+    (profiling, "feature_layout_diff"),
+    (modelling, "minority_neighbors"),
 ]
 
 
