@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kindred.operators.aggregates import null_profile, value_counts
+from kindred.operators.aggregates import value_counts
 from kindred.sources.io import present
 from kindred.sources.schemas import FIRMOGRAPHIC_COLUMNS
 
@@ -138,11 +138,23 @@ class FeatureSpec:
         """
         rules = rules if rules is not None else ENCODING_RULES
         profiled = profiled_columns if profiled_columns is not None else FIRMOGRAPHIC_COLUMNS
-        prof = {r["column"]: (r["rows"], r["non_null"]) for r in null_profile(df, profiled).collect()}
-        rows = next(iter(prof.values()))[0] if prof else df.count()
-        kept = [c for c in profiled if not below_share(prof[c][1], density, prof[c][0])]
+        open_rules = [r.column for r in rules if r.min_share is None and r.column in profiled]
+        # One pass: row count, non-null count per column, and a cardinality estimate for
+        # every attribute without a rare-value rule (whose whole vocabulary is collected).
+        aggs = [F.count(F.lit(1)).alias("_rows")]
+        aggs += [F.count(F.when(present(df, c), 1)).alias(f"_nn{i}") for i, c in enumerate(profiled)]
+        aggs += [F.approx_count_distinct(c, 0.05).alias(f"_nd{i}") for i, c in enumerate(open_rules)]
+        stats = df.agg(*aggs).first()
+        rows = int(stats["_rows"])
+        kept = [c for i, c in enumerate(profiled) if not below_share(stats[f"_nn{i}"], density, rows)]
+        for i, c in enumerate(open_rules):
+            if stats[f"_nd{i}"] > max_categories:
+                raise ValueError(
+                    f"about {stats[f'_nd{i}']} distinct values in {c}, which has no rare-value rule; "
+                    "give it a share threshold before encoding"
+                )
         kept_rules = [r for r in rules if r.column in kept]
-        vocab = cls._vocabulary(df, kept_rules, rows, max_categories)
+        vocab = cls._vocabulary(df, kept_rules, rows)
         fitted: list[FittedRule] = []
         for r in kept_rules:
             counts = vocab.get(r.column, {})
@@ -173,26 +185,17 @@ class FeatureSpec:
         return cls(kept, fitted, features, rows, density, as_of_year)
 
     @staticmethod
-    def _vocabulary(df: DataFrame, rules: list[EncodingRule], rows: int, max_categories: int) -> dict[str, dict[str, int]]:
+    def _vocabulary(df: DataFrame, rules: list[EncodingRule], rows: int) -> dict[str, dict[str, int]]:
+        """Frequent values with their counts, plus one rare value per collapsing rule (bounded)."""
         if not rules:
             return {}
         counts = value_counts(df, [r.column for r in rules], with_share=False)
-        open_rules = [r.column for r in rules if r.min_share is None]
-        if open_rules:
-            n_open = counts.where(F.col("column").isin(open_rules)).count()
-            if n_open > max_categories * len(open_rules):
-                raise ValueError(
-                    f"{n_open} distinct values in attributes without a rare-value rule; "
-                    "give them a share threshold before encoding"
-                )
-        # A rare value's count matters only through ``has_rare``; keep one per rule.
         rare = F.lit(False)
         for r in rules:
             if r.min_share is not None:
                 rare = rare | ((F.col("column") == r.column) & below_share_col(F.col("n"), r.min_share, rows))
-        frequent = ~rare
-        keep = counts.where(frequent).union(
-            counts.where(~frequent).groupBy("column").agg(F.first("value").alias("value"), F.min("n").alias("n"))
+        keep = counts.where(~rare).union(
+            counts.where(rare).groupBy("column").agg(F.first("value").alias("value"), F.min("n").alias("n"))
         )
         out: dict[str, dict[str, int]] = {}
         for r in keep.collect():

@@ -166,13 +166,11 @@ def fit_isolation_forest(
 ) -> IsolationForestModel:
     """Fit an isolation forest on the rows of ``df`` (one row per ``key``, unique)."""
     ship_package(df.sparkSession)
-    rows = df.count()
+    rows, n_features = df.agg(F.count(F.lit(1)), F.max(F.size(features_col))).first()
     if rows < 2:
         raise ValueError(f"an isolation forest needs at least two rows, got {rows}")
     m = min(max_samples, rows)
     depth_limit = int(math.ceil(math.log2(max(m, 2))))
-    first = df.select(features_col).first()[0]
-    n_features = len(first)
     pool_size = min(rows, trees * m)
     base = df.select(key, features_col)
     if pool_size < rows:

@@ -34,7 +34,7 @@ def filter_all(df: DataFrame, *predicates: Column) -> DataFrame:
     """Keep rows where every predicate holds; a null predicate fails."""
     if not predicates:
         return df
-    return df.where(reduce(lambda a, b: a & b, [F.coalesce(p, F.lit(False)) for p in predicates]))
+    return df.where(reduce(lambda a, b: a & b, list(predicates)))
 
 
 def filter_in_list(df: DataFrame, col: str, values: list) -> DataFrame:

@@ -65,10 +65,13 @@ class SalesCriteria:
         ]
 
     def predicate(self) -> Column:
-        """All criteria at once; a null in any test rejects the line."""
+        """All criteria at once; a null in any test rejects the line.
+
+        The conjunction is left bare (a null result filters the row out), so the
+        comparisons on plain columns reach the Parquet scan as pushed filters.
+        """
         out = None
         for _, t in self.tests():
-            t = F.coalesce(t, F.lit(False))
             out = t if out is None else out & t
         return out
 
@@ -104,7 +107,7 @@ def sales_filter_breakdown(lines: DataFrame, criteria: SalesCriteria = SalesCrit
     """Lines kept and rejected by each criterion applied alone, plus ``all``; one pass."""
     tests = criteria.tests() + [("all", criteria.predicate())]
     aggs = [F.count(F.lit(1)).alias("_rows")] + [
-        F.count(F.when(F.coalesce(t, F.lit(False)), 1)).alias(f"_p{i}") for i, (_, t) in enumerate(tests)
+        F.count(F.when(t, 1)).alias(f"_p{i}") for i, (_, t) in enumerate(tests)
     ]
     rows = F.array(*[
         F.struct(

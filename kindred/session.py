@@ -36,13 +36,16 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and continue from the copy.
+def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared work folder and continue from the copy.
 
-    Reliable checkpoints survive the loss of the executors that computed them.
+    One job computes and writes the rows; the copy survives the loss of the
+    executors that computed it, later scans read only the columns they need, and
+    the plan that follows starts from the table instead of the whole lineage.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def uniform(seed: int, purpose: str, *keys: Column | str) -> Column:
