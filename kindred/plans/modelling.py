@@ -134,6 +134,44 @@ def contact_list(scores: DataFrame, links: DataFrame, dim: DataFrame) -> DataFra
     return spreadsheet_safe(clean, exclude=["score"])
 
 
+def seed_candidate_scores(scores: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Scores of candidates that are already seed enterprises, with their standing among all candidates.
+
+    ``position`` is the 0-based place in the list ordered by score (highest first,
+    ties by key) and ``top_share`` = (position + 1) / scored rows: a forest that
+    models existing customers well puts them near the top.
+    """
+    n = scores.count()
+    ordered = row_index(scores.withColumn("_neg", -F.col("score")), ["_neg", KEY], "position").drop("_neg")
+    seeds = enriched.select(KEY).distinct()
+    return ordered.join(seeds, KEY, "left_semi").select(
+        KEY, "score", "position", ((F.col("position") + 1) / F.lit(max(n, 1))).alias("top_share")
+    )
+
+
+def score_band_revenue(model: SeedModel, candidates: DataFrame, bands: int = 10) -> DataFrame:
+    """Candidate revenue by score band (equal-count bands, 1 = most customer-like).
+
+    Band edges are approximate quantiles of the score (``bands - 1`` numbers reach
+    the driver); each band reports rows, score range, total and mean revenue and
+    the share of rows with positive revenue.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    scored = model.forest.score(candidate_matrix(candidates, model.spec, keys=[KEY, "Total_Rev"]))
+    cuts = sorted(set(scored.approxQuantile("score", [i / bands for i in range(1, bands)], 0.001)))
+    splits = [-float("inf")] + cuts + [float("inf")]
+    banded = Bucketizer(splits=splits, inputCol="score", outputCol="_b").transform(scored)
+    return banded.groupBy((F.lit(len(splits) - 1) - F.col("_b")).cast("int").alias("band")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("score").alias("min_score"),
+        F.max("score").alias("max_score"),
+        F.sum("Total_Rev").alias("revenue"),
+        F.avg("Total_Rev").alias("mean_revenue"),
+        F.avg(F.when(F.col("Total_Rev") > 0, 1.0).otherwise(0.0)).alias("share_with_revenue"),
+    )
+
+
 # Neighbours and oversampling of the candidate list ------------------------------------------
 
 SMOTE_FEATURES = {
@@ -284,3 +322,13 @@ ranked AS (SELECT k, nk, d, row_number() OVER (PARTITION BY k ORDER BY d, nk) AS
 SELECT k AS CustomerEnterpriseKey, CAST(rn AS INTEGER) AS rank, nk AS neighbor_key, d AS distance
 FROM ranked WHERE rn <= 5
 """
+
+
+def seed_candidate_scores_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    model = load_seed_model(spark, root)
+    return seed_candidate_scores(_candidate_scores(spark, root, model), model.enriched)
+
+
+def score_band_revenue_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    model = load_seed_model(spark, root)
+    return score_band_revenue(model, prepare_candidates(read_table(spark, root, "prospects")))

@@ -138,3 +138,18 @@ def test_approx_quantiles_rank_error(spark, sf001):
     for level, v in q:
         ranks = np.flatnonzero(vals == v) + 1
         assert any(abs(r - level * n) <= 0.01 * n for r in ranks)
+
+
+def test_seed_candidate_scores(spark, sf001):
+    got = modelling.seed_candidate_scores_from_tables(spark, sf001).toPandas()
+    scores = modelling.score_candidates_from_tables(spark, sf001).toPandas()
+    assert got["top_share"].between(0, 1, inclusive="right").all()
+    ordered = scores.sort_values(["score", "CustomerEnterpriseKey"], ascending=[False, True]).reset_index(drop=True)
+    for ek, pos in zip(got["CustomerEnterpriseKey"], got["position"]):
+        assert ordered.loc[pos, "CustomerEnterpriseKey"] == ek
+
+
+def test_score_band_revenue(spark, sf001):
+    bands = modelling.score_band_revenue_from_tables(spark, sf001).toPandas().sort_values("band")
+    assert bands["n"].sum() == modelling.score_candidates_from_tables(spark, sf001).count()
+    assert (bands["min_score"].diff().dropna() < 0).all()
