@@ -181,3 +181,8 @@ def spreadsheet_text(c: Column | str) -> Column:
 def is_whitespace_only(c: Column | str) -> Column:
     """Non-empty text made only of Unicode white space, such as spaces and tabs."""
     return _col(c).rlike(f"^{UNICODE_SPACE_CLASS}+$")
+
+
+def split_postal_code(c: Column | str) -> tuple[Column, Column]:
+    """(ZipCode, Zip4) of a postal code; anything after a second '-' is discarded."""
+    return zip_code(c).alias("ZipCode"), zip4(c).alias("Zip4")

@@ -281,3 +281,35 @@ def to_long(encoded: DataFrame, keys: list[str], names: list[str], features_col:
     return encoded.select(*keys, F.posexplode(features_col).alias("_pos", "value")).select(
         *keys, F.element_at(name_arr, F.col("_pos") + 1).alias("feature"), "value"
     )
+
+
+# Single-attribute operators ------------------------------------------------------------------
+
+
+def collapse_rare(df: DataFrame, col: str, min_fraction: float, label: str, out_col: str | None = None) -> DataFrame:
+    """Relabel values of ``col`` whose count is below ``min_fraction`` of all rows (nulls included).
+
+    Null stays null. Only the frequent values (at most 1 / min_fraction of them)
+    reach the driver.
+    """
+    rows = df.count()
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("n")).where(F.col(col).isNotNull())
+    frequent = [r[0] for r in counts.where(~below_share_col(F.col("n"), min_fraction, rows)).select(col).collect()]
+    target = out_col or col
+    expr = F.when(F.col(col).isNull() | F.col(col).isin(frequent), F.col(col)).otherwise(F.lit(label))
+    return df.withColumn(target, expr)
+
+
+def one_hot(df: DataFrame, col: str, prefix: str, drop_first: bool = True, max_categories: int = 10_000) -> DataFrame:
+    """Add a 0/1 column ``prefix + value`` per category of ``col``, sorted as text, the first dropped.
+
+    Null gives zeros in every indicator; a single-valued column gives none. More
+    than ``max_categories`` distinct values is an error rather than a silent cap.
+    """
+    values = df.select(col).where(F.col(col).isNotNull()).distinct().limit(max_categories + 1)
+    cats = sorted(str(r[0]) for r in values.collect())
+    if len(cats) > max_categories:
+        raise ValueError(f"{col} has more than {max_categories} categories")
+    keep = cats[1:] if drop_first else cats
+    text = F.col(col).cast("string")
+    return df.select("*", *[F.when(text == F.lit(v), 1).otherwise(0).alias(prefix + v) for v in keep])

@@ -60,3 +60,8 @@ def filter_trailing_years(df: DataFrame, key: str, as_of: dt.date, years: int =
     The cut-off is a literal, so the comparison is pushed into the Parquet scan.
     """
     return df.where(F.col(key) >= F.lit(trailing_cutoff(as_of, years)))
+
+
+def filter_compare(df: DataFrame, *predicates: Column) -> DataFrame:
+    """Conjunction of comparisons (``=``, ``<>``, ``>=`` ...); a comparison with null fails."""
+    return filter_all(df, *predicates)

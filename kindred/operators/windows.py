@@ -1,10 +1,15 @@
 """Consecutive row numbering without a single-partition window.
 
 ``row_number()`` over an unpartitioned window moves every row to one task. Here
-rows are first cut into range buckets of bounded size on the ordering column;
-each bucket is numbered by its own window and shifted by the number of rows in
-the buckets before it. Only the bucket boundaries and per-bucket counts (one
-number per bucket) reach the driver.
+rows are first cut into range buckets of bounded size; each bucket is numbered
+by its own window and shifted by the number of rows in the buckets before it.
+
+Buckets come from approximate quantiles of the first ordering column (a binary
+search per row). A value shared by very many rows would make its bucket too
+large, so such a bucket is split again on the full ordering: split points are
+sampled rows of that bucket, compared as structs (lexicographically, as the
+final window orders them). Only bucket boundaries, samples of hot buckets and
+one count per bucket reach the driver.
 """
 
 from __future__ import annotations
@@ -19,17 +24,45 @@ from pyspark.sql import types as T
 from kindred.operators.columns import quoted
 
 
+def _sort_key(row: tuple) -> tuple:
+    # Ascending with nulls first, as Spark orders them.
+    return tuple((v is not None, v) for v in row)
+
+
+def _sub_bucket(df: DataFrame, order_by: list[str], bucket: float, count: int, rows_per_bucket: int, seed: int):
+    parts = math.ceil(count / rows_per_bucket)
+    members = df.where(F.col("_bucket") == bucket).select(*[quoted(c) for c in order_by])
+    fraction = min(1.0, 50.0 * parts / count)
+    sample = sorted((tuple(r) for r in members.sample(fraction=fraction, seed=seed).collect()), key=_sort_key)
+    if len(sample) < 2:
+        return None
+    cuts = []
+    for i in range(1, parts):
+        cut = sample[min(len(sample) - 1, i * len(sample) // parts)]
+        if not cuts or _sort_key(cut) > _sort_key(cuts[-1]):
+            cuts.append(cut)
+    if not cuts:
+        return None
+    row = F.struct(*[quoted(c).alias(f"_o{i}") for i, c in enumerate(order_by)])
+    expr = F.lit(0)
+    for cut in cuts:
+        lit = F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(f"_o{i}") for i, (c, v) in enumerate(zip(order_by, cut))])
+        expr = expr + F.when(row >= lit, 1).otherwise(0)
+    return expr
+
+
 def row_index(
     df: DataFrame,
     order_by: list[str],
     index_col: str = "row_index",
     rows_per_bucket: int = 2_000_000,
     start: int = 0,
+    seed: int = 17,
 ) -> DataFrame:
     """Add ``index_col`` numbering rows ``start, start+1, ...`` by ``order_by`` ascending.
 
-    The first ordering column must be numeric; the full list must order rows
-    totally for the numbering to be repeatable.
+    The first ordering column must be numeric; the full list should order rows
+    totally (rows equal in every ordering column get adjacent numbers in any order).
     """
     spark = df.sparkSession
     first = order_by[0]
@@ -46,19 +79,36 @@ def row_index(
         bucketed = Bucketizer(splits=splits, inputCol=proxy, outputCol="_bucket", handleInvalid="keep").transform(
             with_proxy
         )
-    sizes = sorted(
-        (r["_bucket"], r["n"]) for r in bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()
-    )
+    counts = {r["_bucket"]: r["n"] for r in bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sub = F.lit(0)
+    for b, cnt in counts.items():
+        if cnt > 2 * rows_per_bucket:
+            expr = _sub_bucket(bucketed, order_by, b, cnt, rows_per_bucket, seed)
+            if expr is not None:
+                sub = F.when(F.col("_bucket") == b, expr).otherwise(sub)
+    bucketed = bucketed.withColumn("_sub", sub)
+    if any(cnt > 2 * rows_per_bucket for cnt in counts.values()):
+        sizes = sorted(
+            ((r["_bucket"], r["_sub"]), r["n"])
+            for r in bucketed.groupBy("_bucket", "_sub").agg(F.count(F.lit(1)).alias("n")).collect()
+        )
+    else:
+        sizes = sorted(((b, 0), cnt) for b, cnt in counts.items())
     offsets, total = [], start
-    for b, cnt in sizes:
-        offsets.append((float(b), int(total)))
+    for (b, s), cnt in sizes:
+        offsets.append((float(b), int(s), int(total)))
         total += cnt
     offset_df = spark.createDataFrame(
-        offsets, T.StructType([T.StructField("_bucket", T.DoubleType()), T.StructField("_offset", T.LongType())])
+        offsets,
+        T.StructType([
+            T.StructField("_bucket", T.DoubleType()),
+            T.StructField("_sub", T.IntegerType()),
+            T.StructField("_offset", T.LongType()),
+        ]),
     )
-    w = Window.partitionBy("_bucket").orderBy(*[quoted(c).asc() for c in order_by])
+    w = Window.partitionBy("_bucket", "_sub").orderBy(*[quoted(c).asc() for c in order_by])
     return (
-        bucketed.join(F.broadcast(offset_df), "_bucket")
+        bucketed.join(F.broadcast(offset_df), ["_bucket", "_sub"])
         .withColumn(index_col, F.col("_offset") + F.row_number().over(w) - 1)
-        .drop("_bucket", "_offset", proxy)
+        .drop("_bucket", "_sub", "_offset", proxy)
     )

@@ -62,3 +62,19 @@ def test_long_form(spark):
     long = to_long(spec.transform(_seeds(spark), ["k"]), ["k"], spec.feature_names)
     assert long.count() == 20 * len(spec.feature_names)
     assert set(long.columns) == {"k", "feature", "value"}
+
+
+def test_collapse_rare_and_one_hot(spark):
+    from kindred.operators.features import collapse_rare, one_hot
+
+    rows = [("10",)] * 120 + [("2",)] * 1 + [("9",)] * 75 + [(None,)] * 4
+    df = spark.createDataFrame(rows, "v string")
+    collapsed = collapse_rare(df, "v", 0.01, "rare_label")
+    got = {r[0]: r[1] for r in collapsed.groupBy("v").count().collect()}
+    assert got == {"10": 120, "rare_label": 1, "9": 75, None: 4}
+    encoded = one_hot(collapsed, "v", "v_")
+    assert encoded.columns == ["v", "v_9", "v_rare_label"]
+    nulls = encoded.where("v IS NULL").select("v_9", "v_rare_label").distinct().collect()
+    assert [tuple(r) for r in nulls] == [(0, 0)]
+    single = one_hot(spark.createDataFrame([("a",), ("a",)], "v string"), "v", "v_")
+    assert single.columns == ["v"]

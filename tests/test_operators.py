@@ -121,3 +121,14 @@ def test_below_share_is_exact():
     assert not below_share(3, 0.1, 30)
     assert below_share(2, 0.1, 30)
     assert math.isclose(0.1 * 30, 3.0000000000000004)
+
+
+def test_row_index_splits_a_hot_value(spark):
+    # A third of the rows share one value of the first ordering column.
+    df = spark.range(0, 6000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(5.0)).otherwise((F.col("id") * 7919 % 100003).cast("double")).alias("a"),
+        F.concat(F.lit("k"), F.lpad(F.col("id").cast("string"), 6, "0")).alias("b"),
+    )
+    out = row_index(df, ["a", "b"], "i", rows_per_bucket=300).collect()
+    ordered = sorted(((r["a"], r["b"]), r["i"]) for r in out)
+    assert [i for _, i in ordered] == list(range(6000))
