@@ -405,3 +405,10 @@ SELECT CustomerEnterpriseKey, count(*) AS n_rows FROM prospects
 WHERE CustomerGroup = 'AF' AND CustomerEnterpriseKey IN (SELECT CustomerEnterpriseKey FROM e)
 GROUP BY CustomerEnterpriseKey
 """
+
+
+def enrich_job(spark: SparkSession, root: str, output_dir: str) -> DataFrame:
+    """Read the seed list with ids as text, enrich it and write the enriched table (Parquet)."""
+    enriched = enrich_seed_customers_from_tables(spark, root)
+    enriched.write.mode("overwrite").parquet(output_dir)
+    return spark.read.parquet(output_dir)

@@ -330,3 +330,11 @@ CUSTOMER_ACTIVITY_SQL = f"""
 SELECT CustomerKey, count(*) AS n_lines, sum(InvoiceAmount) AS amount, max(InvoiceDateKey) AS last_invoice_date
 FROM invoice_lines WHERE {_EXTRACT_WHERE} GROUP BY CustomerKey
 """
+
+
+def sales_extract_job(spark: SparkSession, root: str, output_dir: str,
+                      criteria: SalesCriteria = SalesCriteria()) -> DataFrame:
+    """Compute the extract for ``criteria`` (as-of date included) and write it as a headed CSV folder."""
+    extract = sales_extract(_lines(spark, root), criteria)
+    write_sales_extract(extract, output_dir)
+    return extract

@@ -52,3 +52,16 @@ def test_enterprise_links_collapse(spark, sf001):
     links = loaders.load_enterprise_links(read_table(spark, sf001, "enterprise_links"))
     assert links.where("n_rows > 1").count() > 0
     assert links.count() == links.select("CustomerKey_DimCustomer", "CustomerEnterpriseKey").distinct().count()
+
+
+def test_command_line_sales_extract(spark, sf0001, scratch_dir):
+    import glob
+
+    from kindred.__main__ import main
+
+    out = os.path.join(scratch_dir, "extract")
+    main(["sales-extract", "--tables", sf0001, "--out", out, "--as-of", "2019-03-20"])
+    files = glob.glob(os.path.join(out, "part-*.csv"))
+    assert files
+    with open(files[0], encoding="utf-8") as fh:
+        assert fh.readline().startswith("Source,SourceSystemID,CustomerAddressKey")
