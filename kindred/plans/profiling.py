@@ -14,16 +14,21 @@ from pyspark.sql import functions as F
 from kindred.functions.codes import code_prefix
 from kindred.operators.aggregates import histogram, null_profile, stack_columns, value_counts
 from kindred.operators.features import (
+    AGE_FEATURE,
+    AGE_SOURCE,
     ENCODED_COLUMNS,
+    ENCODING_RULES,
     LAYOUT_SCHEMA,
+    NUMERIC_FEATURES,
     ONE_HOT_SCHEMA,
     FeatureSpec,
     below_share_col,
+    share_fraction,
     to_long,
 )
-from kindred.plans.linking import af_candidates, enrich_seed_customers
+from kindred.plans.linking import ENRICH_SEED_CUSTOMERS_SQL, af_candidates, enrich_seed_customers
 from kindred.sources.io import present, read_table
-from kindred.sources.schemas import FIRMOGRAPHIC_COLUMNS, FIRMOGRAPHIC_STRINGS, REVENUE_COLUMNS
+from kindred.sources.schemas import FIRMOGRAPHIC_COLUMNS, FIRMOGRAPHIC_DOUBLES, FIRMOGRAPHIC_STRINGS, REVENUE_COLUMNS
 
 KEY = "CustomerEnterpriseKey"
 CANDIDATE_REQUIRED = ["BE_Company_Name", "CustomerKey_y"] + REVENUE_COLUMNS
@@ -255,10 +260,6 @@ def prospect_revenue_histogram_from_tables(spark: SparkSession, root: str) -> Da
 # The layout SQL is generated from the same rule table as the Spark code, for a
 # base relation ``b`` of modelled rows (seeds or candidates).
 
-from kindred.operators.features import AGE_FEATURE, AGE_SOURCE, ENCODING_RULES, NUMERIC_FEATURES
-from kindred.operators.features import share_fraction
-from kindred.plans.linking import ENRICH_SEED_CUSTOMERS_SQL
-from kindred.sources.schemas import FIRMOGRAPHIC_DOUBLES
 
 _ENC = ", ".join(ENCODED_COLUMNS)
 _CANDIDATES_SQL = (
