@@ -63,13 +63,24 @@ def uniform(seed: int, purpose: str, *keys: Column | str) -> Column:
 _SHIPPED: set[str] = set()
 
 
+def local_path(path: str) -> str | None:
+    """The local file-system path of ``path`` (plain or ``file:`` URI); None for other schemes."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if "://" in path:
+        return None
+    return path
+
+
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per application).
+    """Make this package importable by Python workers of a local session (once per application).
 
     Jobs whose Python code runs on executors (grouped pandas functions, Arrow UDFs)
-    call this first. The package is zipped into the shared work folder and added
-    with ``addPyFile``; an installation that already provides the package on every
-    executor is unaffected.
+    call this first. In local mode the package is zipped into the work folder and
+    added with ``addPyFile``. A cluster deployment ships the package itself (an
+    installed package, or ``spark-submit --py-files``), so nothing is done there.
     """
     import shutil
 
@@ -77,11 +88,12 @@ def ship_package(spark: SparkSession) -> None:
 
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
-    pkg_dir = os.path.dirname(os.path.abspath(kindred.__file__))
-    target = os.path.join(work_root(spark), f"pyfiles-{uuid.uuid4().hex}")
+    base = local_path(work_root(spark)) or tempfile.mkdtemp(prefix="kindred-pyfiles-")
+    target = os.path.join(base, f"pyfiles-{uuid.uuid4().hex}")
     os.makedirs(target, exist_ok=True)
+    pkg_dir = os.path.dirname(os.path.abspath(kindred.__file__))
     archive = shutil.make_archive(os.path.join(target, "kindred"), "zip", os.path.dirname(pkg_dir), "kindred")
     sc.addPyFile(archive)
     _SHIPPED.add(app)
