@@ -104,8 +104,9 @@ def approx_neighbors(df: DataFrame, key: str, features_col: str = "features", k:
                      rounds: int = 4, partition_rows: int = 1024, seed: int = 7) -> DataFrame:
     """Approximate k nearest other rows: exact search inside range partitions of random projections."""
     ship_package(df.sparkSession)
-    n = df.count()
-    d = len(df.select(features_col).first()[0])
+    n, d = df.agg(F.count(F.lit(1)), F.max(F.size(features_col))).first()
+    if not n:
+        return _top_k(df.sparkSession.createDataFrame([], NEIGHBOR_SCHEMA), key, k)
     parts = max(1, math.ceil(n / partition_rows))
     keyed = df.select(F.col(key).cast("string").alias("_key"), F.col(features_col).alias("_f"))
     rng = np.random.default_rng(seed)

@@ -72,3 +72,9 @@ def test_smote_small_minority_is_an_error(spark):
     df = spark.createDataFrame(rows, "k string, features array<double>, label int")
     with pytest.raises(ValueError):
         smote(df, "k", "label")
+
+
+def test_neighbors_of_no_rows(spark):
+    empty = spark.createDataFrame([], "k string, features array<double>")
+    assert exact_neighbors(empty, "k").count() == 0
+    assert approx_neighbors(empty, "k").count() == 0
