@@ -124,7 +124,8 @@ def contact_list(scores: DataFrame, links: DataFrame, dim: DataFrame) -> DataFra
 
     Dimension rows are fetched only for the representatives of scored
     enterprises (a semi-join), cleaned as the contact table is, and every column
-    but the score is wrapped as ="value".
+    but the score is wrapped as ="value". ``scores`` is read by several branches
+    of the plan, so pass a materialised table (see :func:`kindred.session.cut_lineage`).
     """
     keyed = scores.withColumn("_ek", key_digits(KEY))
     reps = representative_customers(keyed.select("_ek").where(F.col("_ek").isNotNull()), links)
@@ -158,7 +159,8 @@ def score_band_revenue(model: SeedModel, candidates: DataFrame, bands: int = 10)
     """
     from pyspark.ml.feature import Bucketizer
 
-    scored = model.forest.score(candidate_matrix(candidates, model.spec, keys=[KEY, "Total_Rev"]))
+    scored = cut_lineage(model.forest.score(candidate_matrix(candidates, model.spec, keys=[KEY, "Total_Rev"])),
+                         "banded-scores")
     cuts = sorted(set(scored.approxQuantile("score", [i / bands for i in range(1, bands)], 0.001)))
     splits = [-float("inf")] + cuts + [float("inf")]
     banded = Bucketizer(splits=splits, inputCol="score", outputCol="_b").transform(scored)
@@ -231,8 +233,11 @@ def load_seed_model(spark: SparkSession, root: str, params: ForestParams = Fores
     return SeedModel.fit(enriched, params)
 
 
-def _candidate_scores(spark: SparkSession, root: str, model: SeedModel) -> DataFrame:
-    return model.score(prepare_candidates(read_table(spark, root, "prospects")))
+def _candidate_scores(spark: SparkSession, root: str, model: SeedModel, reused: bool = True) -> DataFrame:
+    """Candidate scores; written once when several actions or plan branches read them,
+    so the forest scores each candidate only once."""
+    scores = model.score(prepare_candidates(read_table(spark, root, "prospects")))
+    return cut_lineage(scores, "candidate-scores") if reused else scores
 
 
 def iforest_fit_from_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -252,11 +257,11 @@ def pseudo_label_from_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_score_histogram_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    return histogram(iforest_scores(load_seed_model(spark, root)), "score")
+    return histogram(cut_lineage(iforest_scores(load_seed_model(spark, root)), "training-scores"), "score")
 
 
 def score_candidates_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    return _candidate_scores(spark, root, load_seed_model(spark, root))
+    return _candidate_scores(spark, root, load_seed_model(spark, root), reused=False)
 
 
 def candidate_score_histogram_from_tables(spark: SparkSession, root: str) -> DataFrame:
