@@ -99,12 +99,18 @@ def start_customer_activity_stream(
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep per-customer activity current in ``table_dir`` (an upsert log, one folder per batch)."""
+    """Keep per-customer activity current in ``table_dir``.
+
+    The table is an upsert log: each micro-batch writes the customers it changed
+    to ``batches/batch_id=<n>``; :func:`compact_activity` folds the log into
+    ``snapshots/upto=<n>`` so readers need not scan every batch.
+    """
     totals = activity_totals(invoice_line_stream(spark, source, max_files_per_trigger), criteria)
+    batches = os.path.join(table_dir, "batches")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch rewrites its own folder, so no update is applied twice.
-        batch.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(os.path.join(batches, f"batch_id={batch_id}"))
 
     writer = (
         totals.writeStream.outputMode("update")
@@ -115,15 +121,63 @@ def start_customer_activity_stream(
     return _trigger(writer, available_now, interval).start()
 
 
+def _numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers n of the sub-folders ``<prefix>=<n>`` of ``path`` (a bounded listing of folder names)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "=") and name[len(prefix) + 1:].isdigit():
+            out.append(int(name[len(prefix) + 1:]))
+    return sorted(out)
+
+
+ACTIVITY_COLUMNS = ["CustomerKey", "n_lines", "amount", "last_invoice_date"]
+
+
 def current_activity(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The latest upserted row of every customer in an activity table."""
-    log = spark.read.parquet(table_dir)
-    latest = log.groupBy("CustomerKey").agg(
-        F.max_by(F.struct("n_lines", "amount", "last_invoice_date"), "batch_id").alias("_row")
+    """The latest row of every customer: the newest snapshot, updated by the batches after it."""
+    snapshots = _numbered_folders(spark, os.path.join(table_dir, "snapshots"), "upto")
+    upto = snapshots[-1] if snapshots else -1
+    parts = []
+    if snapshots:
+        snap = spark.read.parquet(os.path.join(table_dir, "snapshots", f"upto={upto}"))
+        parts.append(snap.select(*ACTIVITY_COLUMNS, F.lit(upto).cast("long").alias("batch_id")))
+    if any(b > upto for b in _numbered_folders(spark, os.path.join(table_dir, "batches"), "batch_id")):
+        log = spark.read.parquet(os.path.join(table_dir, "batches")).where(F.col("batch_id") > upto)
+        parts.append(log.select(*ACTIVITY_COLUMNS, F.col("batch_id").cast("long")))
+    if not parts:
+        return spark.createDataFrame(
+            [], "CustomerKey bigint, n_lines bigint, amount double, last_invoice_date int"
+        )
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = rows.groupBy("CustomerKey").agg(
+        F.max_by(F.struct(*ACTIVITY_COLUMNS[1:]), "batch_id").alias("_row")
     )
     return latest.select("CustomerKey", "_row.n_lines", "_row.amount", "_row.last_invoice_date")
 
 
+def compact_activity(spark: SparkSession, table_dir: str) -> int | None:
+    """Fold the upsert log into a new snapshot ``snapshots/upto=<last batch>``; returns that batch id.
+
+    Nothing is removed: older snapshots and batches stay, and readers simply
+    start from the newest snapshot. A snapshot already taken is not rewritten.
+    """
+    batches = _numbered_folders(spark, os.path.join(table_dir, "batches"), "batch_id")
+    if not batches:
+        return None
+    upto = batches[-1]
+    if upto in _numbered_folders(spark, os.path.join(table_dir, "snapshots"), "upto"):
+        return upto
+    current = current_activity(spark, table_dir)
+    current.write.mode("errorifexists").parquet(os.path.join(table_dir, "snapshots", f"upto={upto}"))
+    return upto
+
+
 # Jobs over a folder of Parquet tables -------------------------------------------------------
 
 

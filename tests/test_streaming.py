@@ -11,6 +11,7 @@ from kindred.plans.sales import qualifying_lines, sales_extract
 from kindred.sources.io import read_table
 from kindred.streaming.sales_stream import (
     activity_totals,
+    compact_activity,
     current_activity,
     start_customer_activity_stream,
     start_sales_extract_stream,
@@ -55,6 +56,9 @@ def test_activity_stream_restart(spark, sf0001, scratch_dir):
     for i in range(4):
         os.rename(os.path.join(staging, f"part-{i:03d}.parquet"), os.path.join(landing, f"part-{i:03d}.parquet"))
         start_customer_activity_stream(spark, landing, table, ckpt).awaitTermination()
+        if i == 1:
+            # A snapshot part way through: later batches must still update it.
+            assert compact_activity(spark, table) is not None
     got = current_activity(spark, table).select("CustomerKey", "n_lines", F.round("amount", 6).alias("a"),
                                                 "last_invoice_date")
     want = activity_totals(read_table(spark, sf0001, "invoice_lines")).select(
