@@ -174,6 +174,42 @@ def score_band_revenue(model: SeedModel, candidates: DataFrame, bands: int = 10)
     )
 
 
+def main_warehouse(lines: DataFrame) -> DataFrame:
+    """Each customer's main warehouse: the one with most invoice lines (ties: smallest key).
+
+    Lines are counted per (customer, warehouse) with map-side partial sums, then
+    the first by (-lines, warehouse) is kept per customer, again as an aggregate.
+    """
+    per_pair = lines.groupBy("CustomerKey", "WarehouseKey").agg(F.count(F.lit(1)).alias("_n"))
+    best = per_pair.groupBy("CustomerKey").agg(
+        F.min(F.struct((-F.col("_n")).alias("_neg"), F.col("WarehouseKey").alias("_wk"))).alias("_best")
+    )
+    return best.select("CustomerKey", F.col("_best._wk").alias("WarehouseKey"))
+
+
+def score_by_warehouse_state(scores: DataFrame, links: DataFrame, lines: DataFrame,
+                             warehouses: DataFrame) -> DataFrame:
+    """Candidate scores by the state of the warehouse that serves each candidate's linked customer.
+
+    Per warehouse state: candidate rows, mean, minimum and maximum score, and the
+    share scoring above 0. Candidates whose representative customer has no sales
+    are reported under a null state. The warehouse list is a fixed, small table
+    and is broadcast.
+    """
+    keyed = scores.withColumn("_ek", key_digits(KEY))
+    reps = representative_customers(keyed.select("_ek").where(F.col("_ek").isNotNull()), links)
+    wh = F.broadcast(warehouses.select("WarehouseKey", "WarehouseState"))
+    served = main_warehouse(lines.join(reps.select("CustomerKey"), "CustomerKey", "left_semi")).join(wh, "WarehouseKey")
+    rows = keyed.join(reps, "_ek").join(served.select("CustomerKey", "WarehouseState"), "CustomerKey", "left")
+    return rows.groupBy("WarehouseState").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("score").alias("mean_score"),
+        F.min("score").alias("min_score"),
+        F.max("score").alias("max_score"),
+        F.avg(F.when(F.col("score") > 0, 1.0).otherwise(0.0)).alias("share_above_zero"),
+    )
+
+
 # Neighbours and oversampling of the candidate list ------------------------------------------
 
 SMOTE_FEATURES = {
@@ -337,3 +373,11 @@ def seed_candidate_scores_from_tables(spark: SparkSession, root: str) -> DataFra
 def score_band_revenue_from_tables(spark: SparkSession, root: str) -> DataFrame:
     model = load_seed_model(spark, root)
     return score_band_revenue(model, prepare_candidates(read_table(spark, root, "prospects")))
+
+
+def score_by_warehouse_state_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    model = load_seed_model(spark, root)
+    return score_by_warehouse_state(
+        _candidate_scores(spark, root, model), read_table(spark, root, "enterprise_links"),
+        read_table(spark, root, "invoice_lines"), read_table(spark, root, "warehouses"),
+    )

@@ -153,3 +153,22 @@ def test_score_band_revenue(spark, sf001):
     bands = modelling.score_band_revenue_from_tables(spark, sf001).toPandas().sort_values("band")
     assert bands["n"].sum() == modelling.score_candidates_from_tables(spark, sf001).count()
     assert (bands["min_score"].diff().dropna() < 0).all()
+
+
+def test_main_warehouse_picks_the_busiest(spark):
+    lines = spark.createDataFrame(
+        [(1, 10), (1, 10), (1, 20), (2, 30), (2, 40), (3, 50)] + [(9, 60)] * 50,
+        "CustomerKey long, WarehouseKey long",
+    )
+    got = {r[0]: r[1] for r in modelling.main_warehouse(lines).collect()}
+    assert got == {1: 10, 2: 30, 3: 50, 9: 60}
+
+
+def test_score_by_warehouse_state(spark, sf001):
+    out = modelling.score_by_warehouse_state_from_tables(spark, sf001).toPandas()
+    scores = modelling.score_candidates_from_tables(spark, sf001)
+    con = duck(sf001)
+    linked = {r[0] for r in con.execute("SELECT DISTINCT 'A' || CustomerEnterpriseKey FROM enterprise_links").fetchall()}
+    n_linked = sum(1 for r in scores.collect() if r["CustomerEnterpriseKey"] in linked)
+    assert out["n"].sum() == n_linked
+    assert out["share_above_zero"].between(0, 1).all()
