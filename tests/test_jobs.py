@@ -7,7 +7,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from kindred.plans import modelling, profiling, prospecting, sales
 from kindred.sources.io import read_table
