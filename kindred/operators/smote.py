@@ -69,10 +69,14 @@ def local_knn(q_keys: np.ndarray, Q: np.ndarray, r_keys: np.ndarray, R: np.ndarr
     return pd.DataFrame({"_key": out_q, "neighbor_key": out_n, "distance": out_d})
 
 
-def _top_k(candidates: DataFrame, key: str, k: int) -> DataFrame:
+def _top_k(candidates: DataFrame, key: str, k: int, dedupe: bool = False) -> DataFrame:
+    # Exact search meets each (row, neighbour) pair in one block pair only; the
+    # approximate rounds can meet a pair more than once, so they de-duplicate first.
     w = Window.partitionBy("_key").orderBy("distance", "neighbor_key")
+    if dedupe:
+        candidates = candidates.dropDuplicates(["_key", "neighbor_key"])
     return (
-        candidates.dropDuplicates(["_key", "neighbor_key"])
+        candidates
         .withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .select(F.col("_key").alias(key), F.col("rank").cast("int").alias("rank"), "neighbor_key", "distance")
@@ -131,7 +135,7 @@ def approx_neighbors(df: DataFrame, key: str, features_col: str = "features", k:
     candidates = rounds_out[0]
     for extra in rounds_out[1:]:
         candidates = candidates.unionByName(extra)
-    return _top_k(candidates, key, k)
+    return _top_k(candidates, key, k, dedupe=True)
 
 
 def class_counts(df: DataFrame, label_col: str) -> dict[int, int]:
