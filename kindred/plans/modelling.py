@@ -233,6 +233,8 @@ def labelled_prospects(prospects: DataFrame) -> DataFrame:
 
 
 def _minority(rows: DataFrame, k: int) -> DataFrame:
+    """Rows of the rarer label, written once: the search reads them several times."""
+    rows = cut_lineage(rows, "labelled-prospects")
     counts = class_counts(rows, "label")
     minority = minority_label(counts)
     if counts.get(minority, 0) <= k:
