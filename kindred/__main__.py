@@ -5,7 +5,10 @@ Jobs:
 * ``run`` — the prospecting run: balanced training table, candidate scores and contact list;
 * ``sales-extract`` — the trailing-year sales extract as a headed CSV (``--as-of YYYY-MM-DD``);
 * ``contacts`` — the cleaned customer dimension as a spreadsheet-safe CSV with a row index;
-* ``enrich`` — the enriched seed enterprises as Parquet.
+* ``enrich`` — the enriched seed enterprises as Parquet;
+* ``scores`` — candidate scores as a headed CSV;
+* ``balanced`` — the SMOTE-balanced training table as a headed CSV with a row index;
+* ``contact-list`` — the scored, spreadsheet-safe contact list with a row index.
 
 The tables folder holds one Parquet table per input (``<name>.parquet``).
 """
@@ -20,7 +23,8 @@ from pyspark.sql import SparkSession
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="kindred")
-    parser.add_argument("job", choices=["run", "sales-extract", "contacts", "enrich"])
+    parser.add_argument("job", choices=["run", "sales-extract", "contacts", "enrich", "scores", "balanced",
+                                        "contact-list"])
     parser.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--as-of", default="2019-03-20", help="as-of date of the sales extract")
@@ -47,10 +51,16 @@ def main(argv: list[str] | None = None) -> None:
 
         export_spreadsheet(customer_contact_cleanup(read_table(spark, args.tables, "dim_customers")), args.out,
                            ["CustomerKey"])
-    else:
+    elif args.job == "enrich":
         from kindred.plans.linking import enrich_job
 
         enrich_job(spark, args.tables, args.out)
+    else:
+        from kindred.plans import modelling
+
+        job = {"scores": modelling.score_candidates_job, "balanced": modelling.balanced_training_job,
+               "contact-list": modelling.contact_list_job}[args.job]
+        job(spark, args.tables, args.out)
 
 
 if __name__ == "__main__":

@@ -25,7 +25,7 @@ from kindred.plans.contacts import clean_contacts, spreadsheet_safe
 from kindred.plans.linking import enrich_seed_customers, representative_customers
 from kindred.plans.profiling import KEY, candidate_matrix, prepare_candidates, training_matrix
 from kindred.session import cut_lineage
-from kindred.sources.io import present, read_table
+from kindred.sources.io import csv_sink, present, read_table
 
 
 @dataclass
@@ -383,3 +383,33 @@ def score_by_warehouse_state_from_tables(spark: SparkSession, root: str) -> Data
         _candidate_scores(spark, root, model), read_table(spark, root, "enterprise_links"),
         read_table(spark, root, "invoice_lines"), read_table(spark, root, "warehouses"),
     )
+
+
+# Jobs that write their results ----------------------------------------------------------------
+
+
+def score_candidates_job(spark: SparkSession, root: str, output_dir: str) -> DataFrame:
+    """Score the candidates under ``root`` and write enterprise key and score as a headed CSV folder."""
+    scores = _candidate_scores(spark, root, load_seed_model(spark, root))
+    csv_sink(scores, output_dir)
+    return scores
+
+
+def balanced_training_job(spark: SparkSession, root: str, output_dir: str, k: int = 5, seed: int = 12) -> DataFrame:
+    """Write the balanced training table (index, one column per feature, result) as a headed CSV folder.
+
+    Keys and scores are left out, as the external modelling tool expects.
+    """
+    model = load_seed_model(spark, root)
+    rows = cut_lineage(balanced_rows(model, k, seed), "balanced-rows")
+    csv_sink(balanced_wide(model, rows), output_dir, index_col="index")
+    return balanced_training_set(model, rows=rows)
+
+
+def contact_list_job(spark: SparkSession, root: str, output_dir: str) -> DataFrame:
+    """Write the spreadsheet-safe contact list with a 0-based index, most customer-like first."""
+    contacts = cut_lineage(contact_list_from_tables(spark, root), "contact-list")
+    ordered = contacts.withColumn("_order", -F.col("score"))
+    indexed = row_index(ordered, ["_order"] + list(contacts.columns), "index").drop("_order")
+    csv_sink(indexed, output_dir, index_col="index", quote_all=True)
+    return contacts

@@ -171,3 +171,18 @@ def test_score_by_warehouse_state(spark, sf001):
     n_linked = sum(1 for r in scores.collect() if r["CustomerEnterpriseKey"] in linked)
     assert out["n"].sum() == n_linked
     assert out["share_above_zero"].between(0, 1).all()
+
+
+def test_write_jobs(spark, sf001, scratch_dir):
+    from kindred.sources.io import csv_scan
+
+    scores = modelling.score_candidates_job(spark, sf001, os.path.join(scratch_dir, "scores"))
+    back = csv_scan(spark, os.path.join(scratch_dir, "scores"))
+    assert back.columns == ["CustomerEnterpriseKey", "score"] and back.count() == scores.count()
+    contacts = modelling.contact_list_job(spark, sf001, os.path.join(scratch_dir, "contacts"))
+    listed = csv_scan(spark, os.path.join(scratch_dir, "contacts"))
+    assert listed.columns[0] == "index" and listed.count() == contacts.count()
+    indexes = sorted(int(r[0]) for r in listed.select("index").collect())
+    assert indexes == list(range(contacts.count()))
+    # Leading zeros survive the wrapper: ids read back as ="000123".
+    assert listed.where(listed["SourceSystemID"].startswith('="0')).count() > 0
