@@ -63,6 +63,7 @@ def row_index(
 
     The first ordering column must be numeric; the full list should order rows
     totally (rows equal in every ordering column get adjacent numbers in any order).
+    A table of at most ``rows_per_bucket`` rows is one bucket, numbered in one task.
     """
     spark = df.sparkSession
     first = order_by[0]
