@@ -64,6 +64,7 @@ def row_index(
     The first ordering column must be numeric; the full list should order rows
     totally (rows equal in every ordering column get adjacent numbers in any order).
     A table of at most ``rows_per_bucket`` rows is one bucket, numbered in one task.
+    Rows whose first ordering value is null (or NaN) are numbered last.
     """
     spark = df.sparkSession
     first = order_by[0]
@@ -80,6 +81,8 @@ def row_index(
         bucketed = Bucketizer(splits=splits, inputCol=proxy, outputCol="_bucket", handleInvalid="keep").transform(
             with_proxy
         )
+        # NaN already lands in the extra last bucket; null does too.
+        bucketed = bucketed.withColumn("_bucket", F.coalesce(F.col("_bucket"), F.lit(float(len(splits) - 1))))
     counts = {r["_bucket"]: r["n"] for r in bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect()}
     sub = F.lit(0)
     for b, cnt in counts.items():
@@ -107,7 +110,9 @@ def row_index(
             T.StructField("_offset", T.LongType()),
         ]),
     )
-    w = Window.partitionBy("_bucket", "_sub").orderBy(*[quoted(c).asc() for c in order_by])
+    # Nulls of the first column sort last, as the bucketizer files them in the last bucket.
+    ordering = [quoted(first).asc_nulls_last()] + [quoted(c).asc() for c in order_by[1:]]
+    w = Window.partitionBy("_bucket", "_sub").orderBy(*ordering)
     return (
         bucketed.join(F.broadcast(offset_df), ["_bucket", "_sub"])
         .withColumn(index_col, F.col("_offset") + F.row_number().over(w) - 1)

@@ -132,3 +132,12 @@ def test_row_index_splits_a_hot_value(spark):
     out = row_index(df, ["a", "b"], "i", rows_per_bucket=300).collect()
     ordered = sorted(((r["a"], r["b"]), r["i"]) for r in out)
     assert [i for _, i in ordered] == list(range(6000))
+
+
+def test_row_index_numbers_null_order_values_last(spark):
+    rows = [(None, "z")] * 3 + [(float(i), f"k{i:04d}") for i in range(900)]
+    df = spark.createDataFrame(rows, "a double, b string")
+    for per_bucket in (10_000, 200):
+        out = row_index(df, ["a", "b"], "i", rows_per_bucket=per_bucket).collect()
+        assert sorted(r["i"] for r in out) == list(range(903))
+        assert sorted(r["i"] for r in out if r["a"] is None) == [900, 901, 902]
