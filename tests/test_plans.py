@@ -35,3 +35,11 @@ def test_row_numbering_over_several_buckets_uses_no_single_partition(spark):
     plan = _plan(spark, row_index(df, ["k"], "i", rows_per_bucket=500))
     assert "SinglePartition" not in plan
     assert "Window" in plan
+
+
+def test_first_row_per_key_pre_aggregates_before_the_shuffle(spark, sf001):
+    from kindred.plans import linking
+
+    plan = _plan(spark, linking.firmographics_first_per_enterprise_from_tables(spark, sf001))
+    assert "partial_min" in plan
+    assert plan.index("partial_min") > plan.index("Exchange")  # the partial step sits below the exchange
