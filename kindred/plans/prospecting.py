@@ -9,7 +9,7 @@ them, and writes
 * ``contact_list/`` — the spreadsheet-safe contact list, with a row index.
 
 It returns the contact list. Every input is read with its declared schema, and
-the as-of date, seeds and thresholds are parameters.
+the as-of year, seeds and thresholds are parameters (:class:`RunConfig`).
 """
 
 from __future__ import annotations
@@ -21,8 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kindred.operators.features import FeatureSpec
-from kindred.operators.iforest import fit_isolation_forest
+from kindred.operators.windows import row_index
 from kindred.plans.linking import enrich_seed_customers
 from kindred.plans.modelling import (
     ForestParams,
@@ -32,8 +31,7 @@ from kindred.plans.modelling import (
     balanced_wide,
     contact_list,
 )
-from kindred.plans.profiling import KEY, prepare_candidates, training_matrix
-from kindred.operators.windows import row_index
+from kindred.plans.profiling import prepare_candidates
 from kindred.session import cut_lineage, new_run_dir
 from kindred.sources.io import csv_sink, read_table
 
@@ -74,12 +72,7 @@ def run_prospecting(
 ) -> RunResult:
     """Run the whole job and write its three results under ``output_dir``."""
     enriched = enrich_seed_customers(seeds, dim, links, firmographics, config.sic_chars, config.naics_chars)
-    enriched = cut_lineage(enriched)
-    spec = FeatureSpec.fit(enriched, density=config.density, as_of_year=config.as_of_year)
-    training = cut_lineage(training_matrix(enriched, spec))
-    forest = fit_isolation_forest(training, KEY, trees=config.forest.trees, max_samples=config.forest.max_samples,
-                                  seed=config.forest.seed)
-    model = SeedModel(enriched, spec, training, forest)
+    model = SeedModel.fit(enriched, config.forest, density=config.density, as_of_year=config.as_of_year)
 
     balanced = None
     balance_error = None
@@ -91,7 +84,7 @@ def run_prospecting(
         # Too few rows of one label to oversample: the other results are still produced.
         balance_error = str(err)
         log.warning("balanced training table not written: %s", err)
-        note = enriched.sparkSession.createDataFrame([(balance_error,)], "error string")
+        note = seeds.sparkSession.createDataFrame([(balance_error,)], "error string")
         note.coalesce(1).write.mode("overwrite").text(os.path.join(output_dir, "balanced_training_set_error"))
 
     candidates = prepare_candidates(prospects, config.group, config.sic_chars, config.naics_chars)
