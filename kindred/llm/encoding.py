@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -44,32 +46,28 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known: dict[str, int] = defaultdict(count().__next__)  # a new word gets the next number
         self.ids = np.zeros(1 << 20, np.uint32)
-        self.ends = np.zeros(REMEMBERED_WORDS + 1, np.int64)
+        self.ends = np.zeros(1, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        fresh = [e.ids for e in encoded]
-        n, first = len(self.known), int(self.ends[len(self.known)])
-        if n + len(words) >= len(self.ends):
-            self.ends = np.concatenate([self.ends, np.zeros(n + len(words), np.int64)])
-        self.ends[n + 1 : n + 1 + len(words)] = first + np.cumsum([len(x) for x in fresh])
-        last = int(self.ends[n + len(words)])
-        if last > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros(max(last, len(self.ids)), np.uint32)])
-        self.ids[first:last] = [i for x in fresh for i in x]
-        self.known.update(zip(words, range(n, n + len(words))))
+        """Encode the words that were numbered last."""
+        fresh = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        first = int(self.ends[-1])
+        ends = first + np.cumsum(np.fromiter(map(len, fresh), np.int64, len(fresh)))
+        if ends[-1] > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(max(int(ends[-1]), len(self.ids)), np.uint32)])
+        self.ids[first : ends[-1]] = np.fromiter(chain.from_iterable(fresh), np.uint32, int(ends[-1]) - first)
+        self.ends = np.concatenate([self.ends, ends])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end (unsigned 32 bits), and each text's bounds among them (n + 1 values)."""
         if len(self.known) > REMEMBERED_WORDS:
             self._forget()
-        pieces = [_PIECES.findall(text) for text in texts]
-        known = self.known
-        if fresh := list({w for p in pieces for w in p if w not in known}):
-            self._learn(fresh)
-        codes = np.fromiter((known[w] for p in pieces for w in p), np.int64, sum(map(len, pieces)))
+        pieces, before = [_PIECES.findall(text) for text in texts], len(self.known)
+        codes = np.fromiter(map(self.known.__getitem__, chain.from_iterable(pieces)), np.int64, sum(map(len, pieces)))
+        if len(self.known) > before:
+            self._learn(list(islice(reversed(self.known), len(self.known) - before))[::-1])
         sizes = self.ends[codes + 1] - self.ends[codes]
         ids = self.ids[concat_ranges(self.ends[codes], sizes)]
         after = np.concatenate([[0], np.cumsum(sizes)])
