@@ -130,7 +130,7 @@ def remove_earlier_words(docs: DataFrame, length: int = LENGTH, key: str = "doc_
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             counts, kept = [], []
-            for raw, spans in zip(block.texts(), block.rows.column("spans").to_pylist()):
+            for raw, spans in zip(block.texts(), block.rows.column("_spans").to_pylist()):
                 words = raw.split()
                 counts.append(len(words))
                 for start, end in reversed(place_in_text(spans or [], len(words)).tolist()):

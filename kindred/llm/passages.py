@@ -54,7 +54,7 @@ def segments(values: np.ndarray, first: np.ndarray, length: int, gram: int) -> d
 
 def repeated_passages(docs: DataFrame, symbols: Symbols, length: int, gram: int, search: Search, remove: str, shard_symbols: int,
                       key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with ``spans`` added: the symbol ranges to remove from each text, merged and ascending, null if none.
+    """``docs`` with ``_spans`` added: the symbol ranges to remove from each text, merged and ascending, null if none.
 
     ``remove`` says which copies of a window go: "all", "later" (every one but the first by key
     and place) or "later texts" (those that also begin in a text with a smaller key). ``search``
@@ -123,7 +123,7 @@ def repeated_passages(docs: DataFrame, symbols: Symbols, length: int, gram: int,
     full = F.array(F.struct(F.lit(0).cast("long").alias("from"), (F.col("windows") + length - 1).alias("to")))
     spans = marks.join(first.where("copies > 1 or inner is not null"), ["anchor", "content"]).withColumn("own", F.when(whole, full).otherwise(F.col("inner")))
     spans = spans.select("_row", F.explode("own").alias("s"), "start").select("_row", F.struct((F.col("start") + F.col("s.from")).alias("start"), (F.col("start") + F.col("s.to")).alias("end")).alias("span"))
-    spans = spans.groupBy("_row").agg(F.array_sort(F.collect_list("span")).alias("spans"))
+    spans = spans.groupBy("_row").agg(F.array_sort(F.collect_list("span")).alias("_spans"))
     return docs.join(spans, "_row", "left").drop("_row")
 
 

@@ -88,7 +88,7 @@ def previous_factors(values: np.ndarray, begins: np.ndarray, depth: int) -> tupl
 
 
 def repeated_bytes(docs: DataFrame, length: int = LENGTH, keep_first: bool = False, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with ``spans``: the byte ranges covered by ``length``-byte strings that also begin elsewhere, same text included.
+    """``docs`` with ``_spans``: the byte ranges covered by ``length``-byte strings that also begin elsewhere, same text included.
 
     With ``keep_first``, only strings that also begin earlier (a smaller key, or before in the same
     text) count, so one copy of each stays.
@@ -116,7 +116,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tr
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, text):
             texts, kept, counts = [], [], []
-            for raw, null, spans in zip(block.texts(), block.rows.column(text).is_null().to_pylist(), block.rows.column("spans").to_pylist()):
+            for raw, null, spans in zip(block.texts(), block.rows.column(text).is_null().to_pylist(), block.rows.column("_spans").to_pylist()):
                 runs = place_in_text(spans or [], len(raw)).tolist()
                 edges = [0, *(x for run in runs for x in run), len(raw)]
                 kept.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])))
@@ -134,7 +134,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tr
             yield pa.record_batch([*columns, *(pa.array([c[k] for c in counts], pa.int64()) for k in range(3)), pa.array(kept, pa.binary())], names=[*names, "n_bytes", "n_removed", "n_spans", "kept"])
 
     fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in names)
-    return found.select(*[F.col(f"`{c}`") for c in names], "spans").mapInArrow(cut, f"{fields}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return found.select(*[F.col(f"`{c}`") for c in names], "_spans").mapInArrow(cut, f"{fields}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeated_passages_from_tables(spark: SparkSession, root: str) -> DataFrame:
