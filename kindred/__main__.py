@@ -3,6 +3,7 @@
 Jobs:
 
 * ``run`` — the prospecting run: balanced training table, candidate scores and contact list;
+* ``run-csv`` — the same from raw CSV extracts (``--extracts <folder>``); only dim_customers comes from ``--tables``;
 * ``sales-extract`` — the trailing-year sales extract as a headed CSV (``--as-of YYYY-MM-DD``);
 * ``contacts`` — the cleaned customer dimension as a spreadsheet-safe CSV with a row index;
 * ``enrich`` — the enriched seed enterprises as Parquet;
@@ -23,9 +24,10 @@ from pyspark.sql import SparkSession
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="kindred")
-    parser.add_argument("job", choices=["run", "sales-extract", "contacts", "enrich", "scores", "balanced",
+    parser.add_argument("job", choices=["run", "run-csv", "sales-extract", "contacts", "enrich", "scores", "balanced",
                                         "contact-list"])
     parser.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
+    parser.add_argument("--extracts", help="folder of <table>.csv extracts for run-csv")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--as-of", default="2019-03-20", help="as-of date of the sales extract")
     parser.add_argument("--as-of-year", type=int, default=2019, help="year that business ages count from")
@@ -41,6 +43,14 @@ def main(argv: list[str] | None = None) -> None:
         result = run_prospecting(*tables, output_dir=args.out, config=RunConfig(as_of_year=args.as_of_year))
         if result.balance_error:
             print(f"balanced training table not written: {result.balance_error}")
+    elif args.job == "run-csv":
+        from kindred.plans.prospecting import RunConfig, run_from_csv
+        from kindred.sources.io import read_table
+
+        if not args.extracts:
+            parser.error("run-csv needs --extracts")
+        run_from_csv(spark, args.extracts, read_table(spark, args.tables, "dim_customers"), args.out,
+                     RunConfig(as_of_year=args.as_of_year))
     elif args.job == "sales-extract":
         from kindred.plans.sales import SalesCriteria, sales_extract_job
 

@@ -9,7 +9,7 @@ from kindred.session import cut_lineage
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """Map each vertex that has an edge to the smallest vertex it can reach: columns vertex, component.
+    """Map each vertex to the smallest vertex it can reach, if that is not itself: columns vertex, component.
 
     Alternates two steps until nothing changes: every vertex hands the smallest of its
     neighbours first to its larger neighbours, then to its smaller ones. Edges never outgrow

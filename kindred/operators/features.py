@@ -128,13 +128,13 @@ class FeatureSpec:
         density: float = 0.5,
         as_of_year: int = 2019,
         profiled_columns: list[str] | None = None,
-        max_categories: int = 10_000,
+        max_categories: int | None = None,
     ) -> "FeatureSpec":
         """Fit the layout on ``df`` (one row per modelled entity).
 
         Two bounded results reach the driver: one null count per profiled column,
         and the vocabularies of the kept attributes (at most 1 / share values for a
-        collapsing rule; a non-collapsing rule must stay under ``max_categories``).
+        collapsing rule; all values of a non-collapsing rule; ``max_categories`` may set a limit beyond which that is an error).
         """
         rules = rules if rules is not None else ENCODING_RULES
         profiled = profiled_columns if profiled_columns is not None else FIRMOGRAPHIC_COLUMNS
@@ -148,7 +148,7 @@ class FeatureSpec:
         rows = int(stats["_rows"])
         kept = [c for i, c in enumerate(profiled) if not below_share(stats[f"_nn{i}"], density, rows)]
         for i, c in enumerate(open_rules):
-            if stats[f"_nd{i}"] > max_categories:
+            if max_categories is not None and stats[f"_nd{i}"] > max_categories:
                 raise ValueError(
                     f"about {stats[f'_nd{i}']} distinct values in {c}, which has no rare-value rule; "
                     "give it a share threshold before encoding"
@@ -300,15 +300,15 @@ def collapse_rare(df: DataFrame, col: str, min_fraction: float, label: str, out_
     return df.withColumn(target, expr)
 
 
-def one_hot(df: DataFrame, col: str, prefix: str, drop_first: bool = True, max_categories: int = 10_000) -> DataFrame:
+def one_hot(df: DataFrame, col: str, prefix: str, drop_first: bool = True, max_categories: int | None = None) -> DataFrame:
     """Add a 0/1 column ``prefix + value`` per category of ``col``, sorted as text, the first dropped.
 
-    Null gives zeros in every indicator; a single-valued column gives none. More
-    than ``max_categories`` distinct values is an error rather than a silent cap.
+    Null gives zeros in every indicator; a single-valued column gives none. With
+    ``max_categories``, more distinct values than that are an error.
     """
-    values = df.select(col).where(F.col(col).isNotNull()).distinct().limit(max_categories + 1)
-    cats = sorted(str(r[0]) for r in values.collect())
-    if len(cats) > max_categories:
+    values = df.select(col).where(F.col(col).isNotNull()).distinct()
+    cats = sorted(str(r[0]) for r in (values if max_categories is None else values.limit(max_categories + 1)).collect())
+    if max_categories is not None and len(cats) > max_categories:
         raise ValueError(f"{col} has more than {max_categories} categories")
     keep = cats[1:] if drop_first else cats
     text = F.col(col).cast("string")

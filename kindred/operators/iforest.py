@@ -8,9 +8,10 @@ library implementation):
   uniformly between its minimum and maximum; values <= threshold go left;
 * growth stops at depth ``ceil(log2 m)``, at one row, or when all rows are equal.
 
-A pool of at most ``trees * m`` rows is taken with a distributed top-k on a row
-hash; each tree draws its ``m`` rows from the pool by a second hash, and trees
-grow in parallel, one ``applyInPandas`` group per tree. Every draw is a hash of
+Each tree draws its ``m`` rows from the whole table: the ``m`` smallest hashes of
+(tree, row). A row only goes to trees for which its hash is small enough to matter,
+so a few times ``trees * m`` pairs are ranked, whatever the table's size. Trees grow
+in parallel, one ``applyInPandas`` group per tree. Every draw is a hash of
 (seed, purpose, key), so a recomputed task draws the same rows and splits.
 
 The fitted forest is a node table of at most ``trees * 2**(depth+1)`` rows,
@@ -156,6 +157,21 @@ class IsolationForestModel:
         return df.withColumn(score_col, _score(F.col(features_col)))
 
 
+def tree_samples(keys: DataFrame, key: str, rows: int, trees: int, m: int, seed: int) -> DataFrame:
+    """``m`` of the ``rows`` keys for each tree, drawn from all of them: columns tree_id and the key."""
+    # About m + 20 * sqrt(m) rows of each tree fall under the limit: fewer than m is out of the question.
+    limit = min(1.0, (m + 20 * math.sqrt(m)) / rows)
+    draws = F.filter(
+        F.transform(F.sequence(F.lit(0), F.lit(trees - 1)),
+                    lambda t: F.struct(t.alias("tree_id"), uniform(seed, "tree", t, key).alias("_h"))),
+        lambda d: d["_h"] <= limit,
+    )
+    ranked = keys.select(key, F.inline(draws)).withColumn(
+        "_r", F.row_number().over(Window.partitionBy("tree_id").orderBy("_h", key))
+    )
+    return ranked.where(F.col("_r") <= m).select("tree_id", key)
+
+
 def fit_isolation_forest(
     df: DataFrame,
     key: str,
@@ -171,21 +187,8 @@ def fit_isolation_forest(
         raise ValueError(f"an isolation forest needs at least two rows, got {rows}")
     m = min(max_samples, rows)
     depth_limit = int(math.ceil(math.log2(max(m, 2))))
-    pool_size = min(rows, trees * m)
     base = df.select(key, features_col)
-    if pool_size < rows:
-        # Distributed top-k: each partition keeps its pool_size smallest hashes, one merge.
-        base = (
-            base.withColumn("_h", uniform(seed, "pool", key))
-            .orderBy("_h", key)
-            .limit(pool_size)
-            .drop("_h")
-        )
-    draws = base.select(key).select(key, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree_id"))
-    ranked = draws.withColumn("_h", uniform(seed, "tree", "tree_id", key)).withColumn(
-        "_r", F.row_number().over(Window.partitionBy("tree_id").orderBy("_h", key))
-    )
-    sample = ranked.where(F.col("_r") <= m).select("tree_id", key).join(base, key)
+    sample = tree_samples(base.select(key), key, rows, trees, m, seed).join(base, key)
 
     def _grow(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(key)

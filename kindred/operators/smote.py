@@ -36,6 +36,10 @@ NEIGHBOR_SCHEMA = T.StructType([
 ])
 
 
+class TooFewRows(ValueError):
+    """A label has too few rows to be oversampled."""
+
+
 def _matrix(values) -> np.ndarray:
     arr = [np.asarray(v, dtype=np.float64) for v in values]
     return np.stack(arr) if arr else np.empty((0, 0))
@@ -166,7 +170,7 @@ def smote(
     """
     counts = class_counts(df, label_col)
     if len(counts) < 2:
-        raise ValueError("oversampling needs two labels")
+        raise TooFewRows("oversampling needs two labels")
     minority = minority_label(counts)
     n_min, n_maj = counts[minority], counts[1 - minority]
     originals = df.select(key, features_col, F.col(label_col).cast("int").alias(label_col),
@@ -174,7 +178,7 @@ def smote(
     if n_min == n_maj:
         return originals.withColumn("_sid", F.lit(None).cast("long"))
     if n_min <= k:
-        raise ValueError(f"the minority label has {n_min} rows; at least {k + 1} are needed")
+        raise TooFewRows(f"the minority label has {n_min} rows; at least {k + 1} are needed")
     n_new = n_maj - n_min
     spark = df.sparkSession
     is_min = F.col(label_col) == minority

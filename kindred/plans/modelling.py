@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kindred.functions.codes import key_digits
 from kindred.operators.aggregates import histogram
-from kindred.operators.features import FeatureSpec, to_long
+from kindred.operators.features import EncodingRule, FeatureSpec, to_long
 from kindred.operators.iforest import IsolationForestModel, fit_isolation_forest, predict, pseudo_label
 from kindred.operators.smote import approx_neighbors, class_counts, exact_neighbors, minority_label, smote
 from kindred.operators.windows import row_index
@@ -46,9 +46,9 @@ class SeedModel:
 
     @classmethod
     def fit(cls, enriched: DataFrame, params: ForestParams = ForestParams(), density: float = 0.5,
-            as_of_year: int = 2019) -> "SeedModel":
+            as_of_year: int = 2019, rules: list[EncodingRule] | None = None) -> "SeedModel":
         enriched = cut_lineage(enriched)
-        spec = FeatureSpec.fit(enriched, density=density, as_of_year=as_of_year)
+        spec = FeatureSpec.fit(enriched, rules, density=density, as_of_year=as_of_year)
         training = cut_lineage(training_matrix(enriched, spec))
         forest = fit_isolation_forest(training, KEY, trees=params.trees, max_samples=params.max_samples,
                                       seed=params.seed)
@@ -82,14 +82,14 @@ def top_scored(scores: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), KEY, "score")
 
 
-def balanced_rows(model: SeedModel, k: int = 5, seed: int = 12) -> DataFrame:
-    """Seed feature rows labelled by the forest plus synthetic minority rows.
+def balanced_rows(model: SeedModel, k: int = 5, seed: int = 12, threshold: float = 0.0) -> DataFrame:
+    """Seed feature rows labelled by the forest (1 if scored above ``threshold``) plus synthetic minority rows.
 
     Columns: row_id, features, result, synthetic. Original rows are numbered by
     enterprise key from 0; synthetic rows follow.
     """
     scored = model.training_scores().select(
-        KEY, "features", pseudo_label().alias("result"), key_digits(KEY).alias("_ord")
+        KEY, "features", pseudo_label(threshold=threshold).alias("result"), key_digits(KEY).alias("_ord")
     )
     scored = cut_lineage(scored)
     balanced = smote(scored, KEY, "result", "features", k=k, seed=seed, order_col="_ord")
@@ -192,15 +192,14 @@ def score_by_warehouse_state(scores: DataFrame, links: DataFrame, lines: DataFra
     """Candidate scores by the state of the warehouse that serves each candidate's linked customer.
 
     Per warehouse state: candidate rows, mean, minimum and maximum score, and the
-    share scoring above 0. Candidates whose representative customer has no sales
-    are reported under a null state. The warehouse list is a fixed, small table
-    and is broadcast.
+    share scoring above 0. Candidates without a linked customer, or whose customer has
+    no sales, are reported under a null state. Lines are counted per customer and
+    warehouse before anything is joined, so a customer with very many lines is a few rows.
     """
     keyed = scores.withColumn("_ek", key_digits(KEY))
     reps = representative_customers(keyed.select("_ek").where(F.col("_ek").isNotNull()), links)
-    wh = F.broadcast(warehouses.select("WarehouseKey", "WarehouseState"))
-    served = main_warehouse(lines.join(reps.select("CustomerKey"), "CustomerKey", "left_semi")).join(wh, "WarehouseKey")
-    rows = keyed.join(reps, "_ek").join(served.select("CustomerKey", "WarehouseState"), "CustomerKey", "left")
+    served = main_warehouse(lines).join(warehouses.select("WarehouseKey", "WarehouseState"), "WarehouseKey")
+    rows = keyed.join(reps, "_ek", "left").join(served.select("CustomerKey", "WarehouseState"), "CustomerKey", "left")
     return rows.groupBy("WarehouseState").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("score").alias("mean_score"),

@@ -21,6 +21,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kindred.operators.features import EncodingRule
+from kindred.operators.smote import TooFewRows
 from kindred.operators.windows import row_index
 from kindred.plans.linking import enrich_seed_customers
 from kindred.plans.modelling import (
@@ -33,7 +35,8 @@ from kindred.plans.modelling import (
 )
 from kindred.plans.profiling import prepare_candidates
 from kindred.session import cut_lineage, new_run_dir
-from kindred.sources.io import csv_sink, read_table
+from kindred.sources.io import csv_sink, read_table, table_path
+from kindred.sources.loaders import read_extract
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +53,8 @@ class RunConfig:
     smote_seed: int = 12
     sic_chars: int = 4
     naics_chars: int = 6
+    encoding_rules: list[EncodingRule] | None = None  # None: the standard rules
+    label_threshold: float = 0.0
 
 
 @dataclass
@@ -72,15 +77,17 @@ def run_prospecting(
 ) -> RunResult:
     """Run the whole job and write its three results under ``output_dir``."""
     enriched = enrich_seed_customers(seeds, dim, links, firmographics, config.sic_chars, config.naics_chars)
-    model = SeedModel.fit(enriched, config.forest, density=config.density, as_of_year=config.as_of_year)
+    model = SeedModel.fit(enriched, config.forest, density=config.density, as_of_year=config.as_of_year,
+                          rules=config.encoding_rules)
 
     balanced = None
     balance_error = None
     try:
-        rows = cut_lineage(balanced_rows(model, k=config.smote_k, seed=config.smote_seed))
+        rows = cut_lineage(balanced_rows(model, k=config.smote_k, seed=config.smote_seed,
+                                         threshold=config.label_threshold))
         balanced = balanced_training_set(model, rows=rows)
         csv_sink(balanced_wide(model, rows), os.path.join(output_dir, "balanced_training_set"), index_col="index")
-    except ValueError as err:
+    except TooFewRows as err:
         # Too few rows of one label to oversample: the other results are still produced.
         balance_error = str(err)
         log.warning("balanced training table not written: %s", err)
@@ -99,6 +106,16 @@ def run_prospecting(
     return RunResult(contacts, scores, balanced, output_dir, balance_error)
 
 
+def run_from_csv(spark: SparkSession, extracts: str, dim: DataFrame, output_dir: str,
+                 config: RunConfig = RunConfig()) -> RunResult:
+    """The run from raw CSV extracts: seed_customers.csv, enterprise_links.csv, prospects.csv (UTF-8) and
+    firmographics.csv (ISO-8859-1) under ``extracts``, each a file or a folder of files, and the customer dimension."""
+    seeds, links, prospects = (read_extract(spark, table_path(extracts, name, "csv"), name, "csv")
+                               for name in ("seed_customers", "enterprise_links", "prospects"))
+    firmographics = read_extract(spark, table_path(extracts, "firmographics", "csv"), "firmographics", "csv-latin1")
+    return run_prospecting(seeds, dim, links, firmographics, prospects, output_dir, config)
+
+
 def prospecting_run_from_tables(spark: SparkSession, root: str) -> DataFrame:
     """The run over the tables under ``root``, writing into a fresh folder of the shared work area."""
     out = new_run_dir(spark, "prospecting-run")

@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 
 from kindred.sources.schemas import SCHEMAS
 
-# Tokens that a CSV extract uses for a missing value.
-CSV_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
+# Fields of a CSV extract that stand for a missing value.
+CSV_NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "NULL", "null", "NaN", "nan", "-NaN", "-nan",
+                   "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
@@ -36,28 +37,41 @@ def csv_scan(
     path: str,
     schema: T.StructType | None = None,
     encoding: str = "UTF-8",
-    null_value: str = "",
+    null_tokens: tuple[str, ...] = CSV_NULL_TOKENS,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a headed CSV extract.
 
-    With a schema, ids and codes declared as text keep their leading zeros; without
-    one every column is read as text (never inferred as numbers). Quotes are
-    escaped by doubling, as spreadsheet tools write them, and both CRLF and LF line
-    ends are accepted.
+    With a schema, columns are found by their header name, in any order and letter case,
+    and a file without a declared column raises ValueError; ids and codes declared as text
+    keep their leading zeros. Without a schema every column is read as text. Fields equal to
+    one of ``null_tokens`` are null. Quotes are escaped by doubling, as spreadsheet tools
+    write them, and both CRLF and LF line ends are accepted. Fields may hold line breaks; set
+    ``multi_line`` to false for files without any, so that Spark can read parts of one file
+    in parallel.
     """
     reader = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("encoding", encoding)
-        .option("nullValue", null_value)
         .option("mode", "PERMISSIVE")
-        .option("multiLine", False)
+        .option("multiLine", multi_line)
+        .option("inferSchema", False)
     )
-    if schema is not None:
-        reader = reader.schema(schema)
+    raw = reader.csv(path)
+    headers = {c.strip("\ufeff ").lower(): c for c in raw.columns}
+    if schema is None:
+        fields = [(c, c, T.StringType()) for c in raw.columns]
     else:
-        reader = reader.option("inferSchema", False)
-    return reader.csv(path)
+        if missing := [f.name for f in schema if f.name.lower() not in headers]:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+        fields = [(headers[f.name.lower()], f.name, f.dataType) for f in schema]
+
+    def value(header: str) -> Column:
+        text = F.col("`" + header.replace("`", "``") + "`")
+        return F.when(~text.isin(*null_tokens), text)
+
+    return raw.select(*[value(header).try_cast(kind).alias(name) for header, name, kind in fields])
 
 
 def csv_scan_encoded(spark: SparkSession, path: str, encoding: str = "ISO-8859-1",
@@ -117,19 +131,25 @@ def csv_sink(
     ``index_col`` is given it must already be a column (see
     :func:`kindred.operators.windows.row_index`) and is written first.
     """
-    if index_col is not None:
-        order = [index_col] + [c for c in df.columns if c != index_col]
-        df = df.select(*[F.col("`" + c.replace("`", "``") + "`") for c in order])
-    (
-        df.write.mode(mode)
-        .option("header", True)
-        .option("escape", '"')
-        .option("quoteAll", quote_all)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("emptyValue", "")
-        .csv(path)
-    )
+    conf = df.sparkSession.conf
+    before = conf.get("spark.sql.caseSensitive")
+    conf.set("spark.sql.caseSensitive", "true")  # column names may differ only in case
+    try:
+        if index_col is not None:
+            order = [index_col] + [c for c in df.columns if c != index_col]
+            df = df.select(*[F.col("`" + c.replace("`", "``") + "`") for c in order])
+        (
+            df.write.mode(mode)
+            .option("header", True)
+            .option("escape", '"')
+            .option("quoteAll", quote_all)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("emptyValue", "")
+            .csv(path)
+        )
+    finally:
+        conf.set("spark.sql.caseSensitive", before)
 
 
 def nan_to_null(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -98,19 +98,28 @@ def start_customer_activity_stream(
     available_now: bool = True,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep per-customer activity current in ``table_dir``.
 
     The table is an upsert log: each micro-batch writes the customers it changed
     to ``batches/batch_id=<n>``; :func:`compact_activity` folds the log into
-    ``snapshots/upto=<n>`` so readers need not scan every batch.
+    ``snapshots/upto=<n>`` so readers need not scan every batch. With ``compact_every``
+    that happens by itself after every so many batches, and folders that this run wrote
+    and has folded are removed.
     """
     totals = activity_totals(invoice_line_stream(spark, source, max_files_per_trigger), criteria)
     batches = os.path.join(table_dir, "batches")
 
+    made: set[str] = set()
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch rewrites its own folder, so no update is applied twice.
-        batch.write.mode("overwrite").parquet(os.path.join(batches, f"batch_id={batch_id}"))
+        folder = os.path.join(batches, f"batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(folder)
+        made.add(folder)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_activity(spark, table_dir, made)
 
     writer = (
         totals.writeStream.outputMode("update")
@@ -121,60 +130,81 @@ def start_customer_activity_stream(
     return _trigger(writer, available_now, interval).start()
 
 
-def _numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """Numbers n of the sub-folders ``<prefix>=<n>`` of ``path`` (a bounded listing of folder names)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system and path object of ``path``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _numbered_folders(spark: SparkSession, path: str, prefix: str) -> dict[int, bool]:
+    """Numbers n of the sub-folders ``<prefix>=<n>`` of ``path``, ascending, and whether each was written to its end."""
+    fs, hpath = _file_system(spark, path)
     if not fs.exists(hpath):
-        return []
-    out = []
+        return {}
+    out = {}
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix + "=") and name[len(prefix) + 1:].isdigit():
-            out.append(int(name[len(prefix) + 1:]))
-    return sorted(out)
+            done = _file_system(spark, os.path.join(path, name, "_SUCCESS"))[1]
+            out[int(name[len(prefix) + 1:])] = fs.exists(done)
+    return dict(sorted(out.items()))
 
 
 ACTIVITY_COLUMNS = ["CustomerKey", "n_lines", "amount", "last_invoice_date"]
 
 
-def current_activity(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The latest row of every customer: the newest snapshot, updated by the batches after it."""
-    snapshots = _numbered_folders(spark, os.path.join(table_dir, "snapshots"), "upto")
+def current_activity(spark: SparkSession, table_dir: str, last_batch: int | None = None) -> DataFrame:
+    """The latest row of every customer: the newest snapshot, updated by the finished batches after it.
+
+    Batches after ``last_batch`` are left out, if it is given.
+    """
+    snapshots = [n for n, done in _numbered_folders(spark, os.path.join(table_dir, "snapshots"), "upto").items() if done]
     upto = snapshots[-1] if snapshots else -1
-    parts = []
+    folders = {n: os.path.join(table_dir, "batches", f"batch_id={n}")
+               for n, done in _numbered_folders(spark, os.path.join(table_dir, "batches"), "batch_id").items()
+               if done and n > upto and (last_batch is None or n <= last_batch)}
+    rows = spark.createDataFrame([], "CustomerKey bigint, n_lines bigint, amount double, last_invoice_date int, batch_id bigint")
     if snapshots:
         snap = spark.read.parquet(os.path.join(table_dir, "snapshots", f"upto={upto}"))
-        parts.append(snap.select(*ACTIVITY_COLUMNS, F.lit(upto).cast("long").alias("batch_id")))
-    if any(b > upto for b in _numbered_folders(spark, os.path.join(table_dir, "batches"), "batch_id")):
-        log = spark.read.parquet(os.path.join(table_dir, "batches")).where(F.col("batch_id") > upto)
-        parts.append(log.select(*ACTIVITY_COLUMNS, F.col("batch_id").cast("long")))
-    if not parts:
-        return spark.createDataFrame(
-            [], "CustomerKey bigint, n_lines bigint, amount double, last_invoice_date int"
-        )
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        rows = rows.unionByName(snap.select(*ACTIVITY_COLUMNS, F.lit(upto).cast("long").alias("batch_id")))
+    if folders:
+        log = spark.read.option("basePath", os.path.join(table_dir, "batches")).parquet(*folders.values())
+        rows = rows.unionByName(log.select(*ACTIVITY_COLUMNS, F.col("batch_id").cast("long")))
     latest = rows.groupBy("CustomerKey").agg(
         F.max_by(F.struct(*ACTIVITY_COLUMNS[1:]), "batch_id").alias("_row")
     )
     return latest.select("CustomerKey", "_row.n_lines", "_row.amount", "_row.last_invoice_date")
 
 
-def compact_activity(spark: SparkSession, table_dir: str) -> int | None:
+def compact_activity(spark: SparkSession, table_dir: str, made: set[str] | None = None) -> int | None:
     """Fold the upsert log into a new snapshot ``snapshots/upto=<last batch>``; returns that batch id.
 
-    Nothing is removed: older snapshots and batches stay, and readers simply
-    start from the newest snapshot. A snapshot already taken is not rewritten.
+    Only batches written to their end are folded, and none after an unfinished one, so a
+    batch in progress counts once it has finished. ``made`` holds the folders that the calling
+    run wrote itself: those no longer needed are removed, all others stay and are ignored by
+    readers.
     """
     batches = _numbered_folders(spark, os.path.join(table_dir, "batches"), "batch_id")
-    if not batches:
-        return None
-    upto = batches[-1]
-    if upto in _numbered_folders(spark, os.path.join(table_dir, "snapshots"), "upto"):
+    snapshots = _numbered_folders(spark, os.path.join(table_dir, "snapshots"), "upto")
+    before = max((n for n, done in snapshots.items() if done), default=None)
+    upto = before
+    for n, done in batches.items():
+        if upto is None or n > upto:
+            if not done:
+                break
+            upto = n
+    if upto is None or upto == before:
         return upto
-    current = current_activity(spark, table_dir)
-    current.write.mode("errorifexists").parquet(os.path.join(table_dir, "snapshots", f"upto={upto}"))
+    folder = os.path.join(table_dir, "snapshots", f"upto={upto}")
+    current_activity(spark, table_dir, upto).write.mode("overwrite").parquet(folder)
+    if made is not None:
+        folded = {os.path.join(table_dir, "batches", f"batch_id={n}") for n in batches if n <= upto}
+        folded |= {os.path.join(table_dir, "snapshots", f"upto={n}") for n in snapshots if n < upto}
+        for old in folded & made:
+            fs, hpath = _file_system(spark, old)
+            fs.delete(hpath, True)
+            made.discard(old)
+        made.add(folder)
     return upto
 
 

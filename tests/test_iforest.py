@@ -86,3 +86,12 @@ def test_zero_score_rules(spark):
     got = [tuple(r) for r in df.select(predict(), pseudo_label()).collect()]
     assert got == [(1, 0), (-1, 0), (1, 1)]
     assert df.where(F.col("score") == 0).count() == 1
+
+
+def test_trees_draw_from_the_whole_table(spark):
+    from kindred.operators.iforest import tree_samples
+
+    drawn = tree_samples(spark.range(40_000).withColumnRenamed("id", "k"), "k", 40_000, 20, 64, 3).collect()
+    assert {t: sum(r["tree_id"] == t for r in drawn) for t in range(20)} == dict.fromkeys(range(20), 64)
+    # Draws of 20 * 64 rows from a pool of that size would repeat more than a third of them.
+    assert len({r["k"] for r in drawn}) > 0.95 * 20 * 64

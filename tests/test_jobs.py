@@ -79,7 +79,9 @@ def test_prospecting_run_writes_all_results(spark, sf001, scratch_dir):
     res = prospecting.run_prospecting(*tables, output_dir=scratch_dir)
     assert glob.glob(os.path.join(scratch_dir, "candidate_scores", "part-*"))
     assert glob.glob(os.path.join(scratch_dir, "contact_list", "part-*"))
-    assert glob.glob(os.path.join(scratch_dir, "balanced_training_set*"))
+    # So few rows are unlike customers at this scale that the table cannot be balanced: the run leaves a note instead.
+    assert glob.glob(os.path.join(scratch_dir, "balanced_training_set_error", "part-*"))
+    assert not os.path.exists(os.path.join(scratch_dir, "balanced_training_set"))
     # The run's results equal the stand-alone jobs: the forest's draws are hashes, so refits agree.
     assert canonical(res.contact_list.toPandas()) == canonical(modelling.contact_list_from_tables(spark, sf001).toPandas())
     assert canonical(res.scores.toPandas()) == canonical(modelling.score_candidates_from_tables(spark, sf001).toPandas())
@@ -166,10 +168,7 @@ def test_main_warehouse_picks_the_busiest(spark):
 def test_score_by_warehouse_state(spark, sf001):
     out = modelling.score_by_warehouse_state_from_tables(spark, sf001).toPandas()
     scores = modelling.score_candidates_from_tables(spark, sf001)
-    con = duck(sf001)
-    linked = {r[0] for r in con.execute("SELECT DISTINCT 'A' || CustomerEnterpriseKey FROM enterprise_links").fetchall()}
-    n_linked = sum(1 for r in scores.collect() if r["CustomerEnterpriseKey"] in linked)
-    assert out["n"].sum() == n_linked
+    assert out["n"].sum() == scores.count()  # candidates without a linked customer or sales included
     assert out["share_above_zero"].between(0, 1).all()
 
 

@@ -65,3 +65,25 @@ def test_command_line_sales_extract(spark, sf0001, scratch_dir):
     assert files
     with open(files[0], encoding="utf-8") as fh:
         assert fh.readline().startswith("Source,SourceSystemID,CustomerAddressKey")
+
+
+def test_csv_columns_are_found_by_name(spark, scratch_dir):
+    import pytest
+
+    path = os.path.join(scratch_dir, "links.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("customerenterprisekey,Extra,CustomerKey_DimCustomer\n900,x,1\nNA,,2\n")
+    rows = loaders.read_extract(spark, path, "enterprise_links", "csv").collect()
+    assert sorted((r["CustomerKey_DimCustomer"], r["CustomerEnterpriseKey"]) for r in rows if r["CustomerEnterpriseKey"]) == [(1, 900)]
+    assert [r["CustomerKey_DimCustomer"] for r in rows if r["CustomerEnterpriseKey"] is None] == [2]
+    with pytest.raises(ValueError, match="sourcesystemid"):
+        loaders.read_extract(spark, path, "seed_customers", "csv")
+
+
+def test_csv_export_with_names_that_differ_in_case(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    df = spark.range(2).select("id", F.lit(1).alias("Code_a"), F.lit(2).alias("Code_A"))
+    csv_sink(df, os.path.join(scratch_dir, "cased"), index_col="id")
+    text = spark.read.text(os.path.join(scratch_dir, "cased")).collect()
+    assert {r[0] for r in text} == {"id,Code_a,Code_A", "0,1,2", "1,1,2"}

@@ -66,3 +66,33 @@ def test_activity_stream_restart(spark, sf0001, scratch_dir):
     assert canonical(got.toPandas()) == canonical(want.toPandas())
     assert qualifying_lines(read_table(spark, sf0001, "invoice_lines")).count() == sum(
         r["n_lines"] for r in got.collect())
+
+
+def test_compaction_leaves_a_batch_in_progress_alone(spark, scratch_dir):
+    log = os.path.join(scratch_dir, "log")
+
+    def batch(number: int, lines: int) -> str:
+        folder = os.path.join(log, "batches", f"batch_id={number}")
+        spark.createDataFrame([(number, lines, 1.0, 20190101)], "CustomerKey long, n_lines long, amount double, last_invoice_date int").write.parquet(folder)
+        return folder
+
+    made = {batch(0, 1)}
+    unfinished = os.path.join(batch(1, 2), "_SUCCESS")
+    os.rename(unfinished, unfinished + "-later")
+    batch(2, 3)
+    assert compact_activity(spark, log, made) == 0
+    assert not os.path.exists(os.path.join(log, "batches", "batch_id=0")) and os.path.exists(os.path.join(log, "batches", "batch_id=2"))
+    os.rename(unfinished + "-later", unfinished)
+    assert compact_activity(spark, log, made) == 2
+    assert sorted(r["n_lines"] for r in current_activity(spark, log).collect()) == [1, 2, 3]
+    assert os.path.exists(os.path.join(log, "batches", "batch_id=1"))  # not written by this run
+
+
+def test_compaction_on_a_schedule(spark, sf0001, scratch_dir):
+    landing, log = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "log")
+    _land(os.path.join(sf0001, "invoice_lines.parquet"), landing, 5)
+    start_customer_activity_stream(spark, landing, log, os.path.join(scratch_dir, "ckpt"), max_files_per_trigger=1, compact_every=2).awaitTermination()
+    assert len([f for f in os.listdir(os.path.join(log, "batches")) if f.startswith("batch_id")]) <= 2
+    columns = ["CustomerKey", "n_lines", F.round("amount", 6).alias("a"), "last_invoice_date"]
+    want = activity_totals(read_table(spark, sf0001, "invoice_lines")).select(*columns)
+    assert canonical(current_activity(spark, log).select(*columns).toPandas()) == canonical(want.toPandas())
