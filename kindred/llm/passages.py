@@ -54,7 +54,7 @@ def segments(values: np.ndarray, first: np.ndarray, length: int, gram: int) -> d
 
 def repeated_passages(docs: DataFrame, symbols: Symbols, length: int, gram: int, search: Search, remove: str, shard_symbols: int,
                       key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with ``_spans`` added: the symbol ranges to remove from each text, merged and ascending, null if none.
+    """``docs`` with ``_spans`` added: the symbol ranges to remove from each text, in any order, null if none.
 
     ``remove`` says which copies of a window go: "all", "later" (every one but the first by key
     and place) or "later texts" (those that also begin in a text with a smaller key). ``search``
@@ -67,16 +67,24 @@ def repeated_passages(docs: DataFrame, symbols: Symbols, length: int, gram: int,
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             found = segments(*symbols(block), length, gram)
-            own = block.rows.select(["_row", "key"]).take(pa.array(found.pop("text")))
-            yield pa.record_batch([*own.columns, *map(pa.array, found.values())], names=["_row", "key", *found])
+            # A text that repeats itself has many equal segments: they are one row with all their starts.
+            order = np.lexsort([found["start"], found["content"], found["text"]])
+            found = {c: x[order] for c, x in found.items()}
+            fresh = np.ones(len(order), bool)
+            fresh[1:] = (found["text"][1:] != found["text"][:-1]) | (found["content"][1:] != found["content"][:-1])
+            first = np.flatnonzero(fresh)
+            starts = pa.ListArray.from_arrays(np.append(first, len(order)).astype(np.int32), pa.array(found["start"]))
+            own = block.rows.select(["_row", "key"]).take(pa.array(found["text"][first]))
+            yield pa.record_batch([*own.columns, starts, *(pa.array(found[c][first]) for c in ("windows", "anchor", "content"))],
+                                  names=["_row", "key", "starts", "windows", "anchor", "content"])
 
     marks = docs.select("_row", F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
-        mark, f"_row long, key {key_type}, start long, windows long, anchor long, content long")
+        mark, f"_row long, key {key_type}, starts array<long>, windows long, anchor long, content long")
     marks = cut_lineage(marks, "segments")
-    repeated = marks.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    repeated = marks.groupBy("anchor").agg(F.sum(F.size("starts")).alias("n")).where("n > 1").select("anchor")
     marks = cut_lineage(marks.join(repeated, "anchor", "left_semi"), "repeated-segments")
 
-    distinct = marks.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "_row", "windows")).alias("first"))
+    distinct = marks.groupBy("anchor", "content").agg(F.sum(F.size("starts")).alias("copies"), F.min(F.struct("key", F.get("starts", F.lit(0)).alias("start"), "_row", "windows")).alias("first"))
     distinct = cut_lineage(distinct.select("anchor", "content", "copies", "first.*"), "distinct-segments")
     size = distinct.agg(F.sum(F.col("windows") + length - 1)).first()[0] or 0
     shards = max(1, -(-size // shard_symbols))
@@ -115,15 +123,17 @@ def repeated_passages(docs: DataFrame, symbols: Symbols, length: int, gram: int,
     found = found.groupBy("anchor", "content").agg(F.collect_list(F.struct("from", "to")).alias("inner"))
 
     first = distinct.select("anchor", "content", "copies", F.col("key").alias("first_key"), F.col("start").alias("first_start")).join(found, ["anchor", "content"], "left")
+    same = F.col("key").eqNullSafe(F.col("first_key"))
     whole = {
-        "all": F.col("copies") > 1,
-        "later": ~(F.col("key").eqNullSafe(F.col("first_key")) & (F.col("start") == F.col("first_start"))),
-        "later texts": ~F.col("key").eqNullSafe(F.col("first_key")),
+        "all": lambda start: F.col("copies") > 1,
+        "later": lambda start: ~(same & (start == F.col("first_start"))),
+        "later texts": lambda start: ~same,
     }[remove]
     full = F.array(F.struct(F.lit(0).cast("long").alias("from"), (F.col("windows") + length - 1).alias("to")))
-    spans = marks.join(first.where("copies > 1 or inner is not null"), ["anchor", "content"]).withColumn("own", F.when(whole, full).otherwise(F.col("inner")))
-    spans = spans.select("_row", F.explode("own").alias("s"), "start").select("_row", F.struct((F.col("start") + F.col("s.from")).alias("start"), (F.col("start") + F.col("s.to")).alias("end")).alias("span"))
-    spans = spans.groupBy("_row").agg(F.array_sort(F.collect_list("span")).alias("_spans"))
+    inner = F.coalesce("inner", F.array().cast("array<struct<from:long,to:long>>"))
+    placed = lambda start: F.transform(F.when(whole(start), full).otherwise(inner), lambda s: F.struct((start + s["from"]).alias("start"), (start + s["to"]).alias("end")))
+    spans = marks.join(first.where("copies > 1 or inner is not null"), ["anchor", "content"]).select("_row", F.flatten(F.transform("starts", placed)).alias("own"))
+    spans = spans.where(F.size("own") > 0).groupBy("_row").agg(F.flatten(F.collect_list("own")).alias("_spans"))
     return docs.join(spans, "_row", "left").drop("_row")
 
 
@@ -147,5 +157,5 @@ def suffix_ranks(rank: np.ndarray, step: int, depth: int) -> list[tuple[int, np.
 
 
 def place_in_text(spans: list, size: int) -> np.ndarray:
-    """Sorted spans of one text, given as dictionaries, merged and inside ``size`` symbols."""
+    """Spans of one text, given as dictionaries, merged, ascending and inside ``size`` symbols."""
     return merge_spans(np.array([(s["start"], min(s["end"], size)) for s in spans], np.int64).reshape(-1, 2))
