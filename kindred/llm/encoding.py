@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import os
-import re
-from collections import defaultdict
-from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 
-from kindred.llm.text import concat_ranges
+from kindred.llm.text import NOT_SPACE, concat_ranges, span_hashes
 
-# White space as the tokenizer's split pattern sees it (Unicode White_Space). A word never
-# reaches over the place where white space begins, so texts may be encoded piece by piece there.
-_SPACE = "\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# A word never reaches over the place where white space begins, so texts may be encoded piece by
+# piece there. Pieces end where an ASCII white space character follows a byte marked here. The last
+# bytes of the other white space characters (U+0085, U+00A0, U+1680, U+2000 to U+200A, U+2028,
+# U+2029, U+202F, U+205F, U+3000) are not marked, so no run of white space is ever cut.
+_ENDS_PIECE = NOT_SPACE.copy()
+_ENDS_PIECE[[*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = False
 
-REMEMBERED_WORDS = 1_000_000
-"""Distinct words whose ids a worker remembers; when full, it starts afresh."""
+REMEMBERED_WORDS = 2_000_000
+REMEMBERED_IDS = 16_000_000
+"""Distinct words, and ids in them, that a worker remembers; when full, it starts afresh."""
+
+LEARNED_BYTES = 1 << 18
+"""New words encoded in one call."""
 
 _ENCODERS: dict[str, Encoder] = {}
 
@@ -32,8 +35,8 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
 class Encoder:
     """A byte-level tokenizer with a bounded memory of words.
 
-    Byte-level pair merging is the slow part and most words repeat, so a text is cut where
-    white space begins (no token crosses that) and only pieces not seen lately are encoded.
+    Byte-level pair merging is the slow part and most words repeat, so texts are cut into pieces
+    and only those not seen lately are encoded. Pieces are known by their 64-bit hashes.
     Strings that look like special tokens are encoded as ordinary text.
     """
 
@@ -43,35 +46,68 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a token is spelled with one character a byte
+        self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = defaultdict(count().__next__)  # a new word gets the next number
-        self.ids = np.zeros(1 << 20, np.uint32)
-        self.ends = np.zeros(1, np.int64)
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode the words that were numbered last."""
-        fresh = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        first = int(self.ends[-1])
-        ends = first + np.cumsum(np.fromiter(map(len, fresh), np.int64, len(fresh)))
-        if ends[-1] > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros(max(int(ends[-1]), len(self.ids)), np.uint32)])
-        self.ids[first : ends[-1]] = np.fromiter(chain.from_iterable(fresh), np.uint32, int(ends[-1]) - first)
-        self.ends = np.concatenate([self.ends, ends])
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts end to end (unsigned 32 bits), and each text's bounds among them (n + 1 values)."""
-        if len(self.known) > REMEMBERED_WORDS:
+        self.hashes = np.zeros(0, np.uint64)  # of the known pieces, ascending
+        self.starts = self.sizes = np.zeros(0, np.int64)  # where their ids stand
+        self.ids, self.n_ids = np.zeros(1 << 20, np.uint32), 0
+
+    def _encode(self, raw: bytes) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([raw.decode()], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+        """Encode new pieces (hashes ascending) and remember their ids."""
+        # Pieces with white space in front and none behind stay apart when joined: they are encoded
+        # together and told apart by the lengths of their tokens.
+        joined = ~NOT_SPACE[data[start]] & _ENDS_PIECE[data[end - 1]]
+        sizes, found, order = np.zeros(len(hashes), np.int64), [], []
+        together = np.flatnonzero(joined)
+        ends = np.cumsum((end - start)[together])
+        for rows in np.split(together, np.flatnonzero(np.diff(ends // LEARNED_BYTES)) + 1) if len(together) else []:
+            length = (end - start)[rows]
+            ids = self._encode(data[concat_ranges(start[rows], length)].tobytes())
+            last = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum(length)) + 1
+            sizes[rows] = np.diff(last, prepend=0)
+            found.append(ids)
+            order.append(rows)
+        for row in np.flatnonzero(~joined).tolist():
+            found.append(self._encode(data[start[row] : end[row]].tobytes()))
+            sizes[row] = len(found[-1])
+            order.append([row])
+        order, new = np.concatenate(order), np.concatenate(found)
+        starts = np.zeros(len(hashes), np.int64)
+        starts[order] = self.n_ids + np.cumsum(sizes[order]) - sizes[order]
+        if self.n_ids + len(new) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(max(len(new), len(self.ids)), np.uint32)])
+        self.ids[self.n_ids : self.n_ids + len(new)] = new
+        self.n_ids += len(new)
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.starts, self.sizes = (np.insert(x, at, y) for x, y in ((self.hashes, hashes), (self.starts, starts), (self.sizes, sizes)))
+
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts of a block end to end (unsigned 32 bits), and each text's bounds among them (n + 1 values)."""
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
+        if len(self.hashes) > REMEMBERED_WORDS or self.n_ids > REMEMBERED_IDS:
             self._forget()
-        pieces, before = [_PIECES.findall(text) for text in texts], len(self.known)
-        codes = np.fromiter(map(self.known.__getitem__, chain.from_iterable(pieces)), np.int64, sum(map(len, pieces)))
-        if len(self.known) > before:
-            self._learn(list(islice(reversed(self.known), len(self.known) - before))[::-1])
-        sizes = self.ends[codes + 1] - self.ends[codes]
-        ids = self.ids[concat_ranges(self.ends[codes], sizes)]
-        after = np.concatenate([[0], np.cumsum(sizes)])
-        return ids, after[np.concatenate([[0], np.cumsum([len(p) for p in pieces])]).astype(np.int64)]
+        begins = np.zeros(len(data) + 1, bool)
+        begins[1:-1] = _ENDS_PIECE[data[:-1]] & ~NOT_SPACE[data[1:]]
+        begins[bounds] = True
+        edges = np.flatnonzero(begins)
+        start, end = edges[:-1], edges[1:]
+        hashes, first, piece = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.flatnonzero(np.append(self.hashes, np.uint64(0))[at] != hashes)
+        if len(new):
+            self._learn(hashes[new], data, start[first[new]], end[first[new]])
+            at = np.searchsorted(self.hashes, hashes)
+        sizes = self.sizes[at][piece]
+        ids = self.ids[concat_ranges(self.starts[at][piece], sizes)]
+        return ids, np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(edges, bounds)]
 
 
 def encoder(path: str) -> Encoder:

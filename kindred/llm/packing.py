@@ -42,7 +42,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(tokenizer)
         for block in blocks(batches):
-            ids, bounds = own.encode([t.decode() for t in block.texts()])
+            ids, bounds = own.encode(block.data, block.bounds)
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
             sizes = np.diff(bounds) + 1
             halves = -(-(sizes % window) // (window // 2))

@@ -64,7 +64,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
             nonlocal total
             yield struct.pack(_HEADER, b"ids1", width)
             for block in blocks(batches):
-                ids, bounds = own.encode([t.decode() for t in block.texts()])
+                ids, bounds = own.encode(block.data, block.bounds)
                 ids = np.insert(ids, bounds[1:], end_id)
                 sizes = np.diff(bounds) + 1
                 offsets = total + np.cumsum(sizes) - sizes

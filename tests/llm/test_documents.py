@@ -10,9 +10,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kindred.llm import decontamination, encoding, fm_index, language_model, outliers, packing, quality, simhash, suffix_array, token_shards
+from kindred.llm.text import blocks
 from kindred.session import new_run_dir
 from tests.llm.rows import SCHEMA, documents
 
@@ -48,8 +50,9 @@ def by_id(frame, key="doc_id"):
 
 def test_encoder_equals_the_tokenizer_on_odd_white_space():
     own = encoding.Encoder(encoding.tokenizer_path())
-    texts = ["a  b\n\n c\t\td  ", "\xa0 x  y \x1c z,\x1c  'sx 12ab <|endoftext|> \r\n\r\n  q", "", "  "]
-    found, bounds = own.encode(texts)
+    texts = ["a  b\n\n c\t\td  ", "\xa0 x  y \x1c z,\x1c  'sx 12ab <|endoftext|> \r\n\r\n  q", "", "  ", "x\u3000\u3000 y \u2028 z", "a\xa0  b"]
+    block = next(blocks(iter([pa.record_batch([pa.array(texts)], names=["text"])])))
+    found, bounds = own.encode(block.data, block.bounds)
     for k, text in enumerate(texts):
         assert found[bounds[k] : bounds[k + 1]].tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
 
