@@ -71,19 +71,20 @@ def _sort_fields(order_by: list[str]) -> list[Column]:
 def dedupe_keep_first(df: DataFrame, keys: list[str], order_by: list[str], count_col: str | None = None) -> DataFrame:
     """Keep the first whole row per key by ``order_by`` ascending, nulls last.
 
-    Expressed as ``min(struct(sort keys, row))`` per key: an aggregate with partial
+    Expressed as ``min(struct(sort keys, other columns))`` per key: an aggregate with partial
     aggregation, so the result is deterministic and hot keys are pre-reduced.
     ``count_col`` adds the number of rows per key.
     """
     payload = [c for c in df.columns if c not in keys]
-    packed = F.struct(*_sort_fields(order_by), F.struct(*[quoted(c) for c in payload]).alias("_row"))
+    sorted_by = {c: f"_v{i}" for i, c in enumerate(order_by)}  # these columns are in the struct already
+    packed = F.struct(*_sort_fields(order_by), *[quoted(c).alias(f"_p{i}") for i, c in enumerate(payload) if c not in sorted_by])
     aggs = [F.min(packed).alias("_first")]
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))
     out = df.groupBy(*[quoted(k) for k in keys]).agg(*aggs)
     extra = [F.col(count_col)] if count_col else []
     return out.select(
-        *[quoted(k) for k in keys], *extra, *[F.col("_first._row").getField(c).alias(c) for c in payload]
+        *[quoted(k) for k in keys], *extra, *[F.col("_first").getField(sorted_by.get(c, f"_p{i}")).alias(c) for i, c in enumerate(payload)]
     )
 
 

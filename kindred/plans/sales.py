@@ -253,13 +253,14 @@ def _is(c: str, v: str) -> str:
     return f"upper(rtrim({c})) = '{v}'"
 
 
-_EXTRACT_WHERE = f"""
+EXTRACT_TESTS_SQL = f"""
 {_is('ProductSegmentation', 'LUBES')} AND CustomerKey <> 6559 AND IsClosed = 0
 AND {_is('IsNationalAccount', 'N')} AND {_is('ModeOfTransportCode', 'TRK')} AND {_is('WarehouseType', 'WAREHOUSE')}
-AND WarehouseKey IN (2, 9, 19, 23, 37, 55) AND InvoiceDateKey >= 20180320
+AND WarehouseKey IN (2, 9, 19, 23, 37, 55)
 AND {_is('ProductSubCategory', 'PASSENGER CAR')} AND upper(rtrim(ProductGroup)) <> 'LBTY'
 AND upper(ProductGroup) NOT LIKE '%TE%'
 """
+_EXTRACT_WHERE = f"{EXTRACT_TESTS_SQL} AND InvoiceDateKey >= 20180320"
 
 SALES_EXTRACT_SQL = f"""
 SELECT 'AF' AS Source, CAST(CustomerID AS VARCHAR) AS SourceSystemID, CustomerAddressKey, CustomerAddrName,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from kindred.plans import contacts, linking, modelling, profiling, sales
+from kindred.plans import accounts, contacts, linking, modelling, profiling, sales
 from kindred.sources import loaders
 from tests.oracle import assert_same
 
@@ -55,6 +55,9 @@ CASES = [
     (profiling, "prospect_revenue_histogram"),
     (profiling, "feature_layout_diff"),
     (modelling, "minority_neighbors"),
+    (accounts, "prospect_list"),
+    (accounts, "reference_accounts"),
+    (accounts, "winback_contacts"),
 ]
 
 
