@@ -6,6 +6,10 @@ anchors wherever they stand. Neighbouring windows with their anchor at one place
 anchor occurs once in the corpus hold no repeated window and are dropped; of equal segments only
 the first is read again. What is left, a small share of the corpus, is dealt to shards by anchor,
 and a search within each shard finds every repeated window.
+
+A phrase that very many texts hold in different surroundings would give one anchor more segments
+than a shard should hold. The windows of such an anchor are divided by their place around it, and
+those of similar place by the symbols they all share, until each group fits (see ``divide``).
 """
 
 from __future__ import annotations
@@ -28,8 +32,42 @@ Search = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.nda
 """Takes symbols of distinct segments, their bounds and owners (ascending); gives the windows to remove as (segment, start)."""
 
 
-def segments(values: np.ndarray, first: np.ndarray, length: int, gram: int) -> dict[str, np.ndarray]:
-    """Cut all windows of some texts into segments: text, start, windows, anchor and content (a hash of its symbols)."""
+FAN_OUT = 8
+"""An oversized group's windows are divided by place into so many parts at a time."""
+
+
+def divide(values: np.ndarray, start: np.ndarray, windows: np.ndarray, place: np.ndarray, anchor: np.ndarray, large: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
+    """Divide segments whose anchor is in ``large`` until no part's is: start, windows, place and anchor of all parts.
+
+    ``place`` is where a segment's first anchor stands. Equal windows begin equally far before it,
+    so they fall into the same part; a part's anchor is the hash of the symbols common to all
+    windows that can be in it. The last parts hold one window each, hence only equal ones.
+    """
+    done, width = [], length - gram + 1
+    while width > 1:
+        over = np.isin(anchor, large)
+        done.append((start[~over], windows[~over], place[~over], anchor[~over]))
+        start, windows, place, width = start[over], windows[over], place[over], -(-width // FAN_OUT)
+        if not len(start):
+            break
+        most, least = (place - start) // width, (place - start - windows + 1) // width
+        count = most - least + 1
+        part = concat_ranges(least, count)
+        begin, end, place = np.repeat(start, count), np.repeat(start + windows, count), np.repeat(place, count)
+        farthest = np.minimum((part + 1) * width - 1, length - gram)
+        start = np.maximum(begin, place - farthest)
+        windows = np.minimum(end, place - part * width + 1) - start
+        anchor = span_hashes(values, place - part * width, place - farthest + length).view(np.int64)
+    else:
+        done.append((start, windows, place, anchor))
+    return tuple(np.concatenate(x) for x in zip(*done))
+
+
+def segments(values: np.ndarray, first: np.ndarray, length: int, gram: int, large: np.ndarray | None = None) -> dict[str, np.ndarray]:
+    """Cut all windows of some texts into segments: text, start, windows, anchor and content (a hash of its symbols).
+
+    With ``large``, only the windows with one of these anchors, in segments divided further.
+    """
     n = len(values) - length + 1
     if n <= 0:
         return {c: np.zeros(0, np.int64) for c in ("text", "start", "windows", "anchor", "content")}
@@ -48,8 +86,13 @@ def segments(values: np.ndarray, first: np.ndarray, length: int, gram: int) -> d
     begin[1:] &= ~inside[:-1] | (least[1:] != least[:-1]) | (text[1:n] != text[: n - 1])
     start = np.flatnonzero(begin)
     windows = np.add.reduceat(inside.astype(np.int64), start) if len(start) else start  # up to the next segment, without places between texts
+    place = (least[start] & low).astype(np.int64)
+    anchor = grams[place].view(np.int64)
+    if large is not None:
+        some = np.isin(anchor, large)
+        start, windows, place, anchor = divide(values, start[some], windows[some], place[some], anchor[some], large, length, gram)
     content = span_hashes(values, start, start + windows + length - 1)
-    return {"text": text[start], "start": start - first[text[start]], "windows": windows, "anchor": grams[(least[start] & low).astype(np.int64)].view(np.int64), "content": content.view(np.int64)}
+    return {"text": text[start], "start": start - first[text[start]], "windows": windows, "anchor": anchor, "content": content.view(np.int64)}
 
 
 def repeated_passages(docs: DataFrame, symbols: Symbols, length: int, gram: int, search: Search, remove: str, shard_symbols: int,
@@ -64,28 +107,41 @@ def repeated_passages(docs: DataFrame, symbols: Symbols, length: int, gram: int,
     docs = docs.withColumn("_row", F.xxhash64(key, text))
     key_type = docs.schema[key].dataType.simpleString()
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            found = segments(*symbols(block), length, gram)
-            # A text that repeats itself has many equal segments: they are one row with all their starts.
-            order = np.lexsort([found["start"], found["content"], found["text"]])
-            found = {c: x[order] for c, x in found.items()}
-            fresh = np.ones(len(order), bool)
-            fresh[1:] = (found["text"][1:] != found["text"][:-1]) | (found["content"][1:] != found["content"][:-1])
-            first = np.flatnonzero(fresh)
-            starts = pa.ListArray.from_arrays(np.append(first, len(order)).astype(np.int32), pa.array(found["start"]))
-            own = block.rows.select(["_row", "key"]).take(pa.array(found["text"][first]))
-            yield pa.record_batch([*own.columns, starts, *(pa.array(found[c][first]) for c in ("windows", "anchor", "content"))],
-                                  names=["_row", "key", "starts", "windows", "anchor", "content"])
-
-    marks = docs.select("_row", F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
-        mark, f"_row long, key {key_type}, starts array<long>, windows long, anchor long, content long")
-    marks = cut_lineage(marks, "segments")
-    repeated = marks.groupBy("anchor").agg(F.sum(F.size("starts")).alias("n")).where("n > 1").select("anchor")
-    marks = cut_lineage(marks.join(repeated, "anchor", "left_semi"), "repeated-segments")
-
-    distinct = marks.groupBy("anchor", "content").agg(F.sum(F.size("starts")).alias("copies"), F.min(F.struct("key", F.get("starts", F.lit(0)).alias("start"), "_row", "windows")).alias("first"))
-    distinct = cut_lineage(distinct.select("anchor", "content", "copies", "first.*"), "distinct-segments")
+    def repeated_segments(large: np.ndarray | None = None) -> tuple[DataFrame, DataFrame]:
+        """Segments whose anchor occurs more than once, a row for each text and content, and the distinct ones among them."""
+
+        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches):
+                found = segments(*symbols(block), length, gram, large)
+                # A text that repeats itself has many equal segments: they are one row with all their starts.
+                order = np.lexsort([found["start"], found["content"], found["text"]])
+                found = {c: x[order] for c, x in found.items()}
+                fresh = np.ones(len(order), bool)
+                fresh[1:] = (found["text"][1:] != found["text"][:-1]) | (found["content"][1:] != found["content"][:-1])
+                first = np.flatnonzero(fresh)
+                starts = pa.ListArray.from_arrays(np.append(first, len(order)).astype(np.int32), pa.array(found["start"]))
+                own = block.rows.select(["_row", "key"]).take(pa.array(found["text"][first]))
+                yield pa.record_batch([*own.columns, starts, *(pa.array(found[c][first]) for c in ("windows", "anchor", "content"))],
+                                      names=["_row", "key", "starts", "windows", "anchor", "content"])
+
+        marks = docs.select("_row", F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
+            mark, f"_row long, key {key_type}, starts array<long>, windows long, anchor long, content long")
+        marks = cut_lineage(marks, "segments")
+        repeated = marks.groupBy("anchor").agg(F.sum(F.size("starts")).alias("n")).where("n > 1").select("anchor")
+        marks = cut_lineage(marks.join(repeated, "anchor", "left_semi"), "repeated-segments")
+        distinct = marks.groupBy("anchor", "content").agg(F.sum(F.size("starts")).alias("copies"), F.min(F.struct("key", F.get("starts", F.lit(0)).alias("start"), "_row", "windows")).alias("first"))
+        return marks, cut_lineage(distinct.select("anchor", "content", "copies", "first.*"), "distinct-segments")
+
+    whole_groups = marks, distinct = repeated_segments()
+    large = np.zeros(0, np.int64)
+    while True:
+        sizes = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.sum(F.col("windows") + length - 1).alias("size"))
+        over = sizes.where((F.col("n") > 1) & (F.col("size") > shard_symbols)).select("anchor").toPandas()  # at most one for each full shard
+        if over.empty:
+            break
+        large = np.union1d(large, over["anchor"].to_numpy(np.int64))
+        divided = docs.sparkSession.createDataFrame(pd.DataFrame({"anchor": large}), "anchor long")
+        marks, distinct = (whole.join(F.broadcast(divided), "anchor", "left_anti").unionByName(parts) for whole, parts in zip(whole_groups, repeated_segments(large)))
     size = distinct.agg(F.sum(F.col("windows") + length - 1)).first()[0] or 0
     shards = max(1, -(-size // shard_symbols))
     wanted = distinct.groupBy("_row").agg(F.collect_list(F.struct("anchor", "content", "start", "windows")).alias("wanted"))

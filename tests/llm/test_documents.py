@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kindred.llm import decontamination, encoding, fm_index, language_model, outliers, packing, quality, simhash, suffix_array, token_shards
+from kindred.llm import decontamination, encoding, fm_index, language_model, outliers, packing, passages, quality, simhash, suffix_array, token_shards
 from kindred.llm.text import blocks
 from kindred.session import new_run_dir
 from tests.llm.rows import SCHEMA, documents
@@ -149,6 +149,13 @@ def covered(size: int, hits: list[int], length: int) -> list[bool]:
     return marked
 
 
+def covered_by(size: int, spans: np.ndarray) -> list[bool]:
+    marked = [False] * size
+    for a, b in spans.tolist():
+        marked[a:b] = [True] * (b - a)
+    return marked
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_repeated_bytes_equal_all_windows(docs, keep_first):
     length, texts = 400, {i: (t or "").encode() for i, t, *_ in ROWS}
@@ -178,6 +185,42 @@ def test_earlier_words_equal_all_windows(docs):
         assert (got[i]["n_words"], got[i]["n_removed"], got[i]["kept_words"]) == (len(words), sum(gone), kept)
 
 
+def test_a_passage_in_many_surroundings_is_searched_in_parts(spark):
+    length, limit = 40, 4_000
+    rng = np.random.default_rng(4)
+    letters = lambda n: bytes(rng.integers(97, 123, n).astype(np.uint8)).decode()
+    passage, phrase = letters(70), letters(12)  # one longer than a window, one shorter
+    texts = [letters(60) + (passage if k % 3 else phrase) + letters(60) for k in range(600)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+
+    def search(values, bounds, owner):
+        if len(values) > 5 * limit:
+            raise MemoryError(f"{len(values)} symbols in one task")
+        places = defaultdict(list)
+        for s, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+            for k in range(b - a - length + 1):
+                places[values[a + k : a + k + length].tobytes()].append((s, k))
+        found = np.array([x for same in places.values() if len(same) > 1 for x in same], np.int64).reshape(-1, 2)
+        return found[:, 0], found[:, 1]
+
+    got = passages.repeated_passages(frame, suffix_array.text_bytes, length, 8, search, "all", limit).collect()
+    seen = Counter(t[k : k + length] for t in texts for k in range(len(t) - length + 1))
+    assert len(got) == len(texts)
+    for r in got:
+        t = r["text"]
+        gone = covered(len(t), [k for k in range(len(t) - length + 1) if seen[t[k : k + length]] > 1], length)
+        assert covered_by(len(t), passages.place_in_text(r["_spans"] or [], len(t))) == gone
+
+
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_divided_groups_give_the_same_passages(docs, monkeypatch, keep_first):
+    rows = lambda frame: sorted((tuple(r) for r in frame.collect()), key=str)
+    whole = rows(suffix_array.remove_repeated(docs, 100, keep_first)), rows(fm_index.remove_earlier_words(docs, 20))
+    monkeypatch.setattr(suffix_array, "SHARD_BYTES", 500)
+    monkeypatch.setattr(fm_index, "SHARD_WORDS", 100)
+    assert (rows(suffix_array.remove_repeated(docs, 100, keep_first)), rows(fm_index.remove_earlier_words(docs, 20))) == whole
+
+
 def test_contamination_equals_all_windows(spark, docs, monkeypatch):
     lower = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))
