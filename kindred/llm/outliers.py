@@ -1,8 +1,9 @@
 """Quality rules from text statistics, with a robust test for documents unlike the rest of their source.
 
 Everything is DataFrame functions. Centre and covariance come from the minimum covariance
-determinant method: they are estimated again and again on the three quarters of a group's
-rows nearest to the last estimate, so junk does not shift the standard by which it is judged.
+determinant method: they are estimated again and again on the half of a group's rows nearest to
+the last estimate, and at last on all rows that fit it, so junk does not shift the standard by
+which it is judged. Rows with equal statistics count once, however often a text was copied.
 """
 
 from __future__ import annotations
@@ -94,7 +95,7 @@ def _inverse(frame: DataFrame, p: int) -> DataFrame:
     return frame
 
 
-def outlier_distance(rows: DataFrame, features: list[Feature], by: list[str], steps: int = 4, core: float = 0.75) -> DataFrame:
+def outlier_distance(rows: DataFrame, features: list[Feature], by: list[str], steps: int = 4, core: float = 0.5) -> DataFrame:
     """``rows`` with ``distance`` added: the squared Mahalanobis distance from its group's robust centre.
 
     ``rows`` is read several times. Nulls in ``by`` form groups of their own. Distances are scaled
@@ -102,6 +103,7 @@ def outlier_distance(rows: DataFrame, features: list[Feature], by: list[str], st
     """
     p, index = len(features), range(len(features))
     values = rows.select(*[F.col(c).alias(f"g_{i}") for i, c in enumerate(by)], *[f.value.alias(f"x_{i}") for i, f in enumerate(features)])
+    values = cut_lineage(values.distinct(), "distinct-statistics")
     groups = [f"g_{i}" for i in range(len(by))]
 
     def joined(left: DataFrame, right: DataFrame, names: list[str]) -> DataFrame:
@@ -117,15 +119,18 @@ def outlier_distance(rows: DataFrame, features: list[Feature], by: list[str], st
     start |= {f"k_{i}_{j}": F.lit(1 / features[i].spread ** 2 if i == j else 0.0) for i in index for j in index}
     estimate = cut_lineage(values.groupBy(*groups).agg(*[c.alias(n) for n, c in start.items()]), "centre")
     plain = distance([F.col(f"x_{i}") for i in index])
-    for _ in range(steps):
+    scale = lambda median: F.greatest(F.lit(1.0), median / chi_square(0.5, p))
+    nearest = F.percentile_approx("d", core, 10_000)
+    fitting = scale(F.percentile_approx("d", 0.5, 10_000)) * chi_square(0.975, p)
+    for limit in [nearest] * steps + [fitting]:
         near = joined(values, estimate, groups).withColumn("d", plain).select(*groups, *[f"x_{i}" for i in index], "d")
-        limits = near.groupBy(*groups).agg(F.percentile_approx("d", core, 10_000).alias("limit"))
+        limits = near.groupBy(*groups).agg(limit.alias("limit"))
         kept = joined(near, limits, groups).where("d <= limit").groupBy(*groups).agg(
             *[F.avg(f"x_{i}").alias(f"m_{i}") for i in index],
             *[(F.covar_pop(f"x_{i}", f"x_{j}") + F.lit(features[i].spread ** 2 if i == j else 0.0)).alias(f"k_{i}_{j}") for i in index for j in index])
         estimate = cut_lineage(_inverse(kept, p), "centre")
     median = joined(values, estimate, groups).groupBy(*groups).agg(F.percentile_approx(plain, 0.5, 10_000).alias("median"))
-    estimate = joined(estimate, median, groups).withColumn("scale", F.greatest(F.lit(1.0), F.col("median") / chi_square(0.5, p)))
+    estimate = joined(estimate, median, groups).withColumn("scale", scale(F.col("median")))
     out = joined(rows, estimate, by).withColumn("distance", distance([f.value for f in features]) / F.col("scale"))
     return out.select(*rows.columns, "distance")
 

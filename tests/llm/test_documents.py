@@ -276,6 +276,19 @@ def test_outliers_do_not_shift_their_own_standard(spark):
     assert len(found) == len(rows) and {r["id"] for r in found if r["distance"] > limit} == {1000 + k for k in range(60)}
 
 
+@pytest.mark.parametrize("spread", [0.0, 0.5])
+def test_outliers_are_found_when_they_are_two_fifths_of_a_group(spark, spread):
+    from pyspark.sql import functions as F
+
+    rng = np.random.default_rng(6)
+    good, junk = rng.normal(size=(300, 2)), np.array([8.0, -8.0]) + spread * rng.normal(size=(200, 2))
+    rows = [(k, "x", float(a), float(b)) for k, (a, b) in enumerate(np.concatenate([good, junk]))]
+    frame = spark.createDataFrame(rows, "id long, g string, a double, b double")
+    found = outliers.outlier_distance(frame, [outliers.Feature(F.col("a"), 0.1), outliers.Feature(F.col("b"), 0.1)], ["g"]).collect()
+    limit = outliers.chi_square(0.9999, 2)
+    assert len(found) == len(rows) and {r["id"] for r in found if r["distance"] > limit} == set(range(300, 500))
+
+
 @pytest.mark.parametrize("counted", [language_model.COUNTED, 40])
 def test_language_model_counts_and_gain(docs, monkeypatch, counted):
     monkeypatch.setattr(language_model, "COUNTED", counted)  # with 40, most words' counts are joined
