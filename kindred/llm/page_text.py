@@ -5,7 +5,8 @@ and the like hold short pieces on paths of their own. For each path of a page, t
 punctuation per block are added up and fused into one score. Scores are smoothed in page order
 and blocks above a threshold mark the content. The element that holds them gives the text, so
 its headlines and short paragraphs stay. Elements that say what they are (navigation, adverts,
-forms, reader comments) never count.
+forms, reader comments) never count. A name that only mentions such a thing ("with-sidebar")
+lowers an element's score, and the element goes only if none of its text is content.
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 NOISE = frozenset("""ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus
 footer gdpr masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted related replies reply share sharing sidebar
 social sponsor sponsored subscribe toolbar widget widgets""".split())
+# Elements that hold the article whatever their names mention.
+HOLDERS = frozenset("article body html main".split())
+# What the score of a path is multiplied by if a name on it mentions noise.
+DOUBT = 0.25
 # The page's own header is noise, an article's is not.
 HEADER = frozenset(["header"])
 ARTICLE = frozenset(["article", "main"])
@@ -52,18 +57,25 @@ class Element:
     tag: str
     parent: Element | None
     noise: bool
+    doubtful: str = ""  # the noise words that its names mention among others
     path: str = field(init=False)
     article: bool = field(init=False)
 
     def __post_init__(self) -> None:
-        self.path = f"{self.parent.path}/{self.tag}" if self.parent else self.tag
+        name = f"{self.tag}?{self.doubtful}" if self.doubtful else self.tag
+        self.path = f"{self.parent.path}/{name}" if self.parent else name
         self.article = self.tag in ARTICLE or bool(self.parent and self.parent.article)
 
 
-def _is_noise(tag: str, attributes: str, parent: Element) -> bool:
-    words = {w for m in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", m.lower())} if attributes else set()
-    return (parent.noise or tag in SILENT or bool(words & NOISE) or bool(attributes and _HIDDEN.search(attributes))
-            or not parent.article and tag not in ARTICLE and (tag in HEADER or bool(words & HEADER)))
+def _noise(tag: str, attributes: str, parent: Element) -> tuple[bool, str]:
+    """Whether an element is noise, and the noise words that its names mention among others."""
+    if parent.noise or tag in SILENT or attributes and _HIDDEN.search(attributes):
+        return True, ""
+    if tag in HOLDERS:
+        return False, ""
+    words = NOISE if parent.article else NOISE | HEADER
+    names = [set(re.findall("[a-z]+", name)) for m in _NAMES.findall(attributes) for name in m.lower().split()] if attributes else []
+    return tag in HEADER and not parent.article or any(name and name <= words for name in names), " ".join(sorted(words.intersection(set().union(*names))))
 
 
 def page_blocks(html: str) -> list[tuple[Element, str, int]]:
@@ -105,7 +117,7 @@ def page_blocks(html: str) -> list[tuple[Element, str, int]]:
             elif name not in VOID:
                 if here.tag == "p" or here.tag == name and name in ("li", "tr", "td", "th", "dt", "dd", "option"):
                     here = here.parent  # its end tag may be left out
-                here = Element(name, here, _is_noise(name, tag[3], here))
+                here = Element(name, here, *_noise(name, tag[3], here))
                 in_link = False
     parts.append(html[at:])
     end_block()
@@ -117,7 +129,7 @@ def content_scores(found: list[tuple[Element, str, int]]) -> np.ndarray:
     paths = defaultdict(lambda: np.zeros(4))
     for element, text, linked in found:
         paths[element.path] += (1, len(text), len(_PUNCTUATION.findall(text)), min(linked, len(text)))
-    fused = {p: np.log1p(chars / n) * np.log1p(1 + marks / n) * (1 - links / chars) for p, (n, chars, marks, links) in paths.items()}
+    fused = {p: np.log1p(chars / n) * np.log1p(1 + marks / n) * (1 - links / chars) * (DOUBT if "?" in p else 1) for p, (n, chars, marks, links) in paths.items()}
     scores = np.array([fused[element.path] for element, _, _ in found])
     padded = np.concatenate([scores[:1], scores, scores[-1:]])
     return (padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4
@@ -144,6 +156,8 @@ def main_text(html: str | None) -> str:
 
     def inside(element: Element | None) -> bool:
         while element and element is not home:
+            if element.doubtful and not held[id(element)]:
+                return False
             element = element.parent
         return element is not None
 

@@ -16,6 +16,8 @@ CLEAN = LONG.strip()
     (f"<body><div class='menu'><ul><li><a href=a>A</a><li><a href=b>B</a></ul></div><div id=main><h2>A &amp; B</h2><p>{LONG}</p><p>x&nbsp; y<br>z</p></div><div class='side sidebar'>{LONG}</div>", f"A & B\n{CLEAN}\nx y z"),
     (f"<article><p>{LONG}</p><script>if (a < b) '</p>'</script><style>p{{}}</style><!-- <p>no</p> --><form>Mail <input></form><p>a < b</p></article>", f"{CLEAN}\na < b"),
     (f"<article><p>{LONG}</p><div style='display: none'>{LONG}</div><div class=\"cookie-notice\">{LONG}</div></article>", CLEAN),
+    (f"<body class='has-sidebar'><main class='content with-sidebar'><article class='post comments-open'><h1>Title</h1><p>{LONG}</p></article></main></body>", f"Title\n{CLEAN}"),
+    (f"<body><article><div class='entry no-sidebar'><h1>Title</h1><p>{LONG}</p><p>Short.</p></div><div class='share-this'><p>Send</p></div></article></body>", f"Title\n{CLEAN}\nShort."),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
