@@ -44,6 +44,7 @@ DOUBT = 0.25
 # The page's own header is noise, an article's is not.
 HEADER = frozenset(["header"])
 ARTICLE = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 GROUPS = frozenset("article body div html main section table tbody td tr".split())
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S)
@@ -159,10 +160,16 @@ def main_text(html: str | None) -> str:
             if element.doubtful and not held[id(element)]:
                 return False
             element = element.parent
-        return element is not None
-
-    whole = home is not None and home.tag not in ("body", "html")
-    return "\n".join(text for (element, text, _), chosen in zip(found, content) if (inside(element) if whole else chosen))
+        return element is home
+
+    first, last = 0, len(found)
+    if home is None or home.tag in ("body", "html"):
+        # Nothing but the page holds the article: it reaches from the first content, with the headings before it, to the last.
+        home, chosen = None, np.flatnonzero(content)
+        first, last = chosen[0], chosen[-1] + 1
+        while first and found[first - 1][0].tag in HEADINGS:
+            first -= 1
+    return "\n".join(text for element, text, _ in found[first:last] if inside(element))
 
 
 def extract_pages(pages: DataFrame, html: str = "html") -> DataFrame:

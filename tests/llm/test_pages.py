@@ -18,6 +18,8 @@ CLEAN = LONG.strip()
     (f"<article><p>{LONG}</p><div style='display: none'>{LONG}</div><div class=\"cookie-notice\">{LONG}</div></article>", CLEAN),
     (f"<body class='has-sidebar'><main class='content with-sidebar'><article class='post comments-open'><h1>Title</h1><p>{LONG}</p></article></main></body>", f"Title\n{CLEAN}"),
     (f"<body><article><div class='entry no-sidebar'><h1>Title</h1><p>{LONG}</p><p>Short.</p></div><div class='share-this'><p>Send</p></div></article></body>", f"Title\n{CLEAN}\nShort."),
+    (f"<body><h1>Title</h1><p>{LONG}</p><ul><li>One<li>Two<li>Three<li>Four</ul><p>{LONG}</p><footer>(c)</footer></body>", f"Title\n{CLEAN}\nOne\nTwo\nThree\nFour\n{CLEAN}"),
+    (f"<body><div><h1>Title</h1></div><div><p>{LONG}</p></div><div><h2>More</h2><ul><li>One<li>Two<li>Three</ul></div><div><p>{LONG}</p></div></body>", f"Title\n{CLEAN}\nMore\nOne\nTwo\nThree\n{CLEAN}"),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
