@@ -20,10 +20,14 @@ from kindred.llm.text import table
 from kindred.session import cut_lineage
 
 
-def _matching(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Rows of ``docs`` with (left_semi) or without (left_anti) their doc_id in ``keys``; null matches null."""
-    keys = keys.select(F.col("doc_id").alias("_key"))
-    return docs.join(keys, F.col("doc_id").eqNullSafe(F.col("_key")), how)
+def _numbered(docs: DataFrame, by_id: bool = True) -> DataFrame:
+    """A stored copy of ``docs`` with a unique ``_number`` for each row, as ids may be missing or repeated.
+
+    With ``by_id``, numbers ascend with doc_id, rows without one last.
+    """
+    if by_id:
+        docs = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))  # the hash spreads rows without an id
+    return cut_lineage(docs.withColumn("_number", F.monotonically_increasing_id()), "numbered")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -34,20 +38,25 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each group of near-duplicates, keep the document with the smallest id."""
-    groups = near_duplicates(docs, shingle=4, distance=4)
-    return _matching(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))), "left_semi")
+    rows = _numbered(docs)
+    groups = near_duplicates(rows, shingle=4, distance=4, key="_number")
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_number"))
+    return rows.join(first, "_number", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that an earlier document, or the same one, already holds; drop documents of which nothing is left."""
-    cut = remove_repeated(docs, keep_first=True).where("n_removed = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
+    cut = remove_repeated(_numbered(docs), keep_first=True, key="_number").where("n_removed = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
     changed = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", changed).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    return _matching(docs, contamination(docs, table(spark, root, "benchmark")).where("contaminated"), "left_anti")
+    rows = _numbered(docs, by_id=False)
+    found = contamination(rows.select(F.col("_number").alias("doc_id"), "text"), table(spark, root, "benchmark"))
+    hit = found.where("contaminated").select(F.col("doc_id").alias("_number"))
+    return rows.join(hit, "_number", "left_anti").select(*docs.columns)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

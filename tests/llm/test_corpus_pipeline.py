@@ -1,4 +1,4 @@
-"""The whole pipeline on the smallest tables."""
+"""The whole pipeline on the smallest tables, and its stages on rows with missing and repeated ids."""
 
 from __future__ import annotations
 
@@ -16,3 +16,18 @@ def test_stages_only_take_away(spark, sf0001):
         left = docs.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
     assert packed.select("doc_id").distinct().count() == left
+
+
+def test_stages_decide_by_row(spark, tmp_path):
+    # Texts made up for the test.
+    one, two, three = (" ".join(f"{name}{k * k % 97}" for k in range(120)) for name in ("red", "blue", "green"))
+    frame = lambda rows: spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    left = lambda docs: sorted((tuple(r)[:2] for r in docs.collect()), key=str)
+    root = str(tmp_path)
+    spark.createDataFrame([(1, " ".join(one.split()[20:60]))], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+
+    clean = corpus_pipeline.drop_contaminated(spark, frame([(None, one), (None, two), (5, three)]), root)
+    assert left(clean) == sorted([(None, two), (5, three)], key=str)
+    copies = frame([(None, one), (None, one), (7, two), (7, two), (None, three), (3, three), (4, three)])
+    for stage in (corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.cut_repeated_passages):
+        assert left(stage(spark, copies, root)) == sorted([(None, one), (7, two), (3, three)], key=str)
