@@ -28,6 +28,7 @@ def main(argv: list[str] | None = None) -> None:
                                         "contact-list"])
     parser.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
     parser.add_argument("--extracts", help="folder of <table>.csv extracts for run-csv")
+    parser.add_argument("--single-line", action="store_true", help="no extract has line breaks inside fields: read large files in parallel")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--as-of", default="2019-03-20", help="as-of date of the sales extract")
     parser.add_argument("--as-of-year", type=int, default=2019, help="year that business ages count from")
@@ -50,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
         if not args.extracts:
             parser.error("run-csv needs --extracts")
         run_from_csv(spark, args.extracts, read_table(spark, args.tables, "dim_customers"), args.out,
-                     RunConfig(as_of_year=args.as_of_year))
+                     RunConfig(as_of_year=args.as_of_year), multi_line=not args.single_line)
     elif args.job == "sales-extract":
         from kindred.plans.sales import SalesCriteria, sales_extract_job
 

@@ -107,12 +107,13 @@ def run_prospecting(
 
 
 def run_from_csv(spark: SparkSession, extracts: str, dim: DataFrame, output_dir: str,
-                 config: RunConfig = RunConfig()) -> RunResult:
+                 config: RunConfig = RunConfig(), multi_line: bool = True) -> RunResult:
     """The run from raw CSV extracts: seed_customers.csv, enterprise_links.csv, prospects.csv (UTF-8) and
-    firmographics.csv (ISO-8859-1) under ``extracts``, each a file or a folder of files, and the customer dimension."""
-    seeds, links, prospects = (read_extract(spark, table_path(extracts, name, "csv"), name, "csv")
+    firmographics.csv (ISO-8859-1) under ``extracts``, each a file or a folder of files, and the customer dimension.
+    Without ``multi_line``, fields hold no line breaks and large files are read in parallel."""
+    seeds, links, prospects = (read_extract(spark, table_path(extracts, name, "csv"), name, "csv", multi_line)
                                for name in ("seed_customers", "enterprise_links", "prospects"))
-    firmographics = read_extract(spark, table_path(extracts, "firmographics", "csv"), "firmographics", "csv-latin1")
+    firmographics = read_extract(spark, table_path(extracts, "firmographics", "csv"), "firmographics", "csv-latin1", multi_line)
     return run_prospecting(seeds, dim, links, firmographics, prospects, output_dir, config)
 
 

@@ -75,9 +75,9 @@ def csv_scan(
 
 
 def csv_scan_encoded(spark: SparkSession, path: str, encoding: str = "ISO-8859-1",
-                     schema: T.StructType | None = None) -> DataFrame:
+                     schema: T.StructType | None = None, multi_line: bool = True) -> DataFrame:
     """Read a CSV extract in a single-byte encoding such as ISO-8859-1 (0xE9 reads as é)."""
-    return csv_scan(spark, path, schema=schema, encoding=encoding)
+    return csv_scan(spark, path, schema=schema, encoding=encoding, multi_line=multi_line)
 
 
 def packaged_query(name: str) -> str:

@@ -97,15 +97,18 @@ def customer_dimension(spark: SparkSession, query_file: str | None = None, url:
 # Reading raw extracts -------------------------------------------------------------------------
 
 
-def read_extract(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read a raw extract with its declared schema: Parquet, CSV, or ISO-8859-1 CSV (``csv-latin1``)."""
+def read_extract(spark: SparkSession, path: str, name: str, fmt: str = "parquet", multi_line: bool = True) -> DataFrame:
+    """Read a raw extract with its declared schema: Parquet, CSV, or ISO-8859-1 CSV (``csv-latin1``).
+
+    Set ``multi_line`` to false for CSV without line breaks inside fields, so that one file is read by many tasks.
+    """
     schema = SCHEMAS[name]
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return csv_scan(spark, path, schema=schema)
+        return csv_scan(spark, path, schema=schema, multi_line=multi_line)
     if fmt == "csv-latin1":
-        return csv_scan_encoded(spark, path, "ISO-8859-1", schema=schema)
+        return csv_scan_encoded(spark, path, "ISO-8859-1", schema=schema, multi_line=multi_line)
     raise ValueError(f"unknown format {fmt!r}")
 
 

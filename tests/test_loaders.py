@@ -80,6 +80,21 @@ def test_csv_columns_are_found_by_name(spark, scratch_dir):
         loaders.read_extract(spark, path, "seed_customers", "csv")
 
 
+def test_one_large_csv_file_is_read_by_many_tasks(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "many-links.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("CustomerEnterpriseKey,CustomerKey_DimCustomer\n" + "".join(f"{k},{k}\n" for k in range(20_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        for fmt in ("csv", "csv-latin1"):
+            links = loaders.read_extract(spark, path, "enterprise_links", fmt, multi_line=False)
+            assert links.rdd.getNumPartitions() > 1
+            assert links.distinct().count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_csv_export_with_names_that_differ_in_case(spark, scratch_dir):
     from pyspark.sql import functions as F
 
