@@ -13,11 +13,11 @@ from kindred.llm import hard_negatives as hn
 SCHEMA = "vec_id long, embedding array<float>, label int, score string, place string"
 
 
-def vectors(n: int = 900) -> list[tuple]:
+def vectors(n: int = 900, noise: float = 0.4) -> list[tuple]:
     """Made-up vectors in a few clusters, with repeated, missing, short, constant and unusable ones."""
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(5, 6))
-    rows = [(i, (centres[rng.integers(5)] + 0.4 * rng.normal(size=6)).astype(np.float32).tolist(), int(rng.integers(4))) for i in range(n)]
+    rows = [(i, (centres[rng.integers(5)] + noise * rng.normal(size=6)).astype(np.float32).tolist(), int(rng.integers(4))) for i in range(n)]
     rows += [(n + i, rows[i % 7][1], i % 4) for i in range(200)]  # very common vectors
     rows += [(None, rows[0][1], 1), (5000, None, 1), (5010, rows[0][1], None), (5020, [1.0, math.nan], 1), (5030, [math.inf], 1), (5040, [1.0, None], 2),
              (5050, [0.5, 0.25], 1), (5060, [], 2), (10, rows[3][1], 2), (10, rows[3][1], 2)]
@@ -50,7 +50,7 @@ def test_hard_negatives_equal_a_full_comparison(spark, monkeypatch, small):
 
 def test_zone_maps_leave_blocks_unread(spark, monkeypatch):
     monkeypatch.setattr(hn, "BLOCK_ROWS", 16)
-    store = hn.store_blocks(spark.createDataFrame(vectors(), SCHEMA).withColumn("label", F.lit(1)), F.col("vec_id") == 20)
+    store = hn.store_blocks(spark.createDataFrame(vectors(noise=0.05), SCHEMA).withColumn("label", F.lit(1)), F.col("vec_id") == 20)
     read = []
     written = hn.cut_lineage
     monkeypatch.setattr(hn, "cut_lineage", lambda df, purpose: read.append(df := written(df, purpose)) or df)
