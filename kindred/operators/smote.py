@@ -1,10 +1,6 @@
 """Nearest minority neighbours and SMOTE oversampling on Spark.
 
-Exact search (:func:`exact_neighbors`) splits the rows into hash blocks of
-bounded size; every (query block, reference block) pair is one
-``applyInPandas`` group that computes distances in NumPy and keeps only each
-query row's k best, so no pair is ever emitted as a row. A window keeps the k
-best per row across blocks, ordered by (distance, neighbour key).
+Exact search is in :mod:`kindred.operators.neighbors`.
 
 Approximate search (:func:`approx_neighbors`) range-partitions the rows along
 a few random projections, searches each partition exactly and merges the
@@ -26,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kindred.operators.neighbors import exact_neighbors, nearest
 from kindred.operators.windows import row_index
 from kindred.session import ship_package, uniform
 
@@ -45,69 +42,25 @@ def _matrix(values) -> np.ndarray:
     return np.stack(arr) if arr else np.empty((0, 0))
 
 
-def local_knn(q_keys: np.ndarray, Q: np.ndarray, r_keys: np.ndarray, R: np.ndarray, k: int,
-              budget: int = 4_000_000) -> pd.DataFrame:
-    """k nearest rows of R for each row of Q by exact Euclidean distance, skipping equal keys.
+def local_knn(keys: np.ndarray, rows: np.ndarray, k: int) -> pd.DataFrame:
+    """k nearest other rows of each row by exact Euclidean distance; ties are ordered by key."""
+    q, r, distance = nearest(rows, rows, keys, k + 1)
+    other = q != r
+    found = pd.DataFrame({"_key": keys[q[other]], "neighbor_key": keys[r[other]], "distance": distance[other]})
+    return found.groupby("_key", sort=False).head(k)
 
-    Ties are broken by the neighbour key. Distances use direct differences, so
-    identical points are exactly 0 apart.
-    """
-    if len(q_keys) == 0 or len(r_keys) == 0:
-        return pd.DataFrame({"_key": [], "neighbor_key": [], "distance": []})
-    r_rank = np.argsort(np.argsort(r_keys, kind="stable"), kind="stable")
-    width = max(1, Q.shape[1])
-    step = max(1, budget // max(1, len(r_keys) * width))
-    out_q, out_n, out_d = [], [], []
-    for s in range(0, len(q_keys), step):
-        qk = q_keys[s:s + step]
-        diff = Q[s:s + step, None, :] - R[None, :, :]
-        dist = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
-        dist = np.where(qk[:, None] == r_keys[None, :], np.inf, dist)
-        order = np.lexsort((np.broadcast_to(r_rank, dist.shape), dist), axis=1)[:, :k]
-        best = np.take_along_axis(dist, order, axis=1)
-        for i in range(len(qk)):
-            ok = np.isfinite(best[i])
-            out_q.extend([qk[i]] * int(ok.sum()))
-            out_n.extend(r_keys[order[i][ok]].tolist())
-            out_d.extend(best[i][ok].tolist())
-    return pd.DataFrame({"_key": out_q, "neighbor_key": out_n, "distance": out_d})
-
-
-def _top_k(candidates: DataFrame, key: str, k: int, dedupe: bool = False) -> DataFrame:
-    # Exact search meets each (row, neighbour) pair in one block pair only; the
-    # approximate rounds can meet a pair more than once, so they de-duplicate first.
+
+def _top_k(candidates: DataFrame, key: str, k: int) -> DataFrame:
+    """The k nearest candidates of each row; the rounds can meet a pair more than once."""
     w = Window.partitionBy("_key").orderBy("distance", "neighbor_key")
-    if dedupe:
-        candidates = candidates.dropDuplicates(["_key", "neighbor_key"])
     return (
-        candidates
+        candidates.dropDuplicates(["_key", "neighbor_key"])
         .withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .select(F.col("_key").alias(key), F.col("rank").cast("int").alias("rank"), "neighbor_key", "distance")
     )
 
 
-def exact_neighbors(df: DataFrame, key: str, features_col: str = "features", k: int = 5,
-                    block_rows: int = 2048) -> DataFrame:
-    """The k nearest other rows of every row (Euclidean), exact; columns key, rank, neighbor_key, distance."""
-    ship_package(df.sparkSession)
-    n = df.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    keyed = df.select(F.col(key).cast("string").alias("_key"), F.col(features_col).alias("_f"),
-                      F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(blocks)).cast("int").alias("_b"))
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    queries = keyed.select("_key", "_f", F.col("_b").alias("_qb"), every.alias("_rb"), F.lit(True).alias("_is_q"))
-    refs = keyed.select("_key", "_f", every.alias("_qb"), F.col("_b").alias("_rb"), F.lit(False).alias("_is_q"))
-
-    def _pair(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["_is_q"]]
-        r = pdf[~pdf["_is_q"]]
-        return local_knn(q["_key"].to_numpy(), _matrix(q["_f"]), r["_key"].to_numpy(), _matrix(r["_f"]), k)
-
-    candidates = queries.unionByName(refs).groupBy("_qb", "_rb").applyInPandas(_pair, NEIGHBOR_SCHEMA)
-    return _top_k(candidates, key, k)
-
-
 def approx_neighbors(df: DataFrame, key: str, features_col: str = "features", k: int = 5,
                      rounds: int = 4, partition_rows: int = 1024, seed: int = 7) -> DataFrame:
     """Approximate k nearest other rows: exact search inside range partitions of random projections."""
@@ -133,13 +86,13 @@ def approx_neighbors(df: DataFrame, key: str, features_col: str = "features", k:
             pdf = pd.concat(frames, ignore_index=True)
             keys = pdf["_key"].to_numpy()
             X = _matrix(pdf["_f"])
-            yield local_knn(keys, X, keys, X, k)
+            yield local_knn(keys, X, k)
 
         rounds_out.append(laid.mapInPandas(_local, NEIGHBOR_SCHEMA))
     candidates = rounds_out[0]
     for extra in rounds_out[1:]:
         candidates = candidates.unionByName(extra)
-    return _top_k(candidates, key, k, dedupe=True)
+    return _top_k(candidates, key, k)
 
 
 def class_counts(df: DataFrame, label_col: str) -> dict[int, int]:

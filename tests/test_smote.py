@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kindred.operators.smote import approx_neighbors, exact_neighbors, smote
+from kindred.operators import neighbors
+from kindred.operators.neighbors import exact_neighbors
+from kindred.operators.smote import approx_neighbors, smote
 
 
 def _points(spark, n=400, d=3, dupes=30):
@@ -38,6 +40,34 @@ def test_exact_neighbors_match_brute_force(spark):
     assert got == _brute(rows, 5)
 
 
+def test_exact_neighbors_with_ties_everywhere(spark):
+    # Points on a small grid: most distances occur many times, and some points hold more rows than there are neighbours.
+    rows = [(f"g{i:04d}", [float(i * i % 7), float(i % 5), float(i % 3)]) for i in range(700)]
+    df = spark.createDataFrame(rows, "k string, features array<double>").repartition(4)
+    got = {}
+    for r in exact_neighbors(df, "k", k=5, block_rows=8).collect():
+        got.setdefault(r["k"], []).append((r["rank"], r["neighbor_key"]))
+    assert {k: [n for _, n in sorted(v)] for k, v in got.items()} == _brute(rows, 5)
+
+
+def test_exact_neighbors_with_fewer_rows_than_neighbours(spark):
+    rows = [("a", [0.0]), ("b", [0.0]), ("c", [2.0])]
+    got = exact_neighbors(spark.createDataFrame(rows, "k string, features array<double>"), "k", k=5, block_rows=1)
+    assert sorted(map(tuple, got.collect())) == [
+        ("a", 1, "b", 0.0), ("a", 2, "c", 2.0), ("b", 1, "a", 0.0), ("b", 2, "c", 2.0), ("c", 1, "a", 2.0), ("c", 2, "b", 2.0)]
+
+
+def test_most_cells_are_not_visited(spark, monkeypatch):
+    df, _ = _points(spark, n=3000)
+    written = {}
+    store = neighbors.cut_lineage
+    monkeypatch.setattr(neighbors, "cut_lineage", lambda df, name: written.setdefault(name, store(df, name)))
+    exact_neighbors(df, "k", k=5, block_rows=50).count()
+    cells = written["points"].select("cell").distinct().count()
+    visits = written["neighbours-inside"].agg(F.avg(F.size("visits"))).first()[0]
+    assert cells > 50 and visits < cells / 10
+
+
 def test_approx_neighbors_recall(spark):
     df, rows = _points(spark, dupes=0)
     exact = {(k, n) for k, ns in _brute(rows, 5).items() for n in ns}
