@@ -10,6 +10,7 @@ counts and vocabularies); transforming is a single projection into one
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 from fractions import Fraction
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kindred.operators.aggregates import value_counts
+from kindred.operators.columns import quoted
 from kindred.sources.io import present
 from kindred.sources.schemas import FIRMOGRAPHIC_COLUMNS
 
@@ -85,6 +87,73 @@ def below_share_col(n: Column, share: float, rows: Column | int) -> Column:
     return n.cast("long") * F.lit(den) < F.lit(num) * rows_col.cast("long")
 
 
+@dataclass(frozen=True)
+class AttributeProfile:
+    """What a layout is decided from: rows, non-null counts per column, and counts of the values worth knowing.
+
+    One profile serves any number of layouts, as long as no rule's share is below the one it was measured for.
+    """
+
+    rows: int
+    present: dict[str, int]
+    known: dict[str, int]  # non-null values of each attribute
+    counts: dict[str, dict[str, int]]
+
+    @classmethod
+    def measure(cls, df: DataFrame, rules: list[EncodingRule], profiled: list[str] | None = None,
+                max_categories: int | None = None) -> "AttributeProfile":
+        """Profile ``df`` in two passes, without shuffling rare values.
+
+        The first pass keeps a summary of bounded size for each attribute that has a share; it names every value
+        that may be frequent. The second counts these exactly, and all values of the other attributes, whose
+        vocabularies are taken to be small (``max_categories`` sets a limit beyond which that is an error).
+        """
+        profiled = profiled if profiled is not None else [r.column for r in rules]
+        rules = [r for r in rules if r.column in profiled]
+        open_, shared = [r for r in rules if not _summarised(r)], [r for r in rules if _summarised(r)]
+        aggs = [F.count(F.lit(1))] + [F.count(F.when(present(df, c), 1)) for c in profiled]
+        aggs += [F.count(quoted(r.column)) for r in rules] + [F.approx_count_distinct(quoted(r.column), 0.05) for r in open_]
+        aggs += [_frequent_candidates(r) for r in shared]
+        found = iter(df.agg(*[a.alias(f"_{i}") for i, a in enumerate(aggs)]).first())
+        rows, filled = next(found), {c: next(found) for c in profiled}
+        known = {r.column: next(found) for r in rules}
+        for r in open_:
+            distinct = next(found)
+            if max_categories is not None and distinct > max_categories:
+                raise ValueError(f"about {distinct} distinct values in {r.column}, which has no rare-value rule; "
+                                 "give it a share threshold before encoding")
+        values = {r.column: quoted(r.column).cast("string") for r in open_}
+        for r in shared:
+            candidates = [x["item"] for x in next(found) if x["item"] is not None]
+            text = quoted(r.column).cast("string")
+            values[r.column] = F.when(text.isin(candidates), text) if candidates else F.lit(None).cast("string")
+        counts: dict[str, dict[str, int]] = {c: {} for c in values}
+        if values:
+            for r in value_counts(df.select(*[v.alias(c) for c, v in values.items()]), list(values), with_share=False).collect():
+                counts[r["column"]][r["value"]] = r["n"]
+        return cls(rows, filled, known, counts)
+
+    def frequent(self, rule: EncodingRule) -> list[str]:
+        """Values of the rule's attribute that are not rare, sorted."""
+        counts = self.counts[rule.column]
+        return sorted(v for v, n in counts.items() if rule.min_share is None or not below_share(n, rule.min_share, self.rows))
+
+
+def _summarised(rule: EncodingRule) -> bool:
+    """Whether a summary of a million values can tell the rule's frequent values from others."""
+    return rule.min_share is not None and rule.min_share > 1e-5
+
+
+def _frequent_candidates(rule: EncodingRule) -> Column:
+    """Every value that a share of ``min_share`` or more of the rows has, and perhaps some that fewer have.
+
+    The summary's counts are off by at most 3.5 rows in each ``tracked``, a twentieth of the share or less.
+    """
+    tracked = min(1_000_000, max(10_000, math.ceil(70 / rule.min_share)))
+    top = min(100_000, math.ceil(2 / rule.min_share) + 1)
+    return F.expr(f"approx_top_k(cast(`{rule.column.replace('`', '``')}` as string), {top}, {tracked})")
+
+
 @dataclass(frozen=True)
 class Feature:
     position: int
@@ -132,41 +201,27 @@ class FeatureSpec:
     ) -> "FeatureSpec":
         """Fit the layout on ``df`` (one row per modelled entity).
 
-        Two bounded results reach the driver: one null count per profiled column,
-        and the vocabularies of the kept attributes (at most 1 / share values for a
-        collapsing rule; all values of a non-collapsing rule; ``max_categories`` may set a limit beyond which that is an error).
+        What reaches the driver is one non-null count per profiled column and the vocabularies: at most
+        2 / share values of an attribute with a rare-value rule, and all values of one without
+        (``max_categories`` may set a limit beyond which that is an error).
         """
         rules = rules if rules is not None else ENCODING_RULES
         profiled = profiled_columns if profiled_columns is not None else FIRMOGRAPHIC_COLUMNS
-        open_rules = [r.column for r in rules if r.min_share is None and r.column in profiled]
-        # One pass: row count, non-null count per column, and a cardinality estimate for
-        # every attribute without a rare-value rule (whose whole vocabulary is collected).
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        aggs += [F.count(F.when(present(df, c), 1)).alias(f"_nn{i}") for i, c in enumerate(profiled)]
-        aggs += [F.approx_count_distinct(c, 0.05).alias(f"_nd{i}") for i, c in enumerate(open_rules)]
-        stats = df.agg(*aggs).first()
-        rows = int(stats["_rows"])
-        kept = [c for i, c in enumerate(profiled) if not below_share(stats[f"_nn{i}"], density, rows)]
-        for i, c in enumerate(open_rules):
-            if max_categories is not None and stats[f"_nd{i}"] > max_categories:
-                raise ValueError(
-                    f"about {stats[f'_nd{i}']} distinct values in {c}, which has no rare-value rule; "
-                    "give it a share threshold before encoding"
-                )
-        kept_rules = [r for r in rules if r.column in kept]
-        vocab = cls._vocabulary(df, kept_rules, rows)
+        return cls.from_profile(AttributeProfile.measure(df, rules, profiled, max_categories), rules, density, as_of_year)
+
+    @classmethod
+    def from_profile(cls, profile: AttributeProfile, rules: list[EncodingRule], density: float = 0.5,
+                     as_of_year: int = 2019) -> "FeatureSpec":
+        """The layout that ``rules`` give for a table with this profile."""
+        rows = profile.rows
+        kept = [c for c, n in profile.present.items() if not below_share(n, density, rows)]
         fitted: list[FittedRule] = []
-        for r in kept_rules:
-            counts = vocab.get(r.column, {})
-            if r.min_share is None:
-                frequent = sorted(counts)
-                has_rare = False
-            else:
-                frequent = sorted(v for v, n in counts.items() if not below_share(n, r.min_share, rows))
-                has_rare = any(below_share(n, r.min_share, rows) for n in counts.values())
-            cats = set(frequent)
-            if has_rare and r.label is not None:
-                cats.add(r.label)
+        for r in rules:
+            if r.column not in kept:
+                continue
+            frequent = profile.frequent(r)
+            has_rare = profile.known[r.column] > sum(profile.counts[r.column][v] for v in frequent)
+            cats = set(frequent) | ({r.label} if has_rare and r.label is not None else set())
             fitted.append(FittedRule(r, frequent, has_rare, sorted(cats)))
         features: list[Feature] = []
         for c in NUMERIC_FEATURES:
@@ -184,24 +239,6 @@ class FeatureSpec:
                 features.append(Feature(len(features) + 1, name, "dummy", fr.rule.column, v))
         return cls(kept, fitted, features, rows, density, as_of_year)
 
-    @staticmethod
-    def _vocabulary(df: DataFrame, rules: list[EncodingRule], rows: int) -> dict[str, dict[str, int]]:
-        """Frequent values with their counts, plus one rare value per collapsing rule (bounded)."""
-        if not rules:
-            return {}
-        counts = value_counts(df, [r.column for r in rules], with_share=False)
-        rare = F.lit(False)
-        for r in rules:
-            if r.min_share is not None:
-                rare = rare | ((F.col("column") == r.column) & below_share_col(F.col("n"), r.min_share, rows))
-        keep = counts.where(~rare).union(
-            counts.where(rare).groupBy("column").agg(F.first("value").alias("value"), F.min("n").alias("n"))
-        )
-        out: dict[str, dict[str, int]] = {}
-        for r in keep.collect():
-            out.setdefault(r["column"], {})[r["value"]] = r["n"]
-        return out
-
     # Transforming -----------------------------------------------------------------------
 
     @property
@@ -214,25 +251,14 @@ class FeatureSpec:
         out = [f.source_column for f in self.features if f.kind in ("numeric", "age")]
         return list(dict.fromkeys(out))
 
-    def collapsed(self, fr: FittedRule) -> Column:
-        """An attribute after rare-value relabelling; null stays null."""
-        col = F.col(fr.rule.column)
-        if fr.rule.min_share is None or fr.rule.label is None:
-            return col
-        return F.when(col.isNull() | col.isin(fr.frequent), col).otherwise(F.lit(fr.rule.label))
-
-    def feature_expressions(self) -> list[Column]:
-        by_column = {fr.rule.column: fr for fr in self.rules}
-        exprs = []
-        for f in self.features:
-            if f.kind == "numeric":
-                exprs.append(F.col(f.source_column).cast("double"))
-            elif f.kind == "age":
-                exprs.append((F.lit(self.as_of_year) - F.col(f.source_column)).cast("double"))
-            else:
-                fr = by_column[f.source_column]
-                exprs.append(F.when(self.collapsed(fr) == F.lit(f.category), 1.0).otherwise(0.0))
-        return exprs
+    def _place(self, fr: FittedRule) -> Column:
+        """Place of the indicator that a row sets among those of its attribute, from 1; 0 if it sets none."""
+        place = {v: i for i, v in enumerate(fr.categories)}  # the first category has no indicator
+        other = place.get(fr.rule.label, 0) if fr.rule.min_share is not None and fr.rule.label is not None else 0
+        value = quoted(fr.rule.column).cast("string")
+        known = [x for v in fr.frequent for x in (F.lit(v), F.lit(place[v]))]
+        found = F.coalesce(F.try_element_at(F.create_map(*known), value), F.lit(other)) if known else F.lit(other)
+        return F.when(value.isNotNull(), found).otherwise(0)
 
     def complete(self, df: DataFrame, extra_required: list[str] | None = None) -> Column:
         cols = list(dict.fromkeys((extra_required or []) + self.required_columns))
@@ -243,10 +269,22 @@ class FeatureSpec:
 
     def transform(self, df: DataFrame, keys: list[str], extra_required: list[str] | None = None,
                   features_col: str = "features") -> DataFrame:
-        """Complete rows of ``df`` as ``keys`` plus one ``array<double>`` in layout order."""
-        exprs = self.feature_expressions()
-        arr = F.array(*exprs) if exprs else F.array().cast(T.ArrayType(T.DoubleType()))
-        return df.where(self.complete(df, extra_required)).select(*keys, arr.alias(features_col))
+        """Complete rows of ``df`` as ``keys`` plus one ``array<double>`` in layout order.
+
+        Each attribute is looked up once for the place of its indicator, and the zeros around that are
+        repeated, so the generated code does not grow with the number of categories.
+        """
+        numbers = [(F.lit(self.as_of_year) - quoted(f.source_column) if f.kind == "age" else quoted(f.source_column)).cast("double")
+                   for f in self.features if f.kind != "dummy"]
+        encoded = [fr for fr in self.rules if fr.dummies]
+        rows = df.where(self.complete(df, extra_required)).select(
+            *keys, F.array(*numbers).cast("array<double>").alias("_numbers"), F.array(*map(self._place, encoded)).cast("array<int>").alias("_places"))
+        parts = [F.col("_numbers")]
+        for i, fr in enumerate(encoded):
+            at, n = F.col("_places")[i], len(fr.dummies)
+            parts.append(F.when(at == 0, F.array_repeat(F.lit(0.0), n)).otherwise(
+                F.concat(F.array_repeat(F.lit(0.0), at - 1), F.array(F.lit(1.0)), F.array_repeat(F.lit(0.0), n - at))))
+        return rows.select(*keys, F.concat(*parts).alias(features_col))
 
     # Describing -------------------------------------------------------------------------
 
@@ -289,15 +327,13 @@ def to_long(encoded: DataFrame, keys: list[str], names: list[str], features_col:
 def collapse_rare(df: DataFrame, col: str, min_fraction: float, label: str, out_col: str | None = None) -> DataFrame:
     """Relabel values of ``col`` whose count is below ``min_fraction`` of all rows (nulls included).
 
-    Null stays null. Only the frequent values (at most 1 / min_fraction of them)
-    reach the driver.
+    Null stays null. At most 2 / min_fraction values reach the driver, and rare ones are not shuffled.
     """
-    rows = df.count()
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("n")).where(F.col(col).isNotNull())
-    frequent = [r[0] for r in counts.where(~below_share_col(F.col("n"), min_fraction, rows)).select(col).collect()]
-    target = out_col or col
-    expr = F.when(F.col(col).isNull() | F.col(col).isin(frequent), F.col(col)).otherwise(F.lit(label))
-    return df.withColumn(target, expr)
+    rule = EncodingRule(col, "", min_fraction, label)
+    frequent = AttributeProfile.measure(df, [rule]).frequent(rule)
+    value = quoted(col)
+    expr = F.when(value.isNull() | value.cast("string").isin(frequent), value).otherwise(F.lit(label))
+    return df.withColumn(out_col or col, expr)
 
 
 def one_hot(df: DataFrame, col: str, prefix: str, drop_first: bool = True, max_categories: int | None = None) -> DataFrame:

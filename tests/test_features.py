@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kindred.operators.features import EncodingRule, FeatureSpec, to_long
@@ -78,3 +79,37 @@ def test_collapse_rare_and_one_hot(spark):
     assert [tuple(r) for r in nulls] == [(0, 0)]
     single = one_hot(spark.createDataFrame([("a",), ("a",)], "v string"), "v", "v_")
     assert single.columns == ["v"]
+
+
+def test_rare_values_are_not_counted_one_by_one(spark, monkeypatch):
+    from kindred.operators import features
+
+    counted = []
+    plain = features.value_counts
+    monkeypatch.setattr(features, "value_counts", lambda df, *a, **k: counted.append(plain(df, *a, **k)) or counted[-1])
+    n = 60_000  # far more distinct values than the summary follows
+    value = F.when(F.col("id") % 50 == 0, "often").when(F.col("id") % 100 == 1, "just").when(F.col("id") % 200 == 3, "rare").otherwise(F.col("id").cast("string"))
+    df = spark.range(n).select(value.alias("code"))
+    rule = EncodingRule("code", "code_", 0.01, "other")
+    profile = features.AttributeProfile.measure(df, [rule])
+    assert profile.frequent(rule) == ["just", "often"] and profile.counts["code"]["just"] == n // 100
+    assert counted[0].count() <= 201
+    assert FeatureSpec.from_profile(profile, [rule]).feature_names == ["code_often", "code_other"]
+
+
+def test_generated_code_stays_small_with_many_features(spark, capsys):
+    import re
+
+    codes = [f"c{i:03d}" for i in range(160)]
+    rows = [(f"k{i}", codes[i % 160], codes[(7 * i) % 150], "only", float(i), 1.0) for i in range(1600)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    spec = FeatureSpec.fit(df, [EncodingRule("code", "code_", 0.001, "other"), EncodingRule("flag", "flag_")],
+                           profiled_columns=["code", "flag", "BE_Location_Employee_Count"])
+    assert len(spec.features) > 300
+    spec.transform(df, ["k"]).explain("codegen")
+    sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+    got = {r["k"]: r["features"] for r in spec.transform(df, ["k"]).collect()}
+    for k, code, flag, _, number, _ in rows[::97]:
+        on = {"code_" + code, "flag_" + flag}
+        assert got[k] == [number] + [float(name in on) for name in spec.feature_names[1:]]
