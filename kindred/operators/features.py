@@ -124,7 +124,7 @@ class AttributeProfile:
                                  "give it a share threshold before encoding")
         values = {r.column: quoted(r.column).cast("string") for r in open_}
         for r in shared:
-            candidates = [x["item"] for x in next(found) if x["item"] is not None]
+            candidates = [x["item"] for x in next(found) or [] if x["item"] is not None]
             text = quoted(r.column).cast("string")
             values[r.column] = F.when(text.isin(candidates), text) if candidates else F.lit(None).cast("string")
         counts: dict[str, dict[str, int]] = {c: {} for c in values}

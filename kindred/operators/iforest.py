@@ -27,7 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -151,55 +151,85 @@ class IsolationForestModel:
             model = bc.value
             if len(features) == 0:
                 return pd.Series([], dtype="float64")
-            X = np.stack([np.asarray(v, dtype=np.float64) for v in features.to_numpy()])
+            X = np.concatenate(features.to_numpy()).reshape(len(features), -1)
             return pd.Series(model.decision(X))
 
         return df.withColumn(score_col, _score(F.col(features_col)))
 
 
-def tree_samples(keys: DataFrame, key: str, rows: int, trees: int, m: int, seed: int) -> DataFrame:
-    """``m`` of the ``rows`` keys for each tree, drawn from all of them: columns tree_id and the key."""
+def tree_samples(keys: DataFrame, key: str, rows: Column | int, trees: int, m: Column | int, seed: int,
+                 by: tuple[str, ...] = ()) -> DataFrame:
+    """``m`` of the ``rows`` keys for each tree, drawn from all of them: columns ``by``, tree_id and the key.
+
+    With ``by``, each group has trees of its own, and ``rows`` and ``m`` may be columns that depend on the group.
+    """
+    m, rows = (x if isinstance(x, Column) else F.lit(x) for x in (m, rows))
     # About m + 20 * sqrt(m) rows of each tree fall under the limit: fewer than m is out of the question.
-    limit = min(1.0, (m + 20 * math.sqrt(m)) / rows)
+    limit = F.least(F.lit(1.0), (m + 20 * F.sqrt(m)) / rows)
     draws = F.filter(
         F.transform(F.sequence(F.lit(0), F.lit(trees - 1)),
                     lambda t: F.struct(t.alias("tree_id"), uniform(seed, "tree", t, key).alias("_h"))),
-        lambda d: d["_h"] <= limit,
+        lambda d: d["_h"] <= F.col("_limit"),
     )
-    ranked = keys.select(key, F.inline(draws)).withColumn(
-        "_r", F.row_number().over(Window.partitionBy("tree_id").orderBy("_h", key))
+    keys = keys.select(*by, key, limit.alias("_limit"), m.alias("_m"))
+    ranked = keys.select(*by, key, "_m", F.inline(draws)).withColumn(
+        "_r", F.row_number().over(Window.partitionBy(*by, "tree_id").orderBy("_h", key))
     )
-    return ranked.where(F.col("_r") <= m).select("tree_id", key)
+    return ranked.where(F.col("_r") <= F.col("_m")).select(*by, "tree_id", key)
 
 
-def fit_isolation_forest(
+def fit_forests(
     df: DataFrame,
+    by: str,
     key: str,
     features_col: str = "features",
     trees: int = 100,
     max_samples: int = 100,
     seed: int = 158563,
-) -> IsolationForestModel:
-    """Fit an isolation forest on the rows of ``df`` (one row per ``key``, unique)."""
+) -> dict[str, IsolationForestModel]:
+    """Fit one isolation forest for each value of the text column ``by``, all of them in one job.
+
+    A group's forest is the one that its rows alone would give. Keys are unique within a group. Groups
+    may have feature arrays of different lengths; they are few, as every forest reaches the driver. A group
+    of fewer than two rows has none.
+    """
     ship_package(df.sparkSession)
-    rows, n_features = df.agg(F.count(F.lit(1)), F.max(F.size(features_col))).first()
-    if rows < 2:
-        raise ValueError(f"an isolation forest needs at least two rows, got {rows}")
-    m = min(max_samples, rows)
-    depth_limit = int(math.ceil(math.log2(max(m, 2))))
-    base = df.select(key, features_col)
-    sample = tree_samples(base.select(key), key, rows, trees, m, seed).join(base, key)
+    sizes = {r[0]: (r[1], r[2]) for r in df.groupBy(by).agg(F.count(F.lit(1)), F.max(F.size(features_col))).collect() if r[1] > 1}
+    if not sizes:
+        return {}
+    drawn = {g: min(max_samples, n) for g, (n, _) in sizes.items()}
+    depth = {g: int(math.ceil(math.log2(max(m, 2)))) for g, m in drawn.items()}
+    of_group = lambda values: F.try_element_at(F.create_map(*[F.lit(x) for pair in values.items() for x in pair]), F.col(by))
+    base = df.select(by, key, features_col).where(F.col(by).isin(list(sizes)))
+    sample = tree_samples(base, key, of_group({g: n for g, (n, _) in sizes.items()}), trees, of_group(drawn), seed, (by,)).join(base, [by, key])
 
     def _grow(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(key)
         X = np.stack([np.asarray(v, dtype=np.float64) for v in pdf[features_col].to_numpy()])
-        out = grow_tree(X, int(pdf["tree_id"].iloc[0]), seed, depth_limit)
-        return pd.DataFrame(out, columns=[f.name for f in NODE_SCHEMA.fields])
+        group = pdf[by].iloc[0]
+        out = pd.DataFrame(grow_tree(X, int(pdf["tree_id"].iloc[0]), seed, depth[group]), columns=[f.name for f in NODE_SCHEMA.fields])
+        return out.assign(forest=group)
 
-    nodes = sample.groupBy("tree_id").applyInPandas(_grow, NODE_SCHEMA).collect()
-    return IsolationForestModel.from_nodes(
-        [tuple(r) for r in nodes], trees, m, depth_limit, n_features, seed
-    )
+    schema = T.StructType(NODE_SCHEMA.fields + [T.StructField("forest", T.StringType())])
+    nodes: dict[str, list[tuple]] = {g: [] for g in sizes}
+    for r in sample.groupBy(by, "tree_id").applyInPandas(_grow, schema).collect():
+        nodes[r["forest"]].append(tuple(r)[:-1])
+    return {g: IsolationForestModel.from_nodes(nodes[g], trees, drawn[g], depth[g], sizes[g][1], seed) for g in sizes}
+
+
+def fit_isolation_forest(
+    df: DataFrame,
+    key: str,
+    features_col: str = "features",
+    trees: int = 100,
+    max_samples: int = 100,
+    seed: int = 158563,
+) -> IsolationForestModel:
+    """Fit an isolation forest on the rows of ``df`` (one row per ``key``, unique)."""
+    forests = fit_forests(df.withColumn("_all", F.lit("all")), "_all", key, features_col, trees, max_samples, seed)
+    if not forests:
+        raise ValueError("an isolation forest needs at least two rows")
+    return forests["all"]
 
 
 def predict(score_col: str = "score"):

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kindred.operators.columns import quoted
+from kindred.session import cut_lineage
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -118,3 +119,19 @@ def row_index(
         .withColumn(index_col, F.col("_offset") + F.row_number().over(w) - 1)
         .drop("_bucket", "_sub", "_offset", proxy)
     )
+
+
+def row_index_within(df: DataFrame, by: list[str], order_by: list[str], index_col: str = "row_index", start: int = 0,
+                     rows_per_bucket: int = 2_000_000) -> DataFrame:
+    """Number the rows of each group ``start, start+1, ...`` by ``order_by`` ascending, nulls first.
+
+    Nulls in ``by`` form a group of their own. All rows are numbered at once, ordered by group, and each
+    group then counts from its first number, so a group with most of the rows is divided over
+    tasks like any other. The result is a written copy.
+    """
+    group = [F.col(f"_by{i}") for i in range(len(by))]
+    keyed = df.withColumn("_group", F.xxhash64(*[quoted(c) for c in by]))
+    numbered = cut_lineage(row_index(keyed, ["_group", *by, *order_by], "_number", rows_per_bucket), "numbered")
+    first = numbered.groupBy(*[quoted(c).alias(f"_by{i}") for i, c in enumerate(by)]).agg(F.min("_number").alias("_first"))
+    same = [quoted(c).eqNullSafe(g) for c, g in zip(by, group)]
+    return numbered.join(first, same).select(*[quoted(c) for c in df.columns], (F.col("_number") - F.col("_first") + start).alias(index_col))

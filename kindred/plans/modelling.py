@@ -11,6 +11,7 @@ checkpoint rather than from the raw extracts.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from kindred.functions.codes import key_digits
 from kindred.operators.aggregates import histogram
 from kindred.operators.features import EncodingRule, FeatureSpec, to_long
-from kindred.operators.iforest import IsolationForestModel, fit_isolation_forest, predict, pseudo_label
+from kindred.operators.iforest import IsolationForestModel, fit_forests, fit_isolation_forest, predict, pseudo_label
 from kindred.operators.smote import approx_neighbors, class_counts, exact_neighbors, minority_label, smote
 from kindred.operators.windows import row_index
 from kindred.plans.contacts import clean_contacts, spreadsheet_safe
@@ -63,6 +64,17 @@ class SeedModel:
         return self.forest.score(candidate_matrix(candidates, self.spec)).select(KEY, "score")
 
 
+def fit_models(seeds: dict[str, tuple[DataFrame, FeatureSpec]], params: ForestParams = ForestParams()) -> dict[str, SeedModel]:
+    """A model for each name, from its enriched seeds and layout; all forests grow in one job.
+
+    A name with fewer than two complete training rows has no model.
+    """
+    rows = [training_matrix(enriched, spec).select(F.lit(name).alias("model"), KEY, "features") for name, (enriched, spec) in seeds.items()]
+    training = cut_lineage(reduce(DataFrame.unionByName, rows), "training")
+    forests = fit_forests(training, "model", KEY, trees=params.trees, max_samples=params.max_samples, seed=params.seed)
+    return {name: SeedModel(*seeds[name], training.where(F.col("model") == name).drop("model"), forest) for name, forest in forests.items()}
+
+
 def iforest_scores(model: SeedModel) -> DataFrame:
     return model.training_scores().select(KEY, "score")
 

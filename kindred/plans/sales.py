@@ -178,13 +178,10 @@ def late_arrivals(lines: DataFrame, days: int = 7) -> DataFrame:
 
 
 def warehouse_type_consistency(lines: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Lines whose copied warehouse type differs from the warehouse dimension (null differs).
-
-    The warehouse dimension is a fixed list of sites, so it is broadcast.
-    """
+    """Lines whose copied warehouse type differs from the warehouse dimension (null differs)."""
     wh = warehouses.select("WarehouseKey", F.col("WarehouseType").alias("warehouse_type"))
     joined = lines.select("SalesLineKey", "WarehouseKey", F.col("WarehouseType").alias("line_type")).join(
-        F.broadcast(wh), "WarehouseKey"
+        wh, "WarehouseKey"
     )
     return joined.where(~F.col("line_type").eqNullSafe(F.col("warehouse_type"))).select(
         "SalesLineKey", "WarehouseKey", "line_type", "warehouse_type"
