@@ -124,8 +124,9 @@ def csv_sink(
     index_col: str | None = None,
     quote_all: bool = False,
     mode: str = "overwrite",
+    partition_by: list[str] | None = None,
 ) -> None:
-    """Write a headed CSV folder.
+    """Write a headed CSV folder, with a folder for each value of ``partition_by``.
 
     Quotes inside values are doubled and leading and trailing spaces are kept. When
     ``index_col`` is given it must already be a column (see
@@ -140,6 +141,7 @@ def csv_sink(
             df = df.select(*[F.col("`" + c.replace("`", "``") + "`") for c in order])
         (
             df.write.mode(mode)
+            .partitionBy(*(partition_by or []))
             .option("header", True)
             .option("escape", '"')
             .option("quoteAll", quote_all)

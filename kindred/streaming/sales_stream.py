@@ -22,6 +22,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from kindred.plans.sales import SalesCriteria, qualifying_lines, sales_extract
 from kindred.session import new_run_dir
@@ -29,13 +30,13 @@ from kindred.sources.io import table_path
 from kindred.sources.schemas import INVOICE_LINES
 
 
-def invoice_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Invoice lines as a stream of landed Parquet files, oldest file first.
+def landed_files(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows of landed Parquet files as a stream, oldest file first.
 
     ``source`` is a landing folder, or a single Parquet file (its folder is then
     watched for files of that name only).
     """
-    reader = spark.readStream.schema(INVOICE_LINES)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, source):
@@ -44,6 +45,11 @@ def invoice_line_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
+def invoice_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Invoice lines as a stream of landed Parquet files (see :func:`landed_files`)."""
+    return landed_files(spark, source, INVOICE_LINES, max_files_per_trigger)
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a file, asked of the cluster's file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
@@ -58,6 +64,19 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "1 minute")
 
 
+def start_appending(rows: DataFrame, output_dir: str, checkpoint_dir: str, name: str, available_now: bool = True,
+                    interval: str | None = None) -> StreamingQuery:
+    """Append the rows of a stream to a Parquet folder, each exactly once."""
+    writer = (
+        rows.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", output_dir)
+        .option("checkpointLocation", checkpoint_dir)
+        .queryName(f"{name}_{os.path.basename(output_dir)}")
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
 def start_sales_extract_stream(
     spark: SparkSession,
     source: str,
@@ -70,14 +89,7 @@ def start_sales_extract_stream(
 ) -> StreamingQuery:
     """Append the extract rows of newly landed lines to ``output_dir``."""
     rows = sales_extract(invoice_line_stream(spark, source, max_files_per_trigger), criteria)
-    writer = (
-        rows.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .queryName(f"sales_extract_{os.path.basename(output_dir)}")
-    )
-    return _trigger(writer, available_now, interval).start()
+    return start_appending(rows, output_dir, checkpoint_dir, "sales_extract", available_now, interval)
 
 
 def activity_totals(lines: DataFrame, criteria: SalesCriteria = SalesCriteria()) -> DataFrame:
