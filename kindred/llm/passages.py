@@ -4,8 +4,8 @@ A window is ``length`` consecutive symbols (bytes or words) of one text. Each wi
 the smallest hash among its short runs of symbols, its anchor, so equal windows have equal
 anchors wherever they stand. Neighbouring windows with their anchor at one place form a segment. Segments whose
 anchor occurs once in the corpus hold no repeated window and are dropped; of equal segments only
-the first is read again. What is left, a small share of the corpus, is dealt to shards by anchor,
-and a search within each shard finds every repeated window.
+the first and the last are read again. What is left, a small share of the corpus, is dealt to shards
+by anchor, and a search within each shard finds every repeated window. Hashes only choose what is searched.
 
 A phrase that very many texts hold in different surroundings would give one anchor more segments
 than a shard should hold. The windows of such an anchor are divided by their place around it, and
@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ Symbols = Callable[[Block], tuple[np.ndarray, np.ndarray]]
 """Gives the symbols of a block's texts end to end and the number of symbols before each text."""
 
 Search = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-"""Takes symbols of distinct segments, their bounds and owners (ascending); gives the windows to remove as (segment, start)."""
+"""Takes symbols of segments, their bounds and owners (ascending); gives the windows to remove as (segment, start)."""
 
 
 FAN_OUT = 8
@@ -95,13 +96,33 @@ def segments(values: np.ndarray, first: np.ndarray, length: int, gram: int, larg
     return {"text": text[start], "start": start - first[text[start]], "windows": windows, "anchor": anchor, "content": content.view(np.int64)}
 
 
+def search_repeated(search: Search, values: np.ndarray, bounds: np.ndarray, owner: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """``search`` on the parts of the segments that can hold a repeated window: those whose windows' hashes occur again."""
+    windows = np.diff(bounds) - length + 1
+    segment = np.repeat(np.arange(len(windows)), windows)
+    at = concat_ranges(bounds[:-1], windows)
+    hashes = span_hashes(values, at, at + length)
+    order = np.argsort(hashes)
+    twin = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
+    again = np.zeros(len(at), bool)
+    again[order[twin]] = again[order[twin + 1]] = True
+    begin = again.copy()
+    begin[1:] &= ~again[:-1] | (segment[1:] != segment[:-1])
+    first = np.flatnonzero(begin)
+    if not len(first):
+        return first, first
+    sizes = np.add.reduceat(again.astype(np.int64), first) + length - 1
+    found, start = search(values[concat_ranges(at[first], sizes)], np.concatenate([[0], np.cumsum(sizes)]), owner[segment[first]])
+    return segment[first][found], at[first][found] - bounds[segment[first][found]] + start
+
+
 def repeated_passages(docs: DataFrame, symbols: Symbols, length: int, gram: int, search: Search, remove: str, shard_symbols: int,
                       key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with ``_spans`` added: the symbol ranges to remove from each text, in any order, null if none.
 
     ``remove`` says which copies of a window go: "all", "later" (every one but the first by key
     and place) or "later texts" (those that also begin in a text with a smaller key). ``search``
-    must follow the same rule among distinct segments.
+    must follow the same rule. Repeated rows, with key and text, are each other's copies under "all" only.
     """
     ship_package(docs.sparkSession)
     docs = docs.withColumn("_row", F.xxhash64(key, text))
@@ -129,66 +150,70 @@ def repeated_passages(docs: DataFrame, symbols: Symbols, length: int, gram: int,
         marks = cut_lineage(marks, "segments")
         repeated = marks.groupBy("anchor").agg(F.sum(F.size("starts")).alias("n")).where("n > 1").select("anchor")
         marks = cut_lineage(marks.join(repeated, "anchor", "left_semi"), "repeated-segments")
-        distinct = marks.groupBy("anchor", "content").agg(F.sum(F.size("starts")).alias("copies"), F.min(F.struct("key", F.get("starts", F.lit(0)).alias("start"), "_row", "windows")).alias("first"))
-        return marks, cut_lineage(distinct.select("anchor", "content", "copies", "first.*"), "distinct-segments")
+        copy = lambda place: F.struct("key", F.element_at("starts", place).alias("start"), "_row", "windows")
+        distinct = marks.groupBy("anchor", "content").agg(F.min(copy(1)).alias("first"), F.max(copy(-1)).alias("last"))
+        return marks, cut_lineage(distinct, "distinct-segments")
 
     whole_groups = marks, distinct = repeated_segments()
     large = np.zeros(0, np.int64)
+    size = 2 * (F.col("first.windows") + length - 1)
     while True:
-        sizes = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.sum(F.col("windows") + length - 1).alias("size"))
+        sizes = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.sum(size).alias("size"))
         over = sizes.where((F.col("n") > 1) & (F.col("size") > shard_symbols)).select("anchor").toPandas()  # at most one for each full shard
         if over.empty:
             break
         large = np.union1d(large, over["anchor"].to_numpy(np.int64))
         divided = docs.sparkSession.createDataFrame(pd.DataFrame({"anchor": large}), "anchor long")
         marks, distinct = (whole.join(F.broadcast(divided), "anchor", "left_anti").unionByName(parts) for whole, parts in zip(whole_groups, repeated_segments(large)))
-    size = distinct.agg(F.sum(F.col("windows") + length - 1)).first()[0] or 0
-    shards = max(1, -(-size // shard_symbols))
-    wanted = distinct.groupBy("_row").agg(F.collect_list(F.struct("anchor", "content", "start", "windows")).alias("wanted"))
+    shards = max(1, -(-(distinct.agg(F.sum(size)).first()[0] or 0) // shard_symbols))
+    copies = F.array_distinct(F.array("first", "last"))
+    wanted = distinct.select("anchor", "content", F.posexplode(copies).alias("copy", "at"))
+    wanted = wanted.groupBy("at._row").agg(F.collect_list(F.struct("anchor", "content", "copy", "at.start", "at.windows")).alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
+            # Of a row repeated many times, two are enough.
+            row = block.rows.column("_row").to_numpy()
+            needed = np.ones(len(row), bool)
+            needed[2:] = (row[2:] != row[1:-1]) | (row[2:] != row[:-2])
             values, first = symbols(block)
-            lists = block.rows.column("wanted")
+            lists = pc.if_else(pa.array(needed), block.rows.column("wanted"), pa.scalar([], block.rows.column("wanted").type))
             item, count = lists.flatten(), lists.value_lengths().to_numpy()
             start = item.field("start").to_numpy() + np.repeat(first[:-1], count)
             end = start + item.field("windows").to_numpy() + length - 1
             owner = block.rows.column("key").take(pa.array(np.repeat(np.arange(len(count)), count)))
-            yield pa.record_batch([item.field("anchor"), item.field("content"), owner, item.field("start"), pa.array([values[a:b].tobytes() for a, b in zip(start, end)], pa.binary())],
-                                  names=["anchor", "content", "key", "start", "symbols"])
+            yield pa.record_batch([*(item.field(c) for c in ("anchor", "content", "copy")), owner, item.field("start"), pa.array([values[a:b].tobytes() for a, b in zip(start, end)], pa.binary())],
+                                  names=["anchor", "content", "copy", "key", "start", "symbols"])
 
     texts = docs.select("_row", F.col(key).alias("key"), F.col(text).alias("text"))
-    texts = texts.join(wanted, "_row").mapInArrow(cut, f"anchor long, content long, key {key_type}, start long, symbols binary")
+    texts = texts.join(wanted, "_row").mapInArrow(cut, f"anchor long, content long, copy int, key {key_type}, start long, symbols binary")
 
     def look(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates(["anchor", "content"])
+        if remove != "all":
+            rows = rows.drop_duplicates(["anchor", "content", "copy"])
         # Owners ascend in the order that decides which copy is the first.
         order = rows.sort_values(["key", "start", "anchor"], na_position="first", kind="stable").reset_index(drop=True)
         owner = (order["key"].ne(order["key"].shift()) & ~(order["key"].isna() & order["key"].shift().isna())).cumsum().to_numpy()
         values = np.frombuffer(b"".join(order["symbols"]), kind)
         bounds = np.concatenate([[0], np.cumsum(order["symbols"].str.len().to_numpy() // kind.itemsize)])
-        segment, start = search(values, bounds, owner)
+        segment, start = search_repeated(search, values, bounds, owner, length)
         runs = merge_spans(np.stack([bounds[segment] + start, bounds[segment] + start + 1], axis=1))
         # Windows of neighbouring segments may have merged; they are apart by length - 1 symbols, so they have not.
         segment = np.searchsorted(bounds, runs[:, 0], side="right") - 1
-        return pd.DataFrame({"anchor": order["anchor"].to_numpy()[segment], "content": order["content"].to_numpy()[segment],
+        return pd.DataFrame({"anchor": order["anchor"].to_numpy()[segment], "content": order["content"].to_numpy()[segment], "copy": order["copy"].to_numpy()[segment],
                              "from": runs[:, 0] - bounds[segment], "to": runs[:, 1] - bounds[segment] + length - 1})
 
     kind = symbols(next(blocks(iter([pa.record_batch([pa.array(["a"])], names=["text"])]))))[0].dtype
-    found = texts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards))).applyInPandas(look, "anchor long, content long, from long, to long")
-    found = found.groupBy("anchor", "content").agg(F.collect_list(F.struct("from", "to")).alias("inner"))
-
-    first = distinct.select("anchor", "content", "copies", F.col("key").alias("first_key"), F.col("start").alias("first_start")).join(found, ["anchor", "content"], "left")
-    same = F.col("key").eqNullSafe(F.col("first_key"))
-    whole = {
-        "all": lambda start: F.col("copies") > 1,
-        "later": lambda start: ~(same & (start == F.col("first_start"))),
-        "later texts": lambda start: ~same,
-    }[remove]
-    full = F.array(F.struct(F.lit(0).cast("long").alias("from"), (F.col("windows") + length - 1).alias("to")))
-    inner = F.coalesce("inner", F.array().cast("array<struct<from:long,to:long>>"))
-    placed = lambda start: F.transform(F.when(whole(start), full).otherwise(inner), lambda s: F.struct((start + s["from"]).alias("start"), (start + s["to"]).alias("end")))
-    spans = marks.join(first.where("copies > 1 or inner is not null"), ["anchor", "content"]).select("_row", F.flatten(F.transform("starts", placed)).alias("own"))
+    found = texts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards))).applyInPandas(look, "anchor long, content long, copy int, from long, to long")
+    of_copy = lambda k: F.collect_set(F.when(F.col("copy") == k, F.struct("from", "to")))
+    found = found.groupBy("anchor", "content").agg(of_copy(0).alias("in_first"), of_copy(1).alias("in_others"))
+
+    # What the search found in the last copy holds for all but the first.
+    found = found.join(distinct.select("anchor", "content", "first"), ["anchor", "content"])
+    same_text = F.col("key").eqNullSafe(F.col("first.key"))
+    is_first = (lambda start: same_text) if remove == "later texts" else (lambda start: same_text & (start == F.col("first.start")))
+    placed = lambda start: F.transform(F.when(is_first(start), F.col("in_first")).otherwise(F.col("in_others")), lambda s: F.struct((start + s["from"]).alias("start"), (start + s["to"]).alias("end")))
+    spans = marks.join(found, ["anchor", "content"]).select("_row", F.flatten(F.transform("starts", placed)).alias("own"))
     spans = spans.where(F.size("own") > 0).groupBy("_row").agg(F.flatten(F.collect_list("own")).alias("_spans"))
     return docs.join(spans, "_row", "left").drop("_row")
 

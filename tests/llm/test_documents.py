@@ -221,6 +221,13 @@ def test_divided_groups_give_the_same_passages(docs, monkeypatch, keep_first):
     assert (rows(suffix_array.remove_repeated(docs, 100, keep_first)), rows(fm_index.remove_earlier_words(docs, 20))) == whole
 
 
+@pytest.mark.parametrize("remove", ["all", "later", "later texts"])
+def test_only_the_search_reports_repeats(docs, remove):
+    nothing = lambda values, bounds, owner: (np.zeros(0, np.int64), np.zeros(0, np.int64))
+    got = passages.repeated_passages(docs, suffix_array.text_bytes, 100, 32, nothing, remove, 10_000)
+    assert got.count() == len(ROWS) and got.where("_spans is not null").count() == 0
+
+
 def test_contamination_equals_all_windows(spark, docs, monkeypatch):
     lower = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))
