@@ -219,20 +219,24 @@ def repeated_passages(docs: DataFrame, symbols: Symbols, length: int, gram: int,
 
 
 def suffix_ranks(rank: np.ndarray, step: int, depth: int) -> list[tuple[int, np.ndarray]]:
-    """Ranks of all suffixes by their first ``step``, 2 * ``step``, ... symbols, up to ``depth`` at least or until all differ.
+    """Ranks of all suffixes by more and more of their first symbols (``step`` at first), up to ``depth`` at least or until all differ.
 
-    ``rank`` orders the suffixes by their first ``step`` symbols. Prefix doubling: each round sorts
-    pairs of ranks from the round before.
+    ``rank`` orders the suffixes by their first ``step`` symbols. Each round sorts by as many successive
+    ranks from the round before as fit into one number: two at least, hence prefix doubling or faster.
     """
     n, levels = len(rank), [(step, rank)]
-    while step < depth and n and rank.max() + 1 < n:
-        pair = rank.astype(np.int64) * (n + 1)
-        pair[:-step] += rank[step:] + 1
-        order = np.argsort(pair)
+    while step < depth and n and (top := int(rank.max()) + 1) < n:
+        bits = top.bit_length()
+        times = max(2, min(63 // bits, -(-depth // step)))
+        key = rank.astype(np.int64) + 1
+        for k in range(1, times):
+            key <<= bits
+            key[: max(n - k * step, 0)] |= rank[k * step :] + 1
+        order = np.argsort(key)
+        key = key[order]
         new = np.empty(n, np.int32)
-        sorted_ = pair[order]
-        new[order] = np.concatenate([[0], np.cumsum(sorted_[1:] != sorted_[:-1])])
-        rank, step = new, 2 * step
+        new[order] = np.concatenate([[0], np.cumsum(key[1:] != key[:-1])])
+        rank, step = new, times * step
         levels.append((step, rank))
     return levels
 

@@ -40,10 +40,13 @@ def _packed(values: np.ndarray) -> np.ndarray:
 def _common(packed: np.ndarray, levels: list[tuple[int, np.ndarray]], a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Length of the common prefix of suffixes a and b, as far as the levels tell."""
     size, n = np.zeros(len(a), np.int64), len(packed)
+    above = 2 * levels[-1][0]
     for step, rank in reversed(levels):
-        x, y = a + size, b + size
-        inside = (x < n) & (y < n)
-        size += step * (inside & (rank[np.minimum(x, n - 1)] == rank[np.minimum(y, n - 1)]))
+        for _ in range(above // step - 1):
+            x, y = a + size, b + size
+            inside = (x < n) & (y < n)
+            size += step * (inside & (rank[np.minimum(x, n - 1)] == rank[np.minimum(y, n - 1)]))
+        above = step
     x, y = np.minimum(a + size, n - 1), np.minimum(b + size, n - 1)
     differ = packed[x] ^ packed[y]
     rest = sum(((differ >> np.uint64(64 - 8 * k)) == 0).astype(np.int64) for k in range(1, 8))
