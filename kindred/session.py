@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,28 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+_recorders: list[list[str]] = []
+
+
+@contextmanager
+def recorded_copies() -> Iterator[list[str]]:
+    """Collect the folders that :func:`cut_lineage` writes inside the block, for :func:`remove_copies`."""
+    made: list[str] = []
+    _recorders.append(made)
+    try:
+        yield made
+    finally:
+        _recorders.remove(made)
+
+
+def remove_copies(spark: SparkSession, made: list[str]) -> None:
+    """Delete written copies that nothing reads any more. ``made`` comes from :func:`recorded_copies` and is emptied."""
+    jvm = spark.sparkContext._jvm
+    while made:
+        path = jvm.org.apache.hadoop.fs.Path(made.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table in the shared work folder and continue from the copy.
 
@@ -44,6 +68,8 @@ def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     the plan that follows starts from the table instead of the whole lineage.
     """
     path = new_run_dir(df.sparkSession, purpose)
+    for made in _recorders:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
