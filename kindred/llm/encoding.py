@@ -21,6 +21,8 @@ REMEMBERED_WORDS = 2_000_000
 REMEMBERED_IDS = 16_000_000
 """Distinct words, and ids in them, that a worker remembers; when full, it starts afresh."""
 
+RECENT_WORDS = 20_000
+
 LEARNED_BYTES = 1 << 18
 """New words encoded in one call."""
 
@@ -37,7 +39,7 @@ class Encoder:
 
     Byte-level pair merging is the slow part and most words repeat, so texts are cut into pieces
     and only those not seen lately are encoded. Pieces are known by their 64-bit hashes.
-    Strings that look like special tokens are encoded as ordinary text.
+    A string that spells a special token becomes that token, as the tokenizer has it.
     """
 
     def __init__(self, path: str):
@@ -45,22 +47,41 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a token is spelled with one character a byte
         self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._forget()
 
     def _forget(self) -> None:
-        self.hashes = np.zeros(0, np.uint64)  # of the known pieces, ascending
-        self.starts = self.sizes = np.zeros(0, np.int64)  # where their ids stand
+        # Known pieces: their hashes (ascending), and where their ids stand. New ones go to the second,
+        # small table, which joins the first when it has grown.
+        self.known = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))] * 2
         self.ids, self.n_ids = np.zeros(1 << 20, np.uint32), 0
 
+    def _recall(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each piece stand, and their number; -1 for a piece that is not known."""
+        starts, sizes = np.full(len(hashes), -1), np.full(len(hashes), -1)
+        for known, start, size in self.known:
+            if len(known):
+                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                found = known[at] == hashes
+                starts[found], sizes[found] = start[at[found]], size[at[found]]
+        return starts, sizes
+
+    def _remember(self, *new: np.ndarray) -> None:
+        old, recent = self.known
+        at = np.searchsorted(recent[0], new[0])
+        recent = tuple(np.insert(x, at, y) for x, y in zip(recent, new))
+        if len(recent[0]) > RECENT_WORDS + len(old[0]) // 4:
+            at = np.searchsorted(old[0], recent[0])
+            old, recent = tuple(np.insert(x, at, y) for x, y in zip(old, recent)), tuple(x[:0] for x in recent)
+        self.known = [old, recent]
+
     def _encode(self, raw: bytes) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([raw.decode()], add_special_tokens=False)[0].ids, np.uint32)
 
-    def _learn(self, hashes: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
-        """Encode new pieces (hashes ascending) and remember their ids."""
+    def _learn(self, hashes: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode new pieces (hashes ascending), remember their ids and tell where they stand, as :meth:`_recall` does."""
         # Pieces with white space in front and none behind stay apart when joined: they are encoded
         # together and told apart by the lengths of their tokens.
         joined = ~NOT_SPACE[data[start]] & _ENDS_PIECE[data[end - 1]]
@@ -85,14 +106,14 @@ class Encoder:
             self.ids = np.concatenate([self.ids, np.zeros(max(len(new), len(self.ids)), np.uint32)])
         self.ids[self.n_ids : self.n_ids + len(new)] = new
         self.n_ids += len(new)
-        at = np.searchsorted(self.hashes, hashes)
-        self.hashes, self.starts, self.sizes = (np.insert(x, at, y) for x, y in ((self.hashes, hashes), (self.starts, starts), (self.sizes, sizes)))
+        self._remember(hashes, starts, sizes)
+        return starts, sizes
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a block end to end (unsigned 32 bits), and each text's bounds among them (n + 1 values)."""
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
-        if len(self.hashes) > REMEMBERED_WORDS or self.n_ids > REMEMBERED_IDS:
+        if len(self.known[0][0]) > REMEMBERED_WORDS or self.n_ids > REMEMBERED_IDS:
             self._forget()
         begins = np.zeros(len(data) + 1, bool)
         begins[1:-1] = _ENDS_PIECE[data[:-1]] & ~NOT_SPACE[data[1:]]
@@ -100,13 +121,12 @@ class Encoder:
         edges = np.flatnonzero(begins)
         start, end = edges[:-1], edges[1:]
         hashes, first, piece = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
-        at = np.searchsorted(self.hashes, hashes)
-        new = np.flatnonzero(np.append(self.hashes, np.uint64(0))[at] != hashes)
+        starts, sizes = self._recall(hashes)
+        new = np.flatnonzero(starts < 0)
         if len(new):
-            self._learn(hashes[new], data, start[first[new]], end[first[new]])
-            at = np.searchsorted(self.hashes, hashes)
-        sizes = self.sizes[at][piece]
-        ids = self.ids[concat_ranges(self.starts[at][piece], sizes)]
+            starts[new], sizes[new] = self._learn(hashes[new], data, start[first[new]], end[first[new]])
+        sizes = sizes[piece]
+        ids = self.ids[concat_ranges(starts[piece], sizes)]
         return ids, np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(edges, bounds)]
 
 

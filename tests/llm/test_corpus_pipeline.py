@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from kindred.llm.text import table
-from kindred.session import cut_lineage
+from kindred.session import cut_lineage, local_path
 
 
 def test_stages_only_take_away(spark, sf0001):
@@ -31,3 +35,22 @@ def test_stages_decide_by_row(spark, tmp_path):
     copies = frame([(None, one), (None, one), (7, two), (7, two), (None, three), (3, three), (4, three)])
     for stage in (corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.cut_repeated_passages):
         assert left(stage(spark, copies, root)) == sorted([(None, one), (7, two), (3, three)], key=str)
+
+
+def test_extra_columns_stay_and_empty_tables_pass(spark, sf0001, tmp_path):
+    names = ("score", "kept", "n_removed", "predicted")
+    docs = table(spark, sf0001, "documents").withColumns({c: F.concat(F.lit(c), F.col("doc_id")) for c in names})
+    for rows in (docs, docs.limit(0)):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            rows = cut_lineage(stage(spark, rows, sf0001))
+            assert rows.columns == docs.columns and all(r[c] == f"{c}{r['doc_id']}" for r in rows.collect() for c in names)
+        assert (corpus_pipeline.STAGES[-1][1](spark, rows, sf0001).count() > 0) == (rows.count() > 0)
+
+
+def test_stages_remove_the_tables_of_the_one_before(spark, sf0001):
+    docs, seen = table(spark, sf0001, "documents"), []
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = cut_lineage(stage(spark, docs, sf0001))
+        assert not any(os.path.exists(local_path(p)) for p in seen) and docs.count() > 0
+        seen += corpus_pipeline._left_over
+    assert seen

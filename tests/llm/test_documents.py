@@ -37,7 +37,6 @@ def ids():
     from tokenizers import Tokenizer
 
     own = Tokenizer.from_file(encoding.tokenizer_path())
-    own.encode_special_tokens = True
     return {i: own.encode(t or "", add_special_tokens=False).ids for i, t, *_ in ROWS}
 
 
@@ -48,13 +47,19 @@ def by_id(frame, key="doc_id"):
     return found
 
 
-def test_encoder_equals_the_tokenizer_on_odd_white_space():
-    own = encoding.Encoder(encoding.tokenizer_path())
-    texts = ["a  b\n\n c\t\td  ", "\xa0 x  y \x1c z,\x1c  'sx 12ab <|endoftext|> \r\n\r\n  q", "", "  ", "x\u3000\u3000 y \u2028 z", "a\xa0  b"]
-    block = next(blocks(iter([pa.record_batch([pa.array(texts)], names=["text"])])))
-    found, bounds = own.encode(block.data, block.bounds)
-    for k, text in enumerate(texts):
-        assert found[bounds[k] : bounds[k + 1]].tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
+def test_encoder_equals_the_tokenizer_on_odd_white_space_and_special_tokens(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(encoding, "RECENT_WORDS", 3)
+    own, plain = encoding.Encoder(encoding.tokenizer_path()), Tokenizer.from_file(encoding.tokenizer_path())
+    texts = ["a  b\n\n c\t\td  ", "\xa0 x  y \x1c z,\x1c  'sx 12ab <|endoftext|> \r\n\r\n  q", "", "  ", "x\u3000\u3000 y \u2028 z", "a\xa0  b",
+             "<|endoftext|>", "a<|endoftext|>b  <|endoftext|> c <|endoftext|>\n\nd <|endoftext |> <|endoftext|><|endoftext|>"]
+    for order in (texts, texts[::-1] + ["new words too", *texts]):  # the second time most pieces are known
+        block = next(blocks(iter([pa.record_batch([pa.array(order)], names=["text"])])))
+        found, bounds = own.encode(block.data, block.bounds)
+        for k, text in enumerate(order):
+            assert found[bounds[k] : bounds[k + 1]].tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert 50256 in found
 
 
 def test_token_shards_round_trip(spark, docs, ids):
