@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kindred.llm.text import Block, blocks, concat_ranges, merge_spans, span_hashes
-from kindred.session import cut_lineage, ship_package
+from kindred.session import cut_lineage, recorded_copies, remove_copies, ship_package
 
 Symbols = Callable[[Block], tuple[np.ndarray, np.ndarray]]
 """Gives the symbols of a block's texts end to end and the number of symbols before each text."""
@@ -33,6 +33,9 @@ Search = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.nda
 """Takes symbols of segments, their bounds and owners (ascending); gives the windows to remove as (segment, start)."""
 
 
+MARKED_BYTES = 1 << 17
+"""Text that is cut into segments at once: small enough for the arrays made from it to stay in the processor's cache."""
+
 FAN_OUT = 8
 """An oversized group's windows are divided by place into so many parts at a time."""
 
@@ -132,7 +135,7 @@ def repeated_passages(docs: DataFrame, symbols: Symbols, length: int, gram: int,
         """Segments whose anchor occurs more than once, a row for each text and content, and the distinct ones among them."""
 
         def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in blocks(batches):
+            for block in blocks(batches, limit=MARKED_BYTES):
                 found = segments(*symbols(block), length, gram, large)
                 # A text that repeats itself has many equal segments: they are one row with all their starts.
                 order = np.lexsort([found["start"], found["content"], found["text"]])
@@ -147,16 +150,19 @@ def repeated_passages(docs: DataFrame, symbols: Symbols, length: int, gram: int,
 
         marks = docs.select("_row", F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
             mark, f"_row long, key {key_type}, starts array<long>, windows long, anchor long, content long")
-        marks = cut_lineage(marks, "segments")
+        with recorded_copies() as all_segments:
+            marks = cut_lineage(marks, "segments")
         repeated = marks.groupBy("anchor").agg(F.sum(F.size("starts")).alias("n")).where("n > 1").select("anchor")
         marks = cut_lineage(marks.join(repeated, "anchor", "left_semi"), "repeated-segments")
+        remove_copies(docs.sparkSession, all_segments)
         copy = lambda place: F.struct("key", F.element_at("starts", place).alias("start"), "_row", "windows")
         distinct = marks.groupBy("anchor", "content").agg(F.min(copy(1)).alias("first"), F.max(copy(-1)).alias("last"))
         return marks, cut_lineage(distinct, "distinct-segments")
 
     whole_groups = marks, distinct = repeated_segments()
     large = np.zeros(0, np.int64)
-    size = 2 * (F.col("first.windows") + length - 1)
+    copies = F.array_distinct(F.array("first", "last"))
+    size = F.size(copies) * (F.col("first.windows") + length - 1)
     while True:
         sizes = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.sum(size).alias("size"))
         over = sizes.where((F.col("n") > 1) & (F.col("size") > shard_symbols)).select("anchor").toPandas()  # at most one for each full shard
@@ -166,7 +172,6 @@ def repeated_passages(docs: DataFrame, symbols: Symbols, length: int, gram: int,
         divided = docs.sparkSession.createDataFrame(pd.DataFrame({"anchor": large}), "anchor long")
         marks, distinct = (whole.join(F.broadcast(divided), "anchor", "left_anti").unionByName(parts) for whole, parts in zip(whole_groups, repeated_segments(large)))
     shards = max(1, -(-(distinct.agg(F.sum(size)).first()[0] or 0) // shard_symbols))
-    copies = F.array_distinct(F.array("first", "last"))
     wanted = distinct.select("anchor", "content", F.posexplode(copies).alias("copy", "at"))
     wanted = wanted.groupBy("at._row").agg(F.collect_list(F.struct("anchor", "content", "copy", "at.start", "at.windows")).alias("wanted"))
 
