@@ -120,12 +120,13 @@ def search_repeated(search: Search, values: np.ndarray, bounds: np.ndarray, owne
 
 
 def repeated_passages(docs: DataFrame, symbols: Symbols, length: int, gram: int, search: Search, remove: str, shard_symbols: int,
-                      key: str = "doc_id", text: str = "text") -> DataFrame:
+                      key: str = "doc_id", text: str = "text", at_once: int | None = None) -> DataFrame:
     """``docs`` with ``_spans`` added: the symbol ranges to remove from each text, in any order, null if none.
 
     ``remove`` says which copies of a window go: "all", "later" (every one but the first by key
     and place) or "later texts" (those that also begin in a text with a smaller key). ``search``
-    must follow the same rule. Repeated rows, with key and text, are each other's copies under "all" only.
+    must follow the same rule, and gets ``at_once`` symbols on average (``shard_symbols`` by default, the most
+    that one anchor may have). Repeated rows, with key and text, are each other's copies under "all" only.
     """
     ship_package(docs.sparkSession)
     docs = docs.withColumn("_row", F.xxhash64(key, text))
@@ -171,7 +172,7 @@ def repeated_passages(docs: DataFrame, symbols: Symbols, length: int, gram: int,
         large = np.union1d(large, over["anchor"].to_numpy(np.int64))
         divided = docs.sparkSession.createDataFrame(pd.DataFrame({"anchor": large}), "anchor long")
         marks, distinct = (whole.join(F.broadcast(divided), "anchor", "left_anti").unionByName(parts) for whole, parts in zip(whole_groups, repeated_segments(large)))
-    shards = max(1, -(-(distinct.agg(F.sum(size)).first()[0] or 0) // shard_symbols))
+    shards = max(1, -(-(distinct.agg(F.sum(size)).first()[0] or 0) // (at_once or shard_symbols)))
     wanted = distinct.select("anchor", "content", F.posexplode(copies).alias("copy", "at"))
     wanted = wanted.groupBy("at._row").agg(F.collect_list(F.struct("anchor", "content", "copy", "at.start", "at.windows")).alias("wanted"))
 

@@ -21,6 +21,8 @@ from kindred.llm.text import Block, blocks, table
 LENGTH = 400
 GRAM = 32
 SHARD_BYTES = 2 << 20
+SEARCHED_BYTES = 1 << 19
+"""Segments searched at once, on average: sorting is faster while its arrays stay in the processor's cache."""
 
 
 def text_bytes(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -105,7 +107,7 @@ def repeated_bytes(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fal
         again = earlier >= length if keep_first else np.maximum(earlier, later) >= length
         return segment[again], start[again]
 
-    return repeated_passages(docs, text_bytes, length, min(GRAM, length), search, "later" if keep_first else "all", SHARD_BYTES, key, text)
+    return repeated_passages(docs, text_bytes, length, min(GRAM, length), search, "later" if keep_first else "all", SHARD_BYTES, key, text, min(SEARCHED_BYTES, SHARD_BYTES))
 
 
 def remove_repeated(docs: DataFrame, length: int = LENGTH, keep_first: bool = True, text: str = "text", key: str = "doc_id") -> DataFrame:
