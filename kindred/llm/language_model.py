@@ -1,18 +1,20 @@
 """Score texts with a hidden Markov language model learned from the corpus.
 
 Hidden states stand for kinds of text (languages, registers); each word comes from the state at
-its place. The frequent words are observed as themselves and all others as one of 256 kinds by
-their last letters, within which a word has its share of the corpus counts. So the model gives
-every possible word a probability, while what the states must learn has a fixed size.
-
-Words are counted over the whole training corpus. Training repeats Baum-Welch steps: each task
-computes expected counts on its documents, Spark adds them up, and the driver normalises sums
-whose size does not depend on the corpus.
+its place. Every word of the corpus has expected counts of its own by state, and texts are read
+whole, so what is learned grows with the corpus.
+
+The corpus is stored once as blocks of documents with the distinct words of each block. One
+Baum-Welch pass is one job of two shuffles: blocks compute expected counts for their words, the
+counts of a word meet in the part of the vocabulary that its hash falls in, and their sums go back
+to the blocks that hold the word. A shuffled row carries the words that one block has in one part.
+The driver sees only totals by state and moves between states.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,277 +25,359 @@ from pyspark.sql import functions as F
 
 from kindred.llm.quality import fold
 from kindred.llm.text import LOWER, NOT_SPACE, Block, blocks, concat_ranges, span_hashes, table, word_bounds
-from kindred.session import cut_lineage, ship_package
+from kindred.session import cut_lineage, recorded_copies, remove_copies, ship_package
 
 STATES = 8
 PASSES = 6
-FREQUENT = 60_000
-"""Words observed as themselves, at most."""
-COUNTED = 1_000_000
-"""Words whose counts every task holds, at most; counts of rarer words are joined."""
-KINDS = 256
-PASSAGE = 256
-"""Training reads documents in passages of so many tokens; scoring reads each in one piece."""
 PRIOR = 2_000.0
 """Every state starts with so many words of the corpus's average text."""
+AVERAGE = 0.02
+"""Share of average text in what every state says; words too rare to tell states apart need it."""
+BLOCK_TOKENS = 2_000_000
+"""Tokens of a block, about; a longer text is a block of its own."""
+PART_WORDS = 500_000
+"""Words that blocks send to one part of the vocabulary, about; more words make more parts."""
+PASSAGE = 1024
+"""Longer texts are computed in passages side by side, with the states carried exactly over their edges."""
+BATCH = 500_000
+"""Tokens computed at once."""
 
 END = np.uint64(0)  # the token after each text; no word has this code
 
 
 def word_codes(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all tokens, A-Z in lower case, each text followed by END, and the tokens before each text.
-
-    A code is a 56-bit hash of the word with its kind in the low 8 bits.
-    """
+    """64-bit hashes of all tokens, A-Z in lower case, each text followed by END, and the number of tokens of each text."""
     data = LOWER[block.data]
     start, end, first = word_bounds(data, block.bounds, NOT_SPACE)
-    last, second = data[end - 1].astype(np.uint64), data[np.maximum(end - 2, start)].astype(np.uint64)
-    codes = (span_hashes(data, start, end) | np.uint64(1 << 63)) & ~np.uint64(KINDS - 1) | (last * np.uint64(31) + second) % np.uint64(KINDS)
-    return np.insert(codes, first[1:], END), first + np.arange(len(first))
+    return np.insert(span_hashes(data, start, end), first[1:], END), np.diff(first) + 1
 
 
-def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
-    """code and n for every distinct token of ``docs``, END included."""
+def pack(places: np.ndarray) -> bytes:
+    """Compress whole numbers below 2**32, most of them small."""
+    return pa.compress(np.ascontiguousarray(places.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), "zstd", asbytes=True)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-            codes, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.record_batch([pa.array(codes.view(np.int64)), pa.array(n)], names=["code", "n"])
 
-        held = []
-        for block in blocks(batches):
-            held.append(word_codes(block)[0])
-            if sum(map(len, held)) > 2_000_000:
-                yield counted(held)
-                held = []
-        if held:
-            yield counted(held)
+def unpack(packed: pa.Buffer, n: int) -> np.ndarray:
+    raw = np.frombuffer(pa.decompress(packed, 4 * n, "zstd"), np.uint8)
+    return np.ascontiguousarray(raw.reshape(4, n).T).view("<u4").ravel().astype(np.int64)
 
-    return docs.select(F.col(text).alias("text")).mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
+def store_blocks(docs: DataFrame, key: str, text: str, held_out: str) -> DataFrame:
+    """Write the corpus as blocks of documents that are all held out or all not.
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """Corpus counts: ``codes`` (ascending) of the more frequent words with their ``counts`` and ``classes``.
-
-    A class below ``n_frequent`` is a word of its own, the others are kinds. ``mass`` is each
-    kind's total of count + 0.5, with 0.5 for words never seen.
+    ``words`` are a block's distinct tokens in ascending order and ``n`` their counts; ``places``
+    gives each token's word by its rank in descending order of ``n``.
     """
+    limit = BLOCK_TOKENS
 
-    codes: np.ndarray
-    counts: np.ndarray
-    classes: np.ndarray
-    n_frequent: int
-    mass: np.ndarray
-    tokens: int
-    distinct: int
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = {False: [], True: []}
+        number = TaskContext.get().partitionId() << 32
+
+        def stored(held: bool) -> pa.RecordBatch:
+            nonlocal number
+            codes, sizes, ids = zip(*waiting[held])
+            waiting[held] = []
+            words, place, n = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
+            rank = np.empty(len(words), np.int64)
+            rank[by_count(n)] = np.arange(len(words))
+            number += 1
+            ids = pa.concat_arrays(ids)
+            return pa.record_batch({
+                "block": pa.array([number]), "held_out": pa.array([held]), "n_tokens": pa.array([len(place)]), "n_words": pa.array([len(words)]),
+                "ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), "sizes": pa.array([np.concatenate(sizes).astype("<i8").tobytes()]),
+                "places": pa.array([pack(rank[place])]), "words": pa.array([words.tobytes()]), "n": pa.array([n.astype("<u4").tobytes()])})
+
+        for block in blocks(batches):
+            codes, sizes = word_codes(block)
+            flags = block.rows.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
+            for held in np.unique(flags).tolist():
+                chosen = flags == held
+                waiting[held].append((codes[np.repeat(chosen, sizes)], sizes[chosen], block.rows.column("key").filter(pa.array(chosen))))
+                if sum(len(codes) for codes, *_ in waiting[held]) >= limit:
+                    yield stored(held)
+        for held in (False, True):
+            if waiting[held]:
+                yield stored(held)
+
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"))
+    return cut_lineage(rows.mapInArrow(run, f"block long, held_out boolean, n_tokens long, n_words long, ids array<{docs.schema[key].dataType.simpleString()}>, "
+                                            "sizes binary, places binary, words binary, n binary"), "text-blocks")
 
-    def look_up(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Class and count of each token; count -1 if it is not held here."""
-        if not len(self.codes):
-            return (codes % np.uint64(KINDS)).astype(np.int64), np.full(len(codes), -1)
-        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
-        held = self.codes[at] == codes
-        return np.where(held, self.classes[at], self.n_frequent + (codes % np.uint64(KINDS)).astype(np.int64)), np.where(held, self.counts[at], -1)
-
-
-def build_vocabulary(counts: DataFrame) -> Vocabulary:
-    """Collect the most frequent words, at most COUNTED of them, and the totals of all."""
-    sizes = counts.groupBy(F.floor(F.log2("n") * 16).alias("size")).agg(F.count("*").alias("words"), F.sum("n").alias("tokens"), F.min("n").alias("least"))
-    sizes = sizes.orderBy(F.desc("size")).toPandas()  # about a thousand rows for any corpus
-    held = sizes[sizes["words"].cumsum() <= COUNTED]
-    least = int(held["least"].iloc[-1]) if len(held) else 1 << 62
-    rows = counts.where(F.col("n") >= least).toPandas()
-    codes, n = rows["code"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
-    order = np.argsort(codes)
-    codes, n = codes[order], n[order]
-    kinds = (codes % np.uint64(KINDS)).astype(np.int64)
-    own = np.zeros(len(codes), bool)
-    own[np.lexsort([codes, -n])[:FREQUENT]] = True
-    own |= codes == END
-    classes = np.where(own, np.cumsum(own) - 1, own.sum() + kinds)
-    rest = counts.where((F.col("n") < least)).groupBy(F.pmod("code", F.lit(KINDS)).alias("kind")).agg(F.sum(F.col("n") + 0.5).alias("mass")).toPandas()
-    mass = 0.5 + np.bincount(kinds[~own], n[~own] + 0.5, KINDS) + np.bincount(rest["kind"].astype(int), rest["mass"].astype(float), KINDS)
-    return Vocabulary(codes, n, classes, int(own.sum()), mass, int(sizes["tokens"].sum()), int(sizes["words"].sum()))
+
+def by_count(n: np.ndarray) -> np.ndarray:
+    """Words in the order that ``places`` counts them."""
+    return np.argsort(-n.astype(np.int64), kind="stable")
 
 
 @dataclass(frozen=True)
 class Model:
-    """``start`` and ``moves`` between states, and ``emit``: a row for each class and a last one of ones, for padding."""
+    """``start`` of texts and ``moves`` between states, and the training tokens that each state explains.
+
+    ``totals`` are all of them and ``rare`` those whose word occurs once. ``tokens`` and
+    ``distinct`` count all training tokens and their words.
+    """
 
     start: np.ndarray
     moves: np.ndarray
-    emit: np.ndarray
-
-    def log_likelihood(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Natural logarithm of each sequence's probability, by the scaled forward recursion over its whole length."""
-        size = np.diff(first)
-        order = np.argsort(-size, kind="stable")
-        at, size = first[:-1][order], size[order]
-        active = np.searchsorted(-size, -np.arange(size[0] if len(size) else 0), side="left")  # sequences longer than t
-        out, state = np.zeros(len(size)), None
-        for t, n in enumerate(active.tolist()):
-            state = (self.start if t == 0 else state[:n] @ self.moves) * self.emit[classes[at[:n] + t]]
-            scale = state.sum(axis=1)
-            state = state / scale[:, None]
-            out[:n] += np.log(scale)
-        result = np.zeros(len(size))
-        result[order] = out
-        return result
-
-    def expected_counts(self, observed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Baum-Welch counts of starts, moves and emissions on sequences of one length (rows: places, padded at the end)."""
-        steps, n = observed.shape
-        likely = self.emit[observed]
-        ahead, scale = np.empty_like(likely), np.empty((steps, n, 1))
-        for t in range(steps):
-            np.multiply(self.start if t == 0 else ahead[t - 1] @ self.moves, likely[t], out=ahead[t])
-            scale[t] = ahead[t].sum(axis=1, keepdims=True)
-            ahead[t] /= scale[t]
-        moves, back, real = np.zeros_like(self.moves), np.ones((n, len(self.start))), observed < len(self.emit) - 1
-        for t in range(steps - 1, 0, -1):
-            come = likely[t] * back / scale[t]
-            ahead[t] *= back
-            moves += ahead[t - 1].T @ (come * real[t][:, None])
-            back = come @ self.moves.T
-        ahead[0] *= back
-        flat = observed.ravel()
-        emitted = np.stack([np.bincount(flat, ahead[:, :, k].ravel(), len(self.emit)) for k in range(len(self.start))], axis=1)
-        return ahead[0].sum(axis=0), moves * self.moves, emitted[:-1]
-
-
-def first_model(average: np.ndarray, states: int) -> Model:
-    """States that prefer random words, so that training can tell them apart, and seldom change."""
-    rng = np.random.default_rng(7)
-    emit = average[:, None] * np.exp(rng.normal(size=(len(average), states)))
-    moves = np.full((states, states), 0.02 / max(1, states - 1))
-    np.fill_diagonal(moves, 0.98 if states > 1 else 1.0)
-    return Model(np.full(states, 1 / states), moves, np.vstack([emit / emit.sum(axis=0), np.ones(states)]))
+    totals: np.ndarray
+    rare: np.ndarray
+    tokens: int
+    distinct: int
+    passage: int = PASSAGE
+
+    def lifts(self, counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """How much likelier each state makes a word than the average text does.
+
+        ``shares`` divides a word's ``counts`` over the states. As in the average text every word,
+        and one for all unseen ones, is counted half a time more, but more than that in states
+        where rare words are common. Weighted with the average text's probabilities, a state's
+        lifts have a mean of 1.
+        """
+        counts, half = counts[:, None].astype(np.float64), 0.5 * (self.distinct + 1)
+        own = (shares * counts + PRIOR * counts / max(self.tokens, 1)) / (self.totals + PRIOR) * self.tokens
+        novel = (self.rare + 1) / (self.totals + PRIOR) * (self.tokens + PRIOR) / (self.rare.sum() + 1)
+        own = (own + 0.5 * novel) * (self.tokens + half) / (self.tokens + half * novel)
+        return (1 - AVERAGE) * own / (counts + 0.5) + AVERAGE
+
+    def forward(self, likely: np.ndarray, enter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Scaled forward recursion over (places, states, sequences): states given the text so far, and each token's lift."""
+        ahead, scale, moves = np.empty_like(likely), np.empty((len(likely), likely.shape[2]), likely.dtype), self.moves.T.astype(likely.dtype)
+        for t, (now, total) in enumerate(zip(ahead, scale)):
+            np.multiply(moves @ ahead[t - 1] if t else enter, likely[t], out=now)
+            now.sum(axis=0, out=total)
+            now /= total
+        return ahead, scale
+
+    def passages(self, lifts: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> Passages:
+        """Cut texts into passages and find the states at their edges from the texts on both sides."""
+        states = len(self.start)
+        pieces = -(-sizes // self.passage)
+        last = np.cumsum(pieces)
+        number = concat_ranges(np.zeros(len(pieces), np.int64), pieces)
+        at = np.repeat(np.cumsum(sizes) - sizes, pieces) + number * self.passage
+        size = np.minimum(np.repeat(sizes, pieces) - number * self.passage, self.passage)
+        n = len(at)
+        out = Passages(np.vstack([lifts, np.ones(states, lifts.dtype)]), places, at, size, np.repeat(np.arange(len(sizes)), pieces), number == 0,
+                       np.tile(self.start, (n, 1)), np.zeros((n, states)), np.ones((n, states)))
+        long = np.repeat(pieces > 1, pieces)
+        if not long.any():
+            return out
+        through = np.zeros((n, states, states))  # from the state at a passage's first token to that at its last
+        for some in out.batches(np.flatnonzero(long), BATCH // states):
+            _, likely = out.observed(some)
+            ahead, scale = self.forward(np.repeat(likely, states, axis=2), np.tile(np.eye(states, dtype=lifts.dtype), len(some)))
+            logs = np.log(scale.astype(np.float64)).sum(axis=0).reshape(-1, states)
+            through[some] = np.exp(logs - logs.max(axis=1, keepdims=True))[:, :, None] * ahead[-1].T.reshape(-1, states, states)
+        for k in range(1, int(pieces.max())):
+            now = (last - pieces + k)[pieces > k]
+            state = np.einsum("ni,nij->nj", out.enter[now - 1], through[now - 1])
+            out.before[now] = state / state.sum(axis=1, keepdims=True)
+            out.enter[now] = out.before[now] @ self.moves
+        for k in range(int(pieces.max()) - 1, 0, -1):
+            now = (last - pieces + k)[pieces > k]
+            value = np.einsum("nij,nj->ni", through[now], out.leave[now]) @ self.moves.T
+            out.leave[now - 1] = value / (out.before[now] * value).sum(axis=1, keepdims=True)
+        return out
 
+    def log_lifts(self, lifts: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """log10 of how much likelier the model makes each whole text than the average text does."""
+        cut = self.passages(lifts, places, sizes)
+        out = np.zeros(len(sizes))
+        for some in cut.batches(np.arange(len(cut.at)), BATCH):
+            _, scale = self.forward(cut.observed(some)[1], cut.enter[some].T)
+            np.add.at(out, cut.of[some], np.log10(scale).sum(axis=0))
+        return out
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, key: str, text: str, held_out: str) -> DataFrame:
-    """Store the corpus as classes: a row for each block of documents, with what scoring needs besides."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    def expected_counts(self, lifts: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Baum-Welch counts over whole texts: starts, moves, and each word's tokens by state."""
+        cut = self.passages(lifts, places, sizes)
+        starts, moves, words = np.zeros(len(self.start)), np.zeros(self.moves.shape), np.zeros((len(lifts), len(self.start)))
+        change = self.moves.astype(lifts.dtype)
+        for some in cut.batches(np.arange(len(cut.at)), BATCH):
+            observed, likely = cut.observed(some)
+            ahead, scale = self.forward(likely, cut.enter[some].T.astype(lifts.dtype))
+            before, back = cut.before[some].T.astype(lifts.dtype), cut.leave[some].T.astype(lifts.dtype)
+            ended = np.searchsorted(cut.size[some], np.arange(len(observed)), side="right")  # a batch is in ascending order of size
+            for t in range(len(observed) - 1, -1, -1):
+                come = likely[t] * back
+                come /= scale[t]
+                ahead[t] *= back
+                moves += (ahead[t - 1] if t else before)[:, ended[t] :] @ come[:, ended[t] :].T
+                back = change @ come
+            starts += ahead[0][:, cut.first[some]].sum(axis=1)
+            for k in range(len(starts)):
+                words[:, k] += np.bincount(observed.ravel(), ahead[:, k].ravel(), len(lifts) + 1)[:-1]
+        return starts, moves * self.moves, words
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shared.value
-        base = np.log10(words.tokens + 0.5 * (words.distinct + 1))
-        for number, block in enumerate(blocks(batches)):
-            codes, first = word_codes(block)
-            classes, counts = words.look_up(codes)
-            of = np.repeat(np.arange(len(first) - 1), np.diff(first))
-            held, kind = counts >= 0, classes - words.n_frequent
-            share = np.where(held & (kind >= 0), np.log10(np.maximum(counts, 0) + 0.5) - np.log10(words.mass[np.maximum(kind, 0)]), 0.0)
-            n = len(first) - 1
-            columns = {
-                "block": pa.array([(TaskContext.get().partitionId() << 32) + number]),
-                "ids": pa.array([block.rows.column("key").to_pylist()], pa.list_(block.rows.schema.field("key").type)),
-                "held_out": pa.array([block.rows.column("held_out").to_pylist()]),
-                "first": first.astype("<i8"), "classes": classes.astype("<u2"),
-                "n_known": np.bincount(of, counts > 0, n), "base": np.bincount(of, np.where(held, np.log10(np.maximum(counts, 0) + 0.5) - base, 0.0), n),
-                "share": np.bincount(of, share, n), "rare_of": of[~held].astype("<i4"), "rare": codes[~held],
-            }
-            yield pa.record_batch({c: v if isinstance(v, pa.Array) else pa.array([v.tobytes()], pa.binary()) for c, v in columns.items()})
-
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(held_out).alias("held_out"))
-    kind = docs.schema[key].dataType.simpleString()
-    fields = ", ".join(f"{c} binary" for c in ("first", "classes", "n_known", "base", "share", "rare_of", "rare"))
-    return cut_lineage(rows.mapInArrow(run, f"block long, ids array<{kind}>, held_out array<boolean>, {fields}"), "classes")
-
-
-def train(encoded: DataFrame, n_classes: int, states: int = STATES, passes: int = PASSES) -> Model:
-    """Baum-Welch over all documents that are not held out."""
-
-    def counts(model: Model | None) -> np.ndarray:
-        """Expected counts by row: classes, then moves from each state, then starts. Without a model, plain counts."""
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            width = states if model else 1
-            total = np.zeros((n_classes + states + 1, width))
-            for batch in batches:
-                for i in range(len(batch)):
-                    classes = np.frombuffer(batch.column("classes")[i].as_buffer(), "<u2").astype(np.int64)
-                    first = np.frombuffer(batch.column("first")[i].as_buffer(), "<i8")
-                    learn = ~np.array(batch.column("held_out")[i].as_py(), bool)
-                    start, size = first[:-1][learn], np.diff(first)[learn]
-                    if not model:
-                        total[:n_classes, 0] += np.bincount(classes[concat_ranges(start, size)], minlength=n_classes)
-                        continue
-                    pieces = -(-size // PASSAGE)
-                    number = concat_ranges(np.zeros(len(pieces), np.int64), pieces) * PASSAGE
-                    at, size = np.repeat(start, pieces) + number, np.minimum(np.repeat(size, pieces) - number, PASSAGE)
-                    order = np.argsort(size)
-                    for some in np.array_split(order, max(1, len(order) // 400)):
-                        place = np.arange(size[some].max() if len(some) else 0)[:, None]
-                        if not len(place):
-                            continue
-                        observed = np.where(place < size[some], classes[np.minimum(at[some] + place, len(classes) - 1)], n_classes)
-                        began, moved, emitted = model.expected_counts(observed)
-                        total += np.vstack([emitted, moved, began])
-            used = np.flatnonzero(total.any(axis=1))
-            yield pa.record_batch([pa.array(used), *[pa.array(total[used, k].astype(np.float32)) for k in range(width)]], names=["row", *[f"s{k}" for k in range(width)]])
-
-        columns = [f"s{k}" for k in range(states if model else 1)]
-        found = encoded.select("first", "classes", "held_out").mapInArrow(run, "row long, " + ", ".join(f"{c} float" for c in columns))
-        found = found.groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()  # a row for each class and state
-        out = np.zeros((n_classes + states + 1, len(columns)))
-        out[found["row"].to_numpy(np.int64)] = found[columns].to_numpy()
-        return out
 
-    average = counts(None)[:n_classes, 0] + 0.5
-    average /= average.sum()
-    model = first_model(average, states)
-    for _ in range(passes):
-        found = counts(model)
-        emit = found[:n_classes] + PRIOR * average[:, None]
-        moves, start = found[n_classes:-1] + 1, found[-1] + 1
-        model = Model(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), np.vstack([emit / emit.sum(axis=0), np.ones(states)]))
-    return model
+@dataclass(frozen=True)
+class Passages:
+    """Passages of texts: where they begin, their sizes and texts, and the states at their edges.
+
+    ``enter`` is expected at the first token, ``before`` at the token before it (none for a
+    text's first passage), and ``leave`` weighs the last token's states by what follows.
+    """
+
+    lifts: np.ndarray
+    places: np.ndarray
+    at: np.ndarray
+    size: np.ndarray
+    of: np.ndarray
+    first: np.ndarray
+    enter: np.ndarray
+    before: np.ndarray
+    leave: np.ndarray
+
+    def batches(self, chosen: np.ndarray, tokens: int) -> Iterator[np.ndarray]:
+        """``chosen`` passages in ascending order of size, about ``tokens`` at a time."""
+        chosen = chosen[np.argsort(self.size[chosen], kind="stable")]
+        cuts = np.flatnonzero(np.diff(np.cumsum(self.size[chosen]) // tokens)) + 1
+        return (some for some in np.split(chosen, cuts) if len(some))
+
+    def observed(self, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Words by place and passage, padded with one that changes nothing, and their lifts by place, state and passage."""
+        step = np.arange(self.size[some].max())[:, None]
+        words = np.where(step < self.size[some], self.places[np.minimum(self.at[some] + step, len(self.places) - 1)], len(self.lifts) - 1)
+        return words, np.ascontiguousarray(self.lifts[words].transpose(0, 2, 1))
+
+
+def by_part(block: int, words: np.ndarray, n: np.ndarray, shares: np.ndarray | None, stats: np.ndarray | None, bits: int) -> pa.Table:
+    """A block's words as a row for each part of the vocabulary; ``stats`` goes with the first."""
+    cuts = np.append(np.searchsorted(words, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)), len(words)).tolist()
+    spans = [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+    return pa.table({
+        "part": pa.array([p for p, *_ in spans], pa.int32()), "block": pa.array([block] * len(spans), pa.int64()),
+        "words": pa.array([words[a:b].tobytes() for _, a, b in spans], pa.binary()), "n": pa.array([n[a:b].astype("<u4").tobytes() for _, a, b in spans], pa.binary()),
+        "shares": pa.array([None if shares is None else shares[a:b].astype("<f2").tobytes() for _, a, b in spans], pa.binary()),
+        "stats": pa.array([None if k or stats is None else stats.tolist() for k in range(len(spans))], pa.list_(pa.float64()))})
+
+
+def first_shares(words: np.ndarray, states: int) -> np.ndarray:
+    """States that prefer random words, so that training can tell them apart; a word's draw depends on its hash alone."""
+    draws = (words[:, None] ^ np.uint64(0x5851F42D4C957F2D)) * (2 * np.arange(states, dtype=np.uint64) + np.uint64(0x9E3779B97F4A7C15))
+    weight = np.exp(8 * ((draws >> np.uint64(40)) / float(1 << 24)))
+    return weight / weight.sum(axis=1, keepdims=True)
+
+
+def add_up(rows: pa.Table, states: int) -> pa.Table:
+    """Add the counts of one part's words over all blocks and return to each block the sums for its words.
+
+    The part's first row also gets totals: words counted, tokens by state, those of words that
+    occur once, and the blocks' own stats.
+    """
+    joined = lambda name, kind: np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in rows[name]])
+    words, n = joined("words", "<u8"), joined("n", "<u4").astype(np.float64)
+    shares = first_shares(words, states) if rows["shares"].null_count == len(rows) else np.concatenate(
+        [np.frombuffer(s.as_buffer(), "<f2").reshape(-1, states) if s.is_valid else np.zeros((len(w.as_buffer()) // 8, states), "<f2") for s, w in zip(rows["shares"], rows["words"])])
+    found, place = np.unique(words, return_inverse=True)
+    counts = np.bincount(place, n, len(found))
+    sums = np.stack([np.bincount(place, n * shares[:, k], len(found)) for k in range(states)], axis=1)
+    own = [np.array(s.as_py()) for s in rows["stats"] if s.is_valid]
+    stats = np.concatenate([[np.count_nonzero(counts)], sums.sum(axis=0), sums[counts == 1].sum(axis=0), sum(own, np.zeros(states + states**2))])
+    sums, counts = (sums / np.maximum(counts, 1)[:, None]).astype("<f2"), counts.astype("<i8")
+    ends = np.cumsum([len(w.as_buffer()) // 8 for w in rows["words"]]).tolist()
+    spans = [place[a:b] for a, b in zip([0, *ends], ends)]
+    return pa.table({"part": rows["part"], "block": rows["block"], "counts": pa.array([counts[s].tobytes() for s in spans], pa.binary()),
+                     "shares": pa.array([sums[s].tobytes() for s in spans], pa.binary()),
+                     "stats": pa.array([None if k else stats.tolist() for k in range(len(spans))], pa.list_(pa.float64()))})
+
+
+def read_block(block: pa.Table, sums: pa.Table, states: int) -> tuple[np.ndarray, ...]:
+    """A block's words, their counts in it, the corpus's counts and shares for them, its tokens as words, and its texts' sizes."""
+    row = {name: block[name][0] for name in block.column_names}
+    sums = sums.sort_by("part")
+    words, n = np.frombuffer(row["words"].as_buffer(), "<u8"), np.frombuffer(row["n"].as_buffer(), "<u4")
+    counts, shares = (np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in sums[name]]) for name, kind in (("counts", "<i8"), ("shares", "<f2")))
+    return words, n, counts, shares.reshape(-1, states), unpack(row["places"].as_buffer(), row["n_tokens"].as_py()), np.frombuffer(row["sizes"].as_buffer(), "<i8")
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each job when it ends, so that passes do not fill the disks."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
+def train(stored: DataFrame, states: int = STATES, passes: int = PASSES) -> tuple[Model, DataFrame]:
+    """Baum-Welch over all blocks that are not held out: the model, and each block's sums for its words."""
+    spark = stored.sparkSession
+    size = stored.agg(F.coalesce(F.sum(F.when(~F.col("held_out"), F.col("n_tokens"))), F.lit(0)), F.coalesce(F.sum("n_words"), F.lit(0))).first()
+    bits = max(1, int(np.ceil(np.log2(max(1, size[1] / PART_WORDS)))))
+    asked = "part int, block long, words binary, n binary, shares binary, stats array<double>"
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, held, words, n in zip(*(batch.column(c) for c in ("block", "held_out", "words", "n"))):
+                n = np.frombuffer(n.as_buffer(), "<u4") * (not held.as_py())
+                yield from by_part(block.as_py(), np.frombuffer(words.as_buffer(), "<u8"), n, None, None, bits).to_batches()
+
+    def learn_with(model: Model) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        def learn(block: pa.Table, sums: pa.Table) -> pa.Table:
+            words, n, counts, shares, places, sizes = read_block(block, sums, states)
+            order = by_count(n)
+            starts, moves, found = model.expected_counts(model.lifts(counts, shares)[order].astype(np.float32), places, sizes)
+            own = np.empty_like(found)
+            own[order] = found
+            return by_part(block["block"][0].as_py(), words, n, own / own.sum(axis=1, keepdims=True), np.concatenate([starts, moves.ravel()]), bits)
+
+        return learn
+
+    def add(rows: pa.Table) -> pa.Table:
+        return add_up(rows, states)
+
+    learned, held_out = stored.where(~F.col("held_out")), stored.where("held_out")
+    request = lambda rows: rows.select("block", "held_out", "words", "n").mapInArrow(ask, asked)
+    moves = np.full((states, states), 0.02 / max(1, states - 1))
+    np.fill_diagonal(moves, 0.98 if states > 1 else 1.0)
+    start, rows, old = np.full(states, 1 / states), request(learned), []
+    with short_lived_shuffles(spark):
+        for k in range(passes + 1):
+            if k == passes:
+                rows = rows.unionByName(request(held_out))
+            with recorded_copies() as made:
+                sums = cut_lineage(rows.groupBy("part").applyInArrow(add, "part int, block long, counts binary, shares binary, stats array<double>"), "word-sums")
+            remove_copies(spark, old)
+            old = made
+            stats = np.zeros(1 + 3 * states + states**2)
+            for at, total in sums.select(F.posexplode("stats")).groupBy("pos").agg(F.sum("col")).collect():  # a row for each total
+                stats[at] = total
+            distinct, totals, rare, starts, moved = np.split(stats, np.cumsum([1, states, states, states]))
+            if k:
+                start, moves = starts + 1, moved.reshape(states, states) + 1
+            model = Model(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), totals, rare, int(size[0]), int(distinct[0]), PASSAGE)
+            rows = learned.groupBy("block").cogroup(sums.drop("stats").groupBy("block")).applyInArrow(learn_with(model), asked)
+    return model, sums
 
 
 def score_texts(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "text", states: int = STATES, passes: int = PASSES) -> DataFrame:
-    """Learn from the rows where ``held_out`` is false and score all: log10 probabilities of whole texts.
+    """Learn from the rows where ``held_out`` is false or null and score all: log10 probabilities of whole texts.
 
     ``base_score`` is that of single word counts, ``score`` the model's. A null text is empty and
-    consists of the end token alone.
+    consists of the end token alone. Every row is learned from and scored by itself, repeated
+    rows and keys included.
     """
     ship_package(docs.sparkSession)
-    counts = cut_lineage(count_words(docs.where(~F.col(held_out)), text), "word-counts")
-    words = build_vocabulary(counts)
-    encoded = encode(docs, words, key, text, held_out)
-    model = docs.sparkSession.sparkContext.broadcast(train(encoded, words.n_frequent + KINDS, states, passes))
-    base, mass, frequent = float(np.log10(words.tokens + 0.5 * (words.distinct + 1))), np.log10(words.mass).tolist(), words.n_frequent
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                codes = np.frombuffer(batch.column("rare")[i].as_buffer(), np.int64)
-                of = np.frombuffer(batch.column("rare_of")[i].as_buffer(), "<i4").astype(np.int64)
-                yield pa.record_batch([pa.array(np.full(len(of), batch.column("block")[i].as_py())), pa.array(of), pa.array(codes)], names=["block", "of", "code"])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [{c: np.frombuffer(batch.column(c)[i].as_buffer(), kind) for c, kind in (("first", "<i8"), ("classes", "<u2"), ("n_known", "<f8"), ("base", "<f8"), ("share", "<f8"))} for i in range(len(batch))]
-            sizes = np.concatenate([np.diff(p["first"]) for p in parts])  # all blocks at once: the recursion takes as many steps as the longest text
-            found = model.value.log_likelihood(np.concatenate([p["classes"] for p in parts]), np.concatenate([[0], np.cumsum(sizes)])) / np.log(10)
-            at = 0
-            for i, p in enumerate(parts):
-                n = len(p["first"]) - 1
-                yield pa.record_batch([pa.array(np.full(n, batch.column("block")[i].as_py())), pa.array(np.arange(n)), batch.column("ids")[i].values, batch.column("held_out")[i].values,
-                                       pa.array(np.diff(p["first"])), pa.array(p["n_known"].astype(np.int64)), pa.array(p["base"]), pa.array(found[at : at + n] + p["share"])],
-                                      names=["block", "of", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
-                at += n
-
-    kind = F.element_at(F.array(*[F.lit(m) for m in mass]), (F.pmod("code", F.lit(KINDS)) + 1).cast("int"))
-    tail = encoded.select("block", "rare_of", "rare").mapInArrow(rare, "block long, of long, code long").join(counts, "code", "left")
-    n = F.coalesce("n", F.lit(0))
-    tail = tail.groupBy("block", "of").agg(F.sum((n > 0).cast("long")).alias("more_known"), F.sum(F.log10(n + 0.5) - base).alias("more_base"), F.sum(F.log10(n + 0.5) - kind).alias("more"))
-    scored = encoded.select("block", "ids", "held_out", "first", "classes", "n_known", "base", "share").mapInArrow(
-        score, f"block long, of long, doc_id {docs.schema[key].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
-    add = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return scored.join(tail, ["block", "of"], "left").select(
-        "doc_id", "held_out", "n_tokens", add("n_known", "more_known").alias("n_known"), F.lit(words.tokens).cast("long").alias("train_tokens"),
-        add("base_score", "more_base").alias("base_score"), add("score", "more").alias("score"))
+    stored = store_blocks(docs, key, text, held_out)
+    model, sums = train(stored, states, passes)
+
+    def score(block: pa.Table, sums: pa.Table) -> pa.Table:
+        _, n, counts, shares, places, sizes = read_block(block, sums, states)
+        order = by_count(n)
+        counts, lifts = counts[order], model.lifts(counts, shares)[order]
+        first = np.cumsum(sizes) - sizes
+        base = np.add.reduceat((np.log10(counts + 0.5) - np.log10(model.tokens + 0.5 * (model.distinct + 1)))[places], first)
+        return pa.table({"doc_id": block["ids"].combine_chunks().flatten(), "held_out": pa.array(np.full(len(sizes), block["held_out"][0].as_py())), "n_tokens": sizes,
+                         "n_known": np.add.reduceat((counts > 0).astype(np.int64)[places], first), "train_tokens": np.full(len(sizes), model.tokens),
+                         "base_score": base, "score": base + model.log_lifts(lifts, places, sizes)})
+
+    return stored.groupBy("block").cogroup(sums.drop("stats").groupBy("block")).applyInArrow(
+        score, f"doc_id {docs.schema[key].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def text_likelihood_from_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -301,9 +301,12 @@ def test_outliers_are_found_when_they_are_two_fifths_of_a_group(spark, spread):
     assert len(found) == len(rows) and {r["id"] for r in found if r["distance"] > limit} == set(range(300, 500))
 
 
-@pytest.mark.parametrize("counted", [language_model.COUNTED, 40])
-def test_language_model_counts_and_gain(docs, monkeypatch, counted):
-    monkeypatch.setattr(language_model, "COUNTED", counted)  # with 40, most words' counts are joined
+@pytest.mark.parametrize("small", [False, True])
+def test_language_model_counts_and_gain(docs, monkeypatch, small):
+    if small:  # many blocks, parts and passages
+        monkeypatch.setattr(language_model, "BLOCK_TOKENS", 3_000)
+        monkeypatch.setattr(language_model, "PART_WORDS", 100)
+        monkeypatch.setattr(language_model, "PASSAGE", 64)
     held = {i: i % 5 == 1 for i, *_ in ROWS}
     got = by_id(language_model.score_texts(docs.selectExpr("doc_id", "text", "doc_id % 5 = 1 as held"), "held", passes=3, states=3))
     tokens = {i: (t or "").encode().lower().split() + [None] for i, t, *_ in ROWS}
@@ -315,18 +318,53 @@ def test_language_model_counts_and_gain(docs, monkeypatch, counted):
         assert got[i]["base_score"] == pytest.approx(base) and got[i]["score"] < 0
 
 
-def test_forward_recursion_equals_the_sum_over_all_paths():
+def test_language_model_scores_alike_however_it_is_divided(docs, monkeypatch):
+    rows = docs.selectExpr("doc_id", "text", "doc_id % 5 = 1 as held").unionByName(docs.limit(0).selectExpr("doc_id", "text", "true as held"))
+    whole = by_id(language_model.score_texts(rows, "held", passes=2, states=3))
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", 3_000)
+    monkeypatch.setattr(language_model, "PART_WORDS", 100)
+    monkeypatch.setattr(language_model, "PASSAGE", 16)
+    for i, row in by_id(language_model.score_texts(rows, "held", passes=2, states=3)).items():
+        assert row["score"] == pytest.approx(whole[i]["score"], rel=2e-3)  # shares are passed on with three digits
+
+
+def test_language_model_takes_repeated_and_null_ids(spark):
+    rows = spark.createDataFrame([(1, "a b", False), (1, "a b", False), (None, "a", None), (None, None, True)], "doc_id long, text string, held boolean")
+    got = sorted((r["doc_id"] or 0, r["n_tokens"], r["n_known"], r["train_tokens"]) for r in language_model.score_texts(rows, "held", passes=1, states=2).collect())
+    assert got == [(0, 1, 1, 8), (0, 2, 2, 8), (1, 3, 3, 8), (1, 3, 3, 8)]
+
+
+@pytest.mark.parametrize("passage", [1, 2, 3, 100])
+def test_forward_and_backward_recursions_equal_sums_over_all_paths(passage):
     from itertools import product
 
     rng = np.random.default_rng(2)
-    emit = rng.random((4, 2))
-    moves = rng.random((2, 2))
-    model = language_model.Model(np.array([0.3, 0.7]), moves / moves.sum(axis=1, keepdims=True), np.vstack([emit / emit.sum(axis=0), [1, 1]]))
-    classes, first = np.array([0, 3, 1, 2, 2, 1]), np.array([0, 4, 4, 6])
-    for k, found in enumerate(model.log_likelihood(classes, first)):
-        own = classes[first[k] : first[k + 1]]
-        total = sum(np.prod([(model.start[p[0]] if t == 0 else model.moves[p[t - 1], p[t]]) * model.emit[c, p[t]] for t, c in enumerate(own)]) for p in product((0, 1), repeat=len(own)))
-        assert np.exp(found) == pytest.approx(total if len(own) else 1.0)
+    moves, lifts = rng.random((2, 2)), rng.random((4, 2))
+    model = language_model.Model(np.array([0.3, 0.7]), moves / moves.sum(axis=1, keepdims=True), np.ones(2), np.ones(2), 2, 2, passage)
+    places, sizes = np.array([0, 3, 1, 2, 2, 2, 1, 3, 0, 1]), np.array([5, 1, 4])
+    starts, moved, words = np.zeros(2), np.zeros((2, 2)), np.zeros((4, 2))
+    logs = model.log_lifts(lifts, places, sizes)
+    for own, found in zip(np.split(places, np.cumsum(sizes)[:-1]), logs):
+        odds = {p: np.prod([(model.start[p[0]] if t == 0 else model.moves[p[t - 1], p[t]]) * lifts[w, p[t]] for t, w in enumerate(own)]) for p in product((0, 1), repeat=len(own))}
+        total = sum(odds.values())
+        assert 10**found == pytest.approx(total)
+        for path, weight in odds.items():
+            starts[path[0]] += weight / total
+            for t, w in enumerate(own):
+                words[w, path[t]] += weight / total
+                if t:
+                    moved[path[t - 1], path[t]] += weight / total
+    for got, expected in zip(model.expected_counts(lifts, places, sizes), (starts, moved, words)):
+        assert got == pytest.approx(expected)
+
+
+def test_every_state_is_a_distribution_over_known_words_and_an_unknown_one():
+    rng = np.random.default_rng(3)
+    counts, shares = np.append(rng.integers(1, 5, 50), 0), rng.dirichlet(np.ones(3), 51)
+    own = counts[:, None] * shares
+    model = language_model.Model(np.ones(3) / 3, np.ones((3, 3)) / 3, own.sum(axis=0), own[counts == 1].sum(axis=0), counts.sum(), 50)
+    average = (counts + 0.5) / (counts.sum() + 0.5 * 51)
+    assert average @ model.lifts(counts, shares) == pytest.approx(np.ones(3))
 
 
 def test_quality_ranking_on_held_out_rows(spark):
