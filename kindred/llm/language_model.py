@@ -52,14 +52,17 @@ def word_codes(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(span_hashes(data, start, end), first[1:], END), np.diff(first) + 1
 
 
-def pack(places: np.ndarray) -> bytes:
-    """Compress whole numbers below 2**32, most of them small."""
-    return pa.compress(np.ascontiguousarray(places.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), "zstd", asbytes=True)
+def pack(values: np.ndarray) -> bytes:
+    """Compress rows of numbers column by column and byte by byte: most are small or near each other."""
+    raw = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1)
+    return len(values).to_bytes(8, "little") + pa.compress(np.ascontiguousarray(raw.T).tobytes(), "zstd", asbytes=True)
 
 
-def unpack(packed: pa.Buffer, n: int) -> np.ndarray:
-    raw = np.frombuffer(pa.decompress(packed, 4 * n, "zstd"), np.uint8)
-    return np.ascontiguousarray(raw.reshape(4, n).T).view("<u4").ravel().astype(np.int64)
+def unpack(packed: pa.Buffer, kind: str, width: int = 1) -> np.ndarray:
+    """The rows given to :func:`pack`, of ``width`` numbers each (one: a flat array)."""
+    n, step = int.from_bytes(packed[:8], "little"), width * np.dtype(kind).itemsize
+    raw = np.frombuffer(pa.decompress(packed[8:], n * step, "zstd"), np.uint8).reshape(step, n)
+    return np.ascontiguousarray(raw.T).view(kind).reshape((n, width) if width > 1 else n)
 
 
 def store_blocks(docs: DataFrame, key: str, text: str, held_out: str) -> DataFrame:
@@ -85,8 +88,8 @@ def store_blocks(docs: DataFrame, key: str, text: str, held_out: str) -> DataFra
             ids = pa.concat_arrays(ids)
             return pa.record_batch({
                 "block": pa.array([number]), "held_out": pa.array([held]), "n_tokens": pa.array([len(place)]), "n_words": pa.array([len(words)]),
-                "ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), "sizes": pa.array([np.concatenate(sizes).astype("<i8").tobytes()]),
-                "places": pa.array([pack(rank[place])]), "words": pa.array([words.tobytes()]), "n": pa.array([n.astype("<u4").tobytes()])})
+                "ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), "sizes": pa.array([pack(np.concatenate(sizes).astype("<i8"))]),
+                "places": pa.array([pack(rank[place].astype("<u4"))]), "words": pa.array([words.tobytes()]), "n": pa.array([pack(n.astype("<u4"))])})
 
         for block in blocks(batches):
             codes, sizes = word_codes(block)
@@ -248,8 +251,8 @@ def by_part(block: int, words: np.ndarray, n: np.ndarray, shares: np.ndarray | N
     spans = [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
     return pa.table({
         "part": pa.array([p for p, *_ in spans], pa.int32()), "block": pa.array([block] * len(spans), pa.int64()),
-        "words": pa.array([words[a:b].tobytes() for _, a, b in spans], pa.binary()), "n": pa.array([n[a:b].astype("<u4").tobytes() for _, a, b in spans], pa.binary()),
-        "shares": pa.array([None if shares is None else shares[a:b].astype("<f2").tobytes() for _, a, b in spans], pa.binary()),
+        "words": pa.array([words[a:b].tobytes() for _, a, b in spans], pa.binary()), "n": pa.array([pack(n[a:b].astype("<u4")) for _, a, b in spans], pa.binary()),
+        "shares": pa.array([None if shares is None else pack(shares[a:b].astype("<f2")) for _, a, b in spans], pa.binary()),
         "stats": pa.array([None if k or stats is None else stats.tolist() for k in range(len(spans))], pa.list_(pa.float64()))})
 
 
@@ -266,10 +269,10 @@ def add_up(rows: pa.Table, states: int) -> pa.Table:
     The part's first row also gets totals: words counted, tokens by state, those of words that
     occur once, and the blocks' own stats.
     """
-    joined = lambda name, kind: np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in rows[name]])
-    words, n = joined("words", "<u8"), joined("n", "<u4").astype(np.float64)
+    words = np.concatenate([np.frombuffer(w.as_buffer(), "<u8") for w in rows["words"]])
+    n = np.concatenate([unpack(v.as_buffer(), "<u4") for v in rows["n"]]).astype(np.float64)
     shares = first_shares(words, states) if rows["shares"].null_count == len(rows) else np.concatenate(
-        [np.frombuffer(s.as_buffer(), "<f2").reshape(-1, states) if s.is_valid else np.zeros((len(w.as_buffer()) // 8, states), "<f2") for s, w in zip(rows["shares"], rows["words"])])
+        [unpack(s.as_buffer(), "<f2", states).reshape(-1, states) if s.is_valid else np.zeros((len(w.as_buffer()) // 8, states), "<f2") for s, w in zip(rows["shares"], rows["words"])])
     found, place = np.unique(words, return_inverse=True)
     counts = np.bincount(place, n, len(found))
     sums = np.stack([np.bincount(place, n * shares[:, k], len(found)) for k in range(states)], axis=1)
@@ -278,8 +281,8 @@ def add_up(rows: pa.Table, states: int) -> pa.Table:
     sums, counts = (sums / np.maximum(counts, 1)[:, None]).astype("<f2"), counts.astype("<i8")
     ends = np.cumsum([len(w.as_buffer()) // 8 for w in rows["words"]]).tolist()
     spans = [place[a:b] for a, b in zip([0, *ends], ends)]
-    return pa.table({"part": rows["part"], "block": rows["block"], "counts": pa.array([counts[s].tobytes() for s in spans], pa.binary()),
-                     "shares": pa.array([sums[s].tobytes() for s in spans], pa.binary()),
+    return pa.table({"part": rows["part"], "block": rows["block"], "counts": pa.array([pack(counts[s]) for s in spans], pa.binary()),
+                     "shares": pa.array([pack(sums[s]) for s in spans], pa.binary()),
                      "stats": pa.array([None if k else stats.tolist() for k in range(len(spans))], pa.list_(pa.float64()))})
 
 
@@ -287,9 +290,10 @@ def read_block(block: pa.Table, sums: pa.Table, states: int) -> tuple[np.ndarray
     """A block's words, their counts in it, the corpus's counts and shares for them, its tokens as words, and its texts' sizes."""
     row = {name: block[name][0] for name in block.column_names}
     sums = sums.sort_by("part")
-    words, n = np.frombuffer(row["words"].as_buffer(), "<u8"), np.frombuffer(row["n"].as_buffer(), "<u4")
-    counts, shares = (np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in sums[name]]) for name, kind in (("counts", "<i8"), ("shares", "<f2")))
-    return words, n, counts, shares.reshape(-1, states), unpack(row["places"].as_buffer(), row["n_tokens"].as_py()), np.frombuffer(row["sizes"].as_buffer(), "<i8")
+    counts = np.concatenate([unpack(v.as_buffer(), "<i8") for v in sums["counts"]])
+    shares = np.concatenate([unpack(v.as_buffer(), "<f2", states).reshape(-1, states) for v in sums["shares"]])
+    return (np.frombuffer(row["words"].as_buffer(), "<u8"), unpack(row["n"].as_buffer(), "<u4"), counts, shares,
+            unpack(row["places"].as_buffer(), "<u4").astype(np.int64), unpack(row["sizes"].as_buffer(), "<i8"))
 
 
 @contextmanager
@@ -314,7 +318,7 @@ def train(stored: DataFrame, states: int = STATES, passes: int = PASSES) -> tupl
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, held, words, n in zip(*(batch.column(c) for c in ("block", "held_out", "words", "n"))):
-                n = np.frombuffer(n.as_buffer(), "<u4") * (not held.as_py())
+                n = unpack(n.as_buffer(), "<u4") * (not held.as_py())
                 yield from by_part(block.as_py(), np.frombuffer(words.as_buffer(), "<u8"), n, None, None, bits).to_batches()
 
     def learn_with(model: Model) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -351,7 +355,7 @@ def train(stored: DataFrame, states: int = STATES, passes: int = PASSES) -> tupl
             if k:
                 start, moves = starts + 1, moved.reshape(states, states) + 1
             model = Model(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), totals, rare, int(size[0]), int(distinct[0]), PASSAGE)
-            rows = learned.groupBy("block").cogroup(sums.drop("stats").groupBy("block")).applyInArrow(learn_with(model), asked)
+            rows = learned.select("block", "sizes", "places", "words", "n").groupBy("block").cogroup(sums.drop("stats").groupBy("block")).applyInArrow(learn_with(model), asked)
     return model, sums
 
 
@@ -376,7 +380,7 @@ def score_texts(docs: DataFrame, held_out: str, key: str = "doc_id", text: str =
                          "n_known": np.add.reduceat((counts > 0).astype(np.int64)[places], first), "train_tokens": np.full(len(sizes), model.tokens),
                          "base_score": base, "score": base + model.log_lifts(lifts, places, sizes)})
 
-    return stored.groupBy("block").cogroup(sums.drop("stats").groupBy("block")).applyInArrow(
+    return stored.drop("n_tokens", "n_words").groupBy("block").cogroup(sums.drop("stats").groupBy("block")).applyInArrow(
         score, f"doc_id {docs.schema[key].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
