@@ -2,7 +2,8 @@
 
 The model is Bradley-Terry: the odds that one document is preferred are the exponential of the
 difference of their scores, and a score is linear in features of the text. Fitting is logistic
-regression on feature differences. The cut between good and bad is a quantile of the scores.
+regression on feature differences: all labelled documents are dealt to groups, and each good one is
+compared with every bad one of its group. The cut between good and bad is a quantile of the scores.
 """
 
 from __future__ import annotations
@@ -13,15 +14,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindred.llm.text import NOT_SPACE, Block, blocks, span_hashes, table, word_bounds
-from kindred.session import ship_package
+from kindred.session import cut_lineage, recorded_copies, remove_copies, ship_package
 
-SAMPLE_ROWS = 10_000
-"""Labelled rows of each label used for fitting, at most; the others only count for the share of good rows."""
-PAIRS = 200_000
+GROUP_ROWS = 500
+"""Rows of the more frequent label that are compared with the same rows of the other one."""
+LEAST_RARE = 50
+"""Rows of the rarer label in each group, on average; all of them, if there are fewer."""
 
 
 @dataclass(frozen=True)
@@ -54,49 +57,109 @@ def text_features(block: Block) -> np.ndarray:
     return np.column_stack([np.log1p(20 * rates), np.log1p(length)])
 
 
-def fit_pairs(good: np.ndarray, bad: np.ndarray, share_good: float, penalty: float = 1e-3, steps: int = 30) -> QualityModel:
-    """Fit weights on pairs of a good and a bad row, then cut the scores so that ``share_good`` of all rows is above."""
-    rng = np.random.default_rng(0)
-    pairs = min(PAIRS, 20 * max(len(good), len(bad)))
-    scale = np.concatenate([good, bad]).std(axis=0) + 1e-3
-    difference = (good[rng.integers(len(good), size=pairs)] - bad[rng.integers(len(bad), size=pairs)]) / scale
-    weights = np.zeros(difference.shape[1])
-    for _ in range(steps):  # Newton steps on the logistic loss
-        lost = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-        slope = difference.T @ lost / pairs - penalty * weights
-        curve = (difference * (lost * (1 - lost))[:, None]).T @ difference / pairs + penalty * np.eye(len(weights))
-        weights = weights + np.linalg.solve(curve, slope)
-    weights = weights / scale
-    scores = np.concatenate([good @ weights, bad @ weights])
-    mass = np.concatenate([np.full(len(good), share_good / len(good)), np.full(len(bad), (1 - share_good) / len(bad))])
-    order = np.argsort(scores)
-    above = min(int(np.searchsorted(np.cumsum(mass[order]), 1 - share_good + 1e-9, side="right")), len(scores) - 1)
-    return QualityModel(weights, float(scores[order][max(0, above - 1) : above + 1].mean()))
-
-
-def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-                sample_rows: int = SAMPLE_ROWS) -> QualityModel | None:
-    """Learn from the labelled documents; None if one of the labels 0 and 1 is missing.
-
-    At most ``sample_rows`` rows of each label, chosen by a hash of their key, are read for fitting.
+def pair_sums(good: np.ndarray, bad: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Slope and curvature of the log odds that good rows are preferred, summed over all pairs with a bad row, and the number of pairs."""
+    lost = 1 / (1 + np.exp(np.clip((good @ weights)[:, None] - bad @ weights, -30, 30)))
+    slope = lost.sum(axis=1) @ good - lost.sum(axis=0) @ bad
+    spread = lost * (1 - lost)
+    mixed = good.T @ (spread @ bad)
+    curve = (good.T * spread.sum(axis=1)) @ good + (bad.T * spread.sum(axis=0)) @ bad - mixed - mixed.T
+    return slope, curve, lost.size
+
+
+def comparison_groups(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
+    """Deal rows of ``key``, ``label`` and ``features`` to groups of about ``GROUP_ROWS``: one row each, with its good and bad features.
+
+    Every row is in a group. Rows of the rarer label are in several if need be, so that each group has some of them to compare with.
     """
-    ship_package(docs.sparkSession)
-    known = labels.where(f"`{label}` in (0, 1) and `{key}` is not null").select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
-    counts = dict(known.groupBy("label").count().collect())
-    chosen = [known.where(F.col("label") == v).orderBy(F.xxhash64("key"), "key").limit(sample_rows) for v in (0, 1)]
-    sample = F.broadcast(chosen[0].union(chosen[1]))  # at most 2 * sample_rows rows
+    rare = min(counts, key=counts.get)
+    groups = -(-max(counts.values()) // GROUP_ROWS)
+    copies = min(groups, -(-LEAST_RARE * groups // counts[rare]))
+    first = F.pmod(F.xxhash64("key"), F.lit(groups))
+    places = F.sequence(F.lit(0), F.when(F.col("label") == rare, copies - 1).otherwise(0))
+    dealt = rows.select("key", "label", "features", first.alias("first"), F.explode(places).alias("place"))
+
+    def pack(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("key", "ascending"), ("features_hash", "ascending")])
+        of = lambda label: group.filter(pc.equal(group["label"], label))["features"].combine_chunks().flatten().to_numpy().astype(np.float32).tobytes()
+        return pa.table({"good": pa.array([of(1)], pa.binary()), "bad": pa.array([of(0)], pa.binary())})
+
+    dealt = dealt.withColumn("features_hash", F.xxhash64("features"))
+    return dealt.groupBy(((F.col("first") + F.col("place")) % groups).alias("group")).applyInArrow(pack, "good binary, bad binary")
+
+
+def fit_weights(groups: DataFrame, scale: np.ndarray, penalty: float = 1e-3, steps: int = 30) -> np.ndarray:
+    """Weights under which good rows are most likely preferred to the bad ones of their group, by Newton steps over all groups."""
+    weights, size = np.zeros(len(scale)), len(scale)
+
+    def sums(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size * size + size + 1)
+        for batch in batches:
+            for good, bad in zip(batch.column("good").to_pylist(), batch.column("bad").to_pylist()):
+                slope, curve, pairs = pair_sums(*(np.frombuffer(x, np.float32).reshape(-1, size) / scale for x in (good, bad)), weights)
+                total += np.concatenate([slope, curve.ravel(), [pairs]])
+        yield pa.record_batch([pa.array([total.tolist()], pa.list_(pa.float64()))], names=["total"])
+
+    for _ in range(steps):
+        parts = groups.mapInArrow(lambda batches, now=weights: sums(batches, now), "total array<double>").collect()  # one row a task
+        total = np.sum([r["total"] for r in parts], axis=0)
+        slope, curve = total[:size] / total[-1], total[size:-1].reshape(size, size) / total[-1]
+        step = np.linalg.solve(curve + penalty * np.eye(size), slope - penalty * weights)
+        weights = weights + step
+        if np.abs(step).max() < 1e-6 * (1 + np.abs(weights).max()):
+            break
+    return weights / scale
+
+
+def cut_after(scores: DataFrame, rank: int, rows: int, error: float = 1e-4) -> float:
+    """The middle between the value of column ``score`` that is number ``rank`` of ``rows`` in ascending order, and the next one.
+
+    Approximate quantiles bound the place, and only the values between them are counted one by one.
+    """
+    low, high = scores.approxQuantile("score", [max(0.0, rank / rows - 2 * error), min(1.0, (rank + 1) / rows + 2 * error)], error)
+    below = scores.where(F.col("score") < low).count()
+    near = scores.where(F.col("score").between(low, high)).groupBy("score").count().toPandas().sort_values("score")
+    up_to = below + near["count"].cumsum().to_numpy()
+    return float(near["score"].to_numpy()[np.searchsorted(up_to, [rank, rank + 1])].mean())
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> QualityModel | None:
+    """Learn from all labelled documents; None if one of the labels 0 and 1 is missing.
+
+    The cut leaves as many of them above it as are good.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    known = labels.where(f"`{label}` in (0, 1)").select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            found = text_features(block)
-            yield pa.record_batch([block.rows.column("label"), pa.array(found.tolist(), pa.list_(pa.float64()))], names=["label", "features"])
-
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(sample, "key").select("label", "text")
-    found = rows.mapInArrow(features, "label int, features array<double>").toPandas()
-    good, bad = (np.array(found["features"][found["label"] == v].tolist()) for v in (1, 0))
-    if not len(good) or not len(bad):
-        return None
-    return fit_pairs(good, bad, counts[1] / (counts[0] + counts[1]))
+            found = text_features(block).astype(np.float32)
+            lists = pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1], pa.array(found.ravel()))
+            yield pa.record_batch([block.rows.column("key"), lists], names=["key", "features"])
+
+    key_type = docs.schema[key].dataType.simpleString()
+    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
+    with recorded_copies() as made:
+        # Features are small, so they are joined with the labels instead of the texts.
+        rows = cut_lineage(texts.mapInArrow(features, f"key {key_type}, features array<float>").join(known, "key"), "quality-features")
+        counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+        if len(counts) < 2:
+            remove_copies(spark, made)
+            return None
+        size = len(rows.select("features").first()[0])
+        scale = np.array(rows.agg(*[F.stddev_pop(F.col("features")[k]) for k in range(size)]).first()) + 1e-3
+        weights = fit_weights(cut_lineage(comparison_groups(rows, counts), "quality-groups"), scale)
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = batch.column("features").flatten().to_numpy().reshape(-1, size)
+                yield pa.record_batch([pa.array(found @ weights)], names=["score"])
+
+        scores = cut_lineage(rows.select("features").mapInArrow(score, "score double"), "quality-scores")
+        cut = cut_after(scores, counts[0], sum(counts.values()))
+    remove_copies(spark, made)
+    return QualityModel(weights, cut)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, text: str = "text") -> DataFrame:

@@ -6,12 +6,14 @@ import hashlib
 import math
 import os
 import re
+import string
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from kindred.llm import decontamination, encoding, fm_index, language_model, outliers, packing, passages, quality, simhash, suffix_array, token_shards
 from kindred.llm.text import blocks
@@ -379,6 +381,34 @@ def test_quality_ranking_on_held_out_rows(spark):
     assert quality.fit_quality(rows, labels.where("quality = 1")) is None
 
 
+def test_quality_learns_from_every_labelled_row(spark):
+    # Made up for the test: one good row in a thousand, too few for some groups unless they are in several.
+    counts = {0: 12_000, 1: 12}
+    frame = spark.range(sum(counts.values())).selectExpr("id as key", "int(id < 12) as label", "array(float(id % 7), float(id < 12)) as features")
+    groups = quality.comparison_groups(frame, counts).toPandas()
+    sizes = {c: groups[c].str.len() // 8 for c in ("good", "bad")}
+    assert len(groups) == 24 and sizes["bad"].sum() == 12_000 and (sizes["good"] == 12).all()
+
+    rng = np.random.default_rng(5)
+    good, bad, weights = rng.normal(size=(6, 3)), rng.normal(size=(4, 3)), rng.normal(size=3)
+    apart = (good[:, None] - bad).reshape(-1, 3)
+    lost = 1 / (1 + np.exp(apart @ weights))
+    slope, curve, pairs = quality.pair_sums(good, bad, weights)
+    assert slope == pytest.approx(lost @ apart) and curve == pytest.approx((apart.T * (lost * (1 - lost))) @ apart) and pairs == 24
+
+    values = [float(v) for v in rng.integers(0, 900, 3000)]
+    scores, order = spark.createDataFrame([(v,) for v in values], "score double"), sorted(values)
+    assert [quality.cut_after(scores, k, 3000) for k in (1, 1234, 2999)] == [(order[k - 1] + order[k]) / 2 for k in (1, 1234, 2999)]
+
+
+def test_quality_weighs_a_mark_that_few_of_many_rows_have(spark):
+    # Made up for the test: 40 of 10,050 good rows hold a mark, those whose ids have the largest hashes.
+    rows = spark.range(10_100).selectExpr("id as doc_id", "int(id >= 50) as quality", "concat('some words ', id % 9) as text")
+    marked = rows.where("quality = 1").orderBy(F.xxhash64("doc_id").desc()).limit(40).select("doc_id", F.lit(" ~").alias("mark"))
+    rows = rows.join(marked, "doc_id", "left").selectExpr("doc_id", "quality", "concat(text, coalesce(mark, '')) as text")
+    assert quality.fit_quality(rows, rows).weights[string.punctuation.index("~")] > 1e-6
+
+
 def test_empty_tables(spark, empty):
     folder, path = new_run_dir(spark, "shards"), encoding.tokenizer_path()
     segments = token_shards.write_index(token_shards.write_shards(empty, folder, path), folder)
