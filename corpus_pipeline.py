@@ -23,6 +23,10 @@ from kindred.llm.suffix_array import remove_repeated
 from kindred.llm.text import table
 from kindred.session import cut_lineage, recorded_copies, remove_copies
 
+PASSAGE_WORDS = 50
+PASSAGE_BYTES = 4 * PASSAGE_WORDS
+"""Repeated strings are searched from this length on: so many words of three letters, with their spaces."""
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 _left_over: list[str] = []
 
@@ -76,9 +80,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 
 @_stage
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut passages that an earlier document, or the same one, already holds; drop documents of which nothing is left."""
+    """Cut passages that an earlier document, or the same one, already holds; drop documents of which nothing is left.
+
+    A passage has 50 words or 400 bytes. Fifty words of less than 200 bytes in all are not found.
+    """
     rows, own = _apart(docs, ("n_bytes", "n_removed", "n_spans", "kept"))
-    cut = remove_repeated(_numbered(rows), keep_first=True, key="_number").where("n_removed = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
+    cut = remove_repeated(_numbered(rows), PASSAGE_BYTES, keep_first=True, key="_number", words=PASSAGE_WORDS)
+    cut = cut.where("n_removed = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
     changed = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", changed).select(*own)
 

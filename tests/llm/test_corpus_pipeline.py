@@ -37,6 +37,17 @@ def test_stages_decide_by_row(spark, tmp_path):
         assert left(stage(spark, copies, root)) == sorted([(None, one), (7, two), (3, three)], key=str)
 
 
+def test_a_repeated_passage_of_fifty_short_words_is_cut(spark, tmp_path):
+    # Texts made up for the test: 60 words of 299 bytes, and 25 long words of as many.
+    passage, few = " ".join(f"w{k * k % 997:03d}" for k in range(60)), " ".join(f"longword{k * k % 997:03d}" for k in range(25))
+    own = lambda i: " ".join(f"{i}own{k}of{i}" for k in range(30))
+    rows = [(i, f"{own(i)} {shared} {own(i + 4)}") for i, shared in enumerate([passage, passage, few, few])]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    left = {r["doc_id"]: r for r in corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path)).collect()}
+    assert [left[i]["text"] for i in (0, 2, 3)] == [rows[i][1] for i in (0, 2, 3)]
+    assert left[1]["text"].replace(" ", "") == (own(1) + own(5)).replace(" ", "") and left[1]["n_chars"] == len(left[1]["text"])
+
+
 def test_extra_columns_stay_and_empty_tables_pass(spark, sf0001, tmp_path):
     names = ("score", "kept", "n_removed", "predicted")
     docs = table(spark, sf0001, "documents").withColumns({c: F.concat(F.lit(c), F.col("doc_id")) for c in names})
