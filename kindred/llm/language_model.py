@@ -52,6 +52,15 @@ def word_codes(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(span_hashes(data, start, end), first[1:], END), np.diff(first) + 1
 
 
+def distinct(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different words in ascending order, and each word's place among them. Only the different ones are sorted."""
+    found = pa.array(words).dictionary_encode()
+    order = np.argsort(found.dictionary.to_numpy())
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    return found.dictionary.to_numpy()[order], rank.take(found.indices.to_numpy())
+
+
 def pack(values: np.ndarray) -> bytes:
     """Compress rows of numbers column by column and byte by byte: most are small or near each other."""
     raw = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1)
@@ -81,7 +90,8 @@ def store_blocks(docs: DataFrame, key: str, text: str, held_out: str) -> DataFra
             nonlocal number
             codes, sizes, ids = zip(*waiting[held])
             waiting[held] = []
-            words, place, n = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
+            words, place = distinct(np.concatenate(codes))
+            n = np.bincount(place)
             rank = np.empty(len(words), np.int64)
             rank[by_count(n)] = np.arange(len(words))
             number += 1
@@ -152,6 +162,19 @@ class Model:
             now /= total
         return ahead, scale
 
+    def through(self, likely: np.ndarray) -> np.ndarray:
+        """Weights of the last token's state by that of the first, for each sequence up to a factor of its own."""
+        states, n = likely.shape[1:]
+        likely = likely / likely.max(axis=1, keepdims=True)  # so that products only shrink, and need scaling now and then
+        moves = self.moves.T.astype(likely.dtype)
+        now = np.eye(states, dtype=likely.dtype)[:, :, None] * likely[0][:, None]  # by last state, first state and sequence
+        for t in range(1, len(likely)):
+            now = (moves @ now.reshape(states, -1)).reshape(states, states, n)
+            now *= likely[t][:, None]
+            if t % 4 == 0:
+                now /= now.max(axis=(0, 1))
+        return (now / now.max(axis=(0, 1))).transpose(2, 1, 0)
+
     def passages(self, lifts: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> Passages:
         """Cut texts into passages and find the states at their edges from the texts on both sides."""
         states = len(self.start)
@@ -167,11 +190,8 @@ class Model:
         if not long.any():
             return out
         through = np.zeros((n, states, states))  # from the state at a passage's first token to that at its last
-        for some in out.batches(np.flatnonzero(long), BATCH // states):
-            _, likely = out.observed(some)
-            ahead, scale = self.forward(np.repeat(likely, states, axis=2), np.tile(np.eye(states, dtype=lifts.dtype), len(some)))
-            logs = np.log(scale.astype(np.float64)).sum(axis=0).reshape(-1, states)
-            through[some] = np.exp(logs - logs.max(axis=1, keepdims=True))[:, :, None] * ahead[-1].T.reshape(-1, states, states)
+        for some in out.batches(np.flatnonzero(long), BATCH):
+            through[some] = self.through(out.observed(some)[1])
         for k in range(1, int(pieces.max())):
             now = (last - pieces + k)[pieces > k]
             state = np.einsum("ni,nij->nj", out.enter[now - 1], through[now - 1])
@@ -210,7 +230,7 @@ class Model:
                 back = change @ come
             starts += ahead[0][:, cut.first[some]].sum(axis=1)
             for k in range(len(starts)):
-                words[:, k] += np.bincount(observed.ravel(), ahead[:, k].ravel(), len(lifts) + 1)[:-1]
+                words[:, k] += np.bincount(observed.ravel(), ahead[:, k].astype(np.float64).ravel(), len(lifts) + 1)[:-1]
         return starts, moves * self.moves, words
 
 
@@ -241,8 +261,9 @@ class Passages:
     def observed(self, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Words by place and passage, padded with one that changes nothing, and their lifts by place, state and passage."""
         step = np.arange(self.size[some].max())[:, None]
-        words = np.where(step < self.size[some], self.places[np.minimum(self.at[some] + step, len(self.places) - 1)], len(self.lifts) - 1)
-        return words, np.ascontiguousarray(self.lifts[words].transpose(0, 2, 1))
+        words = self.places.take(self.at[some] + step, mode="clip")
+        words[step >= self.size[some]] = len(self.lifts) - 1
+        return words, np.ascontiguousarray(self.lifts.take(words, axis=0).transpose(0, 2, 1))  # take copies rows faster than indexing
 
 
 def by_part(block: int, words: np.ndarray, n: np.ndarray, shares: np.ndarray | None, stats: np.ndarray | None, bits: int) -> pa.Table:
@@ -273,7 +294,7 @@ def add_up(rows: pa.Table, states: int) -> pa.Table:
     n = np.concatenate([unpack(v.as_buffer(), "<u4") for v in rows["n"]]).astype(np.float64)
     shares = first_shares(words, states) if rows["shares"].null_count == len(rows) else np.concatenate(
         [unpack(s.as_buffer(), "<f2", states).reshape(-1, states) if s.is_valid else np.zeros((len(w.as_buffer()) // 8, states), "<f2") for s, w in zip(rows["shares"], rows["words"])])
-    found, place = np.unique(words, return_inverse=True)
+    found, place = distinct(words)
     counts = np.bincount(place, n, len(found))
     sums = np.stack([np.bincount(place, n * shares[:, k], len(found)) for k in range(states)], axis=1)
     own = [np.array(s.as_py()) for s in rows["stats"] if s.is_valid]

@@ -360,6 +360,27 @@ def test_forward_and_backward_recursions_equal_sums_over_all_paths(passage):
         assert got == pytest.approx(expected)
 
 
+def test_weights_through_a_long_passage_neither_vanish_nor_overflow():
+    rng = np.random.default_rng(4)
+    moves = rng.random((3, 3)) + 0.01
+    model = language_model.Model(np.ones(3) / 3, moves / moves.sum(axis=1, keepdims=True), np.ones(3), np.ones(3), 2, 2)
+    likely = 10 ** rng.uniform(-2, 7, (700, 3, 5)).astype(np.float32)
+    got = model.through(likely)
+    for k in range(5):
+        expected = np.diag(likely[0, :, k].astype(float))
+        for now in likely[1:, :, k].astype(float):
+            expected = expected @ model.moves * now
+            expected /= expected.max()
+        assert got[k] == pytest.approx(expected, rel=1e-3)
+
+
+def test_distinct_words_and_their_places():
+    words = np.random.default_rng(5).integers(0, 1 << 64, 50, np.uint64)[np.random.default_rng(6).integers(0, 50, 400)]
+    for some in (words, words[:1], words[:0]):
+        for got, expected in zip(language_model.distinct(some), np.unique(some, return_inverse=True)):
+            assert got.tolist() == expected.tolist()
+
+
 def test_every_state_is_a_distribution_over_known_words_and_an_unknown_one():
     rng = np.random.default_rng(3)
     counts, shares = np.append(rng.integers(1, 5, 50), 0), rng.dirichlet(np.ones(3), 51)
